@@ -121,8 +121,7 @@ def _hex_to_bytes(text: str | None) -> bytes | None:
         return b""
 
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_wkb_hex(hex_text: pd.Series) -> pd.DataFrame:
+def _decode_batch(hex_text: pd.Series) -> pd.DataFrame:
     """Decode hex WKB text (either case, either byte order) into flat vertex arrays."""
     rows = []
     for text in hex_text:
@@ -143,6 +142,11 @@ def decode_wkb_hex(hex_text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in DECODED_TYPE.fields])
 
 
+def decode_wkb_hex(hex_text: Column) -> Column:
+    """Column expression decoding hex WKB with a vectorised pandas UDF."""
+    return F.pandas_udf(_decode_batch, DECODED_TYPE)(hex_text)
+
+
 # --- expressions over decoded areas -----------------------------------------
 
 EDGE_TYPE = "array<struct<part:int,ring:int,x1:double,y1:double,x2:double,y2:double>>"

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_QTY = F.sum("quantity_products").cast("bigint")
+
+def _quantity():
+    """Sum of quantity_products, nulls ignored, as bigint."""
+    return F.sum("quantity_products").cast("bigint")
 
 
 def _distinct_customers():
@@ -25,7 +28,7 @@ def zone_daily_orders(zoned: DataFrame) -> DataFrame:
         .groupBy("area_id", F.to_date("order_ts").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            _QTY.alias("quantity"),
+            _quantity().alias("quantity"),
             _distinct_customers().alias("customers"),
         )
     )
@@ -56,7 +59,7 @@ def order_density_grid(silver: DataFrame, cells_per_degree: int = 64) -> DataFra
             F.floor(F.col("longitude") * cells_per_degree).cast("bigint").alias("cell_x"),
             F.floor(F.col("latitude") * cells_per_degree).cast("bigint").alias("cell_y"),
         )
-        .agg(F.count(F.lit(1)).alias("orders"), _QTY.alias("quantity"))
+        .agg(F.count(F.lit(1)).alias("orders"), _quantity().alias("quantity"))
     )
 
 
@@ -65,7 +68,7 @@ def hourly_order_volume(silver: DataFrame) -> DataFrame:
     return (
         silver.where(F.col("order_ts").isNotNull())
         .groupBy(F.date_trunc("hour", "order_ts").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("orders"), _QTY.alias("quantity"))
+        .agg(F.count(F.lit(1)).alias("orders"), _quantity().alias("quantity"))
     )
 
 
@@ -76,7 +79,7 @@ def customer_order_summary(zoned: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            _QTY.alias("quantity"),
+            _quantity().alias("quantity"),
             F.min("order_ts").alias("first_ts"),
             F.max("order_ts").alias("last_ts"),
             F.count_distinct("area_id").alias("zones"),
@@ -102,7 +105,7 @@ def employee_daily_workload(silver: DataFrame, employees_now: DataFrame) -> Data
         .groupBy("employee_id", F.to_date("order_ts").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            _QTY.alias("quantity"),
+            _quantity().alias("quantity"),
             _distinct_customers().alias("customers"),
         )
     )
@@ -130,7 +133,7 @@ def orders_rollup_zone_role_day(zoned: DataFrame, employees_now: DataFrame) -> D
     rolled = rows.rollup("area_id", "role", "day").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("orders"),
-        _QTY.alias("quantity"),
+        _quantity().alias("quantity"),
     )
     level = F.lit(None).cast("string")
     for gid, name in _LEVELS.items():
