@@ -40,7 +40,11 @@ _DEDUP_SCHEMA = (
 
 
 def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed bronze rows (batch folders of the message ingest) as a stream."""
+    """Landed bronze rows (batch folders of the message ingest) as a stream.
+
+    De-duplication needs whole ingest batches in order; leave `files_per_batch`
+    unset for it, so each trigger takes every newly committed file.
+    """
     schema = (
         "message_id bigint, element int, Date string, customer_id bigint, employee_id bigint, "
         "latitude double, longitude double, order_id string, quantity_products bigint, batch bigint"
