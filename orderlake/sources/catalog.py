@@ -45,3 +45,43 @@ def describe_columns(spark: SparkSession, path: str) -> DataFrame:
         F.col("col_name").alias("column_name"),
         F.col("data_type"),
     )
+
+
+def register_layer(spark: SparkSession, table: str, location: str) -> str:
+    """Expose a Parquet layer as an external catalog table (if not yet registered)."""
+    if "." in table:
+        create_database(spark, table.split(".")[0])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} USING parquet LOCATION '{location}'")
+    return table
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where(F.col("col_name") == "Location").collect()
+    if not rows:
+        raise ValueError(f"{table} has no location")
+    return rows[0]["data_type"]
+
+
+def compact_table(spark: SparkSession, table: str, new_location: str,
+                  target_file_bytes: int = 128 * 1024 * 1024, columns: list[str] | None = None) -> str:
+    """Rewrite a table's many small files into fewer, evenly sized ones.
+
+    The rows are copied unchanged into `new_location` (one file per
+    `target_file_bytes` of input, by a round-robin repartition), then the
+    table is pointed there with one catalog update: readers of the table see
+    the old files or the new ones in full, never a mix.  The old folder is not
+    touched (stream sinks and checkpoints beside it stay valid); removing it
+    is left to retention.
+    """
+    old = table_location(spark, table)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
+        .option("recursiveFileLookup", "true").load(old)
+    total = listing.agg(F.sum("length")).first()[0] or 0
+    files = max(1, -(-total // target_file_bytes))
+    rows = spark.table(table)
+    if columns:
+        rows = rows.select(*columns)
+    rows.repartition(files).write.mode("errorifexists").parquet(new_location)
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{new_location}'")
+    spark.catalog.refreshTable(table)
+    return new_location
