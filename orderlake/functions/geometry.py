@@ -199,9 +199,14 @@ def crossings(edges: Column, px: Column, py: Column) -> Column:
 
 
 def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
-    """Strict containment; null coordinates give false."""
-    inside = (F.pmod(crossings(edges, px, py), F.lit(2)) == 1) & ~on_boundary(edges, px, py)
-    return F.coalesce(px.isNotNull() & py.isNotNull() & inside, F.lit(False))
+    """Strict containment; null coordinates give false.
+
+    The edge walk for the on-boundary test runs only for points with an odd
+    crossing count (CASE WHEN evaluates lazily): points outside skip it.
+    """
+    odd = F.pmod(crossings(edges, px, py), F.lit(2)) == 1
+    inside = F.when(odd, ~on_boundary(edges, px, py)).otherwise(F.lit(False))
+    return F.when(px.isNull() | py.isNull(), F.lit(False)).otherwise(F.coalesce(inside, F.lit(False)))
 
 
 def _segment_distance(e: Column, px: Column, py: Column) -> Column:

@@ -19,8 +19,6 @@ within each, plus bucket offsets), and each draw joins on floor(u * N).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +32,14 @@ FAILURE_ODDS = 1e-18
 MAX_ATTEMPTS = 100_000
 
 
-def attempts_needed(n: int, fill_ratio: float) -> int:
-    """Attempts per row so that n * (1 - p)^k stays below FAILURE_ODDS."""
-    if n <= 0:
-        return 1
-    if fill_ratio >= 1:
-        return 1
-    k = math.ceil(math.log(FAILURE_ODDS / n) / math.log(1.0 - fill_ratio))
-    return max(1, min(k, MAX_ATTEMPTS))
+def attempts_needed(n: Column, fill_ratio: Column) -> Column:
+    """Attempts per row so that n * (1 - p)^k stays below FAILURE_ODDS, per request."""
+    k = F.ceil(F.log(F.lit(FAILURE_ODDS) / n) / F.log(F.lit(1.0) - fill_ratio))
+    return (
+        F.when(fill_ratio >= 1, F.lit(1))
+        .otherwise(F.least(F.greatest(k, F.lit(1)), F.lit(MAX_ATTEMPTS)))
+        .cast("int")
+    )
 
 
 def expand_indexes(requests: DataFrame, count_col: str, index_col: str) -> DataFrame:
@@ -56,29 +54,35 @@ def expand_indexes(requests: DataFrame, count_col: str, index_col: str) -> DataF
     return spread.withColumn(index_col, F.explode(F.sequence(start, end))).drop("_chunk")
 
 
-def _attempt_batches(k: int) -> list[tuple[int, int]]:
-    batches, lo, width = [], 0, 4
-    while lo < k:
-        hi = min(k, lo + width)
+def _attempt_batches() -> list[tuple[int, int]]:
+    """Attempt ranges of growing width: 1, 2, 8, 32, ... up to MAX_ATTEMPTS."""
+    batches, lo, width = [(0, 1)], 1, 2
+    while lo < MAX_ATTEMPTS:
+        hi = min(MAX_ATTEMPTS, lo + width)
         batches.append((lo, hi))
         lo, width = hi, width * 4
     return batches
 
 
-def _point_in_area(seed: Column, index: Column, k: int) -> Column:
-    """First accepted attempt (x, y) for row `index`, or an error after k attempts."""
-    def batch(lo: int, hi: int) -> Column:
-        def attempt(j):
-            x = F.col("min_x") + (F.col("max_x") - F.col("min_x")) * uniform(seed, "point_x", index, j)
-            y = F.col("min_y") + (F.col("max_y") - F.col("min_y")) * uniform(seed, "point_y", index, j)
-            return F.struct(x.alias("x"), y.alias("y"))
+def _point_in_area(seed: Column, index: Column, budget: Column) -> Column:
+    """First accepted attempt (x, y) for row `index`, or an error once the
+    row's attempt budget is spent.  A batch runs only when every earlier one
+    found nothing and the budget reaches it."""
+    def attempt(j):
+        x = F.col("min_x") + (F.col("max_x") - F.col("min_x")) * uniform(seed, "point_x", index, j)
+        y = F.col("min_y") + (F.col("max_y") - F.col("min_y")) * uniform(seed, "point_y", index, j)
+        return F.struct(x.alias("x"), y.alias("y"))
 
-        tried = F.transform(F.sequence(F.lit(lo), F.lit(hi - 1)), attempt)
+    def batch(lo: int, hi: int) -> Column:
+        # Attempts are materialised as lambda variables, so the containment
+        # lambdas read each point instead of recomputing its hashes per edge.
+        last = F.least(F.lit(hi), budget) - 1
+        tried = F.transform(F.sequence(F.lit(lo), last), attempt)
         hits = F.filter(tried, lambda p: strictly_inside(F.col("edges"), p["x"], p["y"]))
-        return F.get(hits, 0)
+        return F.when(F.lit(lo) < budget, F.get(hits, 0))
 
-    failure = F.raise_error(F.concat(F.lit("no point inside the area after "), F.lit(str(k)), F.lit(" attempts")))
-    return F.coalesce(*[batch(lo, hi) for lo, hi in _attempt_batches(k)], failure.cast("struct<x:double,y:double>"))
+    failure = F.raise_error(F.format_string("no point inside the area after %d attempts", budget))
+    return F.coalesce(*[batch(lo, hi) for lo, hi in _attempt_batches()], failure.cast("struct<x:double,y:double>"))
 
 
 def usable_requests(requests: DataFrame, usable: DataFrame) -> DataFrame:
@@ -97,20 +101,15 @@ def unusable_requests(requests: DataFrame, areas_decoded_reasons: DataFrame, usa
 def sample_area_points(requests: DataFrame, usable: DataFrame) -> DataFrame:
     """Exactly n_orders points per usable request, uniform and strictly inside its area.
 
-    The attempt budget is planned per (area, n) pair on the driver from the
-    request list, which is one row per request.
+    Each request's attempt budget follows from its size and its area's fill
+    ratio (area / bounding-box area), computed in the plan.
     """
+    box = (F.col("max_x") - F.col("min_x")) * (F.col("max_y") - F.col("min_y"))
     work = usable_requests(requests, usable).withColumn(
-        "fill", F.col("plane_area") / ((F.col("max_x") - F.col("min_x")) * (F.col("max_y") - F.col("min_y")))
+        "budget", attempts_needed(F.col("n_orders").cast("double"), F.col("plane_area") / box)
     )
-    plans = work.select("request_id", "n_orders", "fill").collect()
-    if not plans:
-        return work.select(F.col("request_id"), F.lit(0).cast("bigint").alias("point_index"),
-                           F.lit(0.0).alias("x"), F.lit(0.0).alias("y")).limit(0)
-    budgets = {r["request_id"]: attempts_needed(int(r["n_orders"]), float(r["fill"])) for r in plans}
-    k = max(budgets.values())
     rows = expand_indexes(work, "n_orders", "point_index")
-    point = _point_in_area(F.col("replay_key"), F.col("point_index"), k)
+    point = _point_in_area(F.col("replay_key"), F.col("point_index"), F.col("budget"))
     return rows.select("request_id", "point_index", point.alias("p")).select(
         "request_id", "point_index", F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )
