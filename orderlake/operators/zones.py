@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.geometry import boundary_distance, decode_wkb_hex, edges_of, strictly_inside
+from orderlake.workspace import materialize
 
 CITY_AREA_ID = 0
 # Index rows (grid cells) allowed on the broadcast side of a join.
@@ -75,9 +76,14 @@ def invalid_area_geometries(areas: DataFrame) -> DataFrame:
 
 
 def usable_areas(areas: DataFrame) -> DataFrame:
-    """Decodable polygons and multipolygons of positive area, as edge lists."""
+    """Decodable polygons and multipolygons of positive area, as edge lists.
+
+    The result is checkpointed: it is small, and every later use (index
+    building, broadcasts, generation) then reads it without re-running the
+    decoder.
+    """
     d = decoded_areas(areas).where(F.col("g.error").isNull() & (F.col("g.area") > 0))
-    return d.select(
+    return materialize(d.select(
         "area_id",
         F.array_min("g.x").alias("min_x"),
         F.array_min("g.y").alias("min_y"),
@@ -85,7 +91,7 @@ def usable_areas(areas: DataFrame) -> DataFrame:
         F.array_max("g.y").alias("max_y"),
         F.col("g.area").alias("plane_area"),
         edges_of(F.col("g")).alias("edges"),
-    )
+    ))
 
 
 def zones(areas: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ class AreaIndex:
             F.sequence(F.floor(F.col("min_y") / cell), F.floor(F.col("max_y") / cell)).alias("ys"),
             F.struct("area_id", "min_x", "min_y", "max_x", "max_y", "edges").alias("a"),
         ).select("cell_x", F.explode("ys").alias("cell_y"), "a")
-        index = listed.groupBy("cell_x", "cell_y").agg(F.collect_list("a").alias("areas"))
+        index = materialize(listed.groupBy("cell_x", "cell_y").agg(F.collect_list("a").alias("areas")))
         self.cells = index.count()
         self.table = F.broadcast(index) if self.cells <= MAX_BROADCAST_CELLS else index
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,3 +23,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root (created by the first write)."""
     return f"{shared_root(spark)}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table into the shared checkpoint folder.
+
+    Later plans read the checkpoint instead of recomputing the lineage (for
+    area tables: the Python WKB decoder), and a lost executor cannot force
+    that recomputation either.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
