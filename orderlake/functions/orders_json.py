@@ -33,9 +33,13 @@ _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+# Surrounding white space: space, tab, LF, CR, VT, FF.
+_WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_space(text: Column) -> Column:
-    """Remove surrounding white space (space, tab, CR, LF, VT, FF)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove surrounding white space (a character-set trim, not a regex)."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def _is_null_kind(kind: Column) -> Column:
@@ -79,6 +83,37 @@ def _field_checks(kinds: dict[str, Column], values: dict[str, Column], lenient:
     return out
 
 
+def _verdict(c: Column, lenient: bool) -> Column:
+    """struct<reason, order> for one candidate given its kinds and values."""
+    kinds = {name: c[f"k_{name}"] for name, _ in ORDER_FIELDS}
+    values = {name: c[f"v_{name}"] for name, _ in ORDER_FIELDS}
+    checks = _field_checks(kinds, values, lenient)
+    any_key = None
+    for name, _ in ORDER_FIELDS:
+        present = ~_is_null_kind(kinds[name])
+        any_key = present if any_key is None else (any_key | present)
+    reason = F.when(
+        c["not_object"], F.format_string("element %d is not an object", c["index"])
+    ).when(~any_key, F.lit("no order key"))
+    for name, _ in ORDER_FIELDS:
+        reason = reason.when(
+            ~checks[name][0],
+            F.format_string(f"{name} has the wrong kind (%s)", F.lower(kinds[name])),
+        )
+    order = F.struct(*[checks[name][1].alias(name) for name, _ in ORDER_FIELDS])
+    return F.struct(reason.alias("reason"), order.alias("order"))
+
+
+def _with_kinds(index: Column, obj: Column) -> Column:
+    """struct(index, not_object, k_<field>..., v_<field>...) for a candidate cast to the order keys."""
+    return F.struct(
+        index.alias("index"),
+        obj.isNull().alias("not_object"),
+        *[F.schema_of_variant(obj[name]).alias(f"k_{name}") for name, _ in ORDER_FIELDS],
+        *[obj[name].alias(f"v_{name}") for name, _ in ORDER_FIELDS],
+    )
+
+
 def judge_order_text(df: DataFrame, text: str, out: str = "judged", lenient: bool = False) -> DataFrame:
     """Add column `out` judging the JSON text in column `text`.
 
@@ -87,74 +122,45 @@ def judge_order_text(df: DataFrame, text: str, out: str = "judged", lenient: boo
     first; `reason` is null for accepted texts.  With `lenient`, numeric
     fields also accept text holding a plain decimal number of the needed kind.
 
-    The work is split into successive projections (trim, parse, candidates,
-    per-candidate kinds, verdicts).  Higher-order functions are evaluated
-    without common-subexpression elimination, so each expensive value -- the
-    parse, the cast of a candidate to the order keys -- is computed once in
-    its own projection and only referenced afterwards.
+    The work is split into successive projections (trim, parse, candidate,
+    kinds, verdict), so each expensive value is computed once and only
+    referenced afterwards.  A single object -- nearly every message -- is
+    judged with plain column expressions; only arrays go through
+    higher-order functions, which are evaluated element by element without
+    code generation or common-subexpression elimination.
     """
-    names = {k: f"_{out}_{k}" for k in ("t", "v", "cands", "typed", "checked")}
-    t, v, cands, typed, checked = (F.col(names[k]) for k in ("t", "v", "cands", "typed", "checked"))
+    names = {k: f"_{out}_{k}" for k in ("t", "v", "obj", "cands", "one", "many")}
+    t, v, obj, cands, one, many = (F.col(names[k]) for k in ("t", "v", "obj", "cands", "one", "many"))
 
     staged = df.withColumn(names["t"], strip_space(F.col(text)))
     staged = staged.withColumn(names["v"], F.try_parse_json(t))
-    # parse_json stops after the first complete value; objects and arrays
-    # must also be the last thing in the text.
-    closes = t.rlike(r"[}\]]$")
-    as_array = F.try_variant_get(v, "$", "array<variant>")
+    # parse_json stops after the first complete value, so objects and arrays
+    # must also end the text.  A parsed text starting with { is an object.
+    parsed = v.isNotNull()
+    is_object = parsed & t.startswith("{") & t.endswith("}")
+    is_array = parsed & t.startswith("[") & t.endswith("]")
+    staged = staged.withColumn(names["obj"], F.when(is_object, F.try_variant_get(v, "$", _VARIANT_ORDER)))
+    staged = staged.withColumn(names["cands"], F.when(is_array, F.try_variant_get(v, "$", "array<variant>")))
+    staged = staged.withColumn(names["one"], F.when(obj.isNotNull(), _with_kinds(F.lit(0), obj)))
     staged = staged.withColumn(
-        names["cands"],
-        F.when(v.isNull() | F.is_variant_null(v) | ~closes, F.lit(None))
-        .when(F.schema_of_variant(v).startswith("ARRAY"), as_array)
-        .otherwise(F.array(v)),
+        names["many"],
+        F.transform(
+            F.transform(cands, lambda c, i: F.struct(i.alias("index"), F.try_variant_get(c, "$", _VARIANT_ORDER).alias("obj"))),
+            lambda c: _with_kinds(c["index"], c["obj"]),
+        ),
     )
+    staged = staged.withColumn(names["one"], F.when(one.isNotNull(), _verdict(one, lenient)))
+    staged = staged.withColumn(names["many"], F.transform(many, lambda c: _verdict(c, lenient)))
 
-    def kinds_of(candidate: Column, index: Column) -> Column:
-        obj = F.try_variant_get(candidate, "$", _VARIANT_ORDER)
-        return F.struct(index.alias("index"), obj.alias("obj"))
-
-    def with_kinds(c: Column) -> Column:
-        obj = c["obj"]
-        return F.struct(
-            c["index"].alias("index"),
-            obj.isNull().alias("not_object"),
-            *[F.schema_of_variant(obj[name]).alias(f"k_{name}") for name, _ in ORDER_FIELDS],
-            *[obj[name].alias(f"v_{name}") for name, _ in ORDER_FIELDS],
-        )
-
-    staged = staged.withColumn(names["typed"], F.transform(F.transform(cands, kinds_of), with_kinds))
-
-    def verdict(c: Column) -> Column:
-        kinds = {name: c[f"k_{name}"] for name, _ in ORDER_FIELDS}
-        values = {name: c[f"v_{name}"] for name, _ in ORDER_FIELDS}
-        checks = _field_checks(kinds, values, lenient)
-        any_key = None
-        for name, _ in ORDER_FIELDS:
-            present = ~_is_null_kind(kinds[name])
-            any_key = present if any_key is None else (any_key | present)
-        reason = F.when(
-            c["not_object"], F.format_string("element %d is not an object", c["index"])
-        ).when(~any_key, F.lit("no order key"))
-        for name, _ in ORDER_FIELDS:
-            reason = reason.when(
-                ~checks[name][0],
-                F.format_string(f"{name} has the wrong kind (%s)", F.lower(kinds[name])),
-            )
-        order = F.struct(*[checks[name][1].alias(name) for name, _ in ORDER_FIELDS])
-        return F.struct(reason.alias("reason"), order.alias("order"))
-
-    staged = staged.withColumn(names["checked"], F.transform(typed, verdict))
-    failures = F.filter(checked, lambda x: x["reason"].isNotNull())
+    failures = F.filter(many, lambda x: x["reason"].isNotNull())
     top_reason = (
         F.when(t == F.lit(""), F.lit("empty payload"))
-        .when(v.isNull() | (~closes & t.rlike(r"^[\[{]")), F.lit("invalid or truncated JSON"))
-        .when(cands.isNull(), F.lit("not a JSON object or array"))
-        .when(F.size(cands) == 0, F.lit("empty array"))
+        .when(~parsed | (t.rlike(r"^[\[{]") & ~t.rlike(r"[}\]]$")), F.lit("invalid or truncated JSON"))
+        .when(one.isNotNull(), one["reason"])
+        .when(many.isNull(), F.lit("not a JSON object or array"))
+        .when(F.size(many) == 0, F.lit("empty array"))
         .otherwise(F.get(failures, 0)["reason"])
     )
-    judged = F.struct(
-        top_reason.isNull().alias("accepted"),
-        top_reason.alias("reason"),
-        F.transform(checked, lambda x: x["order"]).alias("orders"),
-    )
+    orders = F.when(one.isNotNull(), F.array(one["order"])).otherwise(F.transform(many, lambda x: x["order"]))
+    judged = F.struct(top_reason.isNull().alias("accepted"), top_reason.alias("reason"), orders.alias("orders"))
     return staged.withColumn(out, judged).drop(*names.values())
