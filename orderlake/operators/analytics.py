@@ -87,6 +87,15 @@ def customer_order_summary(zoned: DataFrame) -> DataFrame:
     )
 
 
+def customer_totals(silver: DataFrame) -> DataFrame:
+    """Orders and products per customer with a customer_id."""
+    return (
+        silver.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"), _quantity().alias("quantity"))
+    )
+
+
 def top_customers_by_quantity(summary: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the largest quantity (ties: smaller customer_id).
 

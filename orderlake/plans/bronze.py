@@ -111,8 +111,9 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def bulk_load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Replace a bronze layer with the bulk export lines, publish it, read it back."""
     work = fresh_folder(spark, "bulk")
-    bulk_load(tables.file_lines(spark, folder), f"{work}/orders", f"{work}/quarantine")
-    return layers.scan_layer(spark, f"{work}/orders").select(*FILE_BRONZE_COLUMNS)
+    bulk_load(tables.file_lines(spark, folder), f"{work}/orders", f"{work}/quarantine",
+              table=BRONZE_TABLE, table_path=f"{work}/table")
+    return catalog.table_select(spark, BRONZE_TABLE).select(*FILE_BRONZE_COLUMNS)
 
 
 def bulk_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:

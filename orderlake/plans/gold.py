@@ -42,7 +42,7 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_by_quantity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return analytics.top_customers_by_quantity(analytics.customer_order_summary(zoned_silver(spark, folder)), k)
+    return analytics.top_customers_by_quantity(analytics.customer_totals(silver_from_folder(spark, folder)), k)
 
 
 def employee_daily_workload(spark: SparkSession, folder: str) -> DataFrame:
