@@ -38,17 +38,21 @@ def _start(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery
 
 def start_message_ingest(stream: DataFrame, bronze_root: str, quarantine_root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Land accepted orders in bronze and rejected messages in quarantine, per micro-batch."""
+    """Land accepted orders in bronze and rejected messages in quarantine, per micro-batch.
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        judged = messages.judge_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    The judge is part of the streaming plan, built once when the query
+    starts; each micro-batch persists its judged rows for the two writes.
+    """
+
+    def land(judged: DataFrame, batch_id: int) -> None:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(messages.bronze_from_judged(judged), bronze_root, batch_id)
             write_batch(messages.quarantine_from_judged(judged), quarantine_root, batch_id)
         finally:
             judged.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(land), checkpoint, available_now)
+    return _start(messages.judge_messages(stream).writeStream.foreachBatch(land), checkpoint, available_now)
 
 
 def read_stream_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -131,15 +135,15 @@ def start_file_drop_ingest(lines: DataFrame, bronze_root: str, quarantine_root:
                            available_now: bool = True) -> StreamingQuery:
     """Append each dropped file's valid orders to bronze once; rejected lines to quarantine."""
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        judged = files.judge_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    def land(judged: DataFrame, batch_id: int) -> None:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(files.bronze_from_judged_lines(judged), bronze_root, batch_id)
             write_batch(files.quarantine_from_judged_lines(judged), quarantine_root, batch_id)
         finally:
             judged.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(land), checkpoint, available_now)
+    return _start(files.judge_lines(lines).writeStream.foreachBatch(land), checkpoint, available_now)
 
 
 def read_file_drop_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
