@@ -138,3 +138,18 @@ def test_nearest_zone_brute_force(spark, sf_dir):
         best = min(dists.values())
         assert r.distance == pytest.approx(best, abs=1e-12)
         assert r.area_id == min(a for a, d in dists.items() if d == best)
+
+
+def test_json_scan_declared_and_inferred(spark, tmp_path):
+    from orderlake.sources.json_lines import json_scan
+
+    # Made-up export lines: one good order, one with text where a number belongs, one cut short.
+    good = {"latitude": 6.25, "longitude": -75.625, "Date": "2024-01-01 08:00:00", "customer_id": 8,
+            "employee_id": 3, "quantity_products": 12, "order_id": "3f2b8c1e-7a4d-4e0b-9c55-0d1e2f3a4b5c"}
+    lines = [json.dumps(good), json.dumps({**good, "quantity_products": "many"}), json.dumps(good)[:30]]
+    (tmp_path / "part.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    declared = json_scan(spark, str(tmp_path)).cache()
+    assert declared.count() == 3
+    assert declared.where("_corrupt_record IS NULL").count() == 1
+    inferred = json_scan(spark, str(tmp_path), schema=None)
+    assert {"latitude", "order_id", "quantity_products"} <= set(inferred.columns)
