@@ -25,20 +25,34 @@ def keyed_orders(bronze: DataFrame) -> DataFrame:
     )
 
 
+# Arrival order packed into one long: message_id * 2^16 + element.  Exact for
+# message ids below 2^47 and arrays of fewer than 2^16 orders; beyond that the
+# job fails instead of ordering wrongly.
+_ELEMENT_BITS = 16
+_MAX_MESSAGE_ID = 1 << 47
+
+
+def arrival_rank(message_id, element):
+    """(message_id, element) as one order-preserving long."""
+    fits = (message_id < F.lit(_MAX_MESSAGE_ID)) & (message_id >= 0) & (element < F.lit(1 << _ELEMENT_BITS))
+    packed = message_id * F.lit(1 << _ELEMENT_BITS) + element
+    return F.when(fits, packed).otherwise(F.raise_error(F.lit("arrival key out of the packable range")).cast("bigint"))
+
+
 def silver_orders(bronze: DataFrame) -> DataFrame:
-    """One row per order_key from the bronze row with the smallest (message_id, element)."""
-    first = F.min(F.struct("message_id", "element", *_VALUES))
-    return (
-        keyed_orders(bronze)
-        .groupBy("order_key")
-        .agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
-        .select(
-            "order_key",
-            *[F.col(f"f.{c}").alias(c) for c in _VALUES],
-            F.col("f.message_id").alias("first_message_id"),
-            "copies",
-        )
-    )
+    """One row per order_key from the bronze row with the smallest (message_id, element).
+
+    Every value is a `min_by` over the packed arrival rank; all aggregation
+    buffers are fixed-width, so the plan is a hash aggregate with a map-side
+    partial step, not a sort-based aggregate.
+    """
+    rows = keyed_orders(bronze).withColumn("_rank", arrival_rank(F.col("message_id"), F.col("element")))
+    firsts = [F.min_by(c, "_rank").alias(c) for c in _VALUES]
+    return rows.groupBy("order_key").agg(
+        *firsts,
+        F.min("message_id").alias("first_message_id"),
+        F.count(F.lit(1)).alias("copies"),
+    ).select("order_key", *_VALUES, "first_message_id", "copies")
 
 
 def file_order_versions(file_bronze: DataFrame) -> DataFrame:
