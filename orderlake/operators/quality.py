@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import is_uuid_v4, order_key, whole_seconds_between
+from orderlake.functions.keys import is_uuid_v4, order_key, order_ts, whole_seconds_between
+from orderlake.sources.messages import explode_orders
 
 LATE_THRESHOLD_SECONDS = 3600
 
@@ -157,3 +158,29 @@ def layer_reconciliation(judged: DataFrame, silver: DataFrame) -> DataFrame:
         F.coalesce("silver_new", F.lit(0)).cast("bigint").alias("silver_new"),
         (F.col("messages") == F.col("quarantined") + F.col("accepted_messages")).alias("balanced"),
     )
+
+
+def sender_arrival_lag(judged: DataFrame) -> DataFrame:
+    """Per sender and arrival day: orders with a parsable order time, and the
+    exact median and 90th percentile of their arrival lag in seconds.
+
+    `judged` is the output of `judge_messages`; sender and arrival time come
+    with each order, so no join is needed.  Exact percentiles keep one count
+    per distinct lag value per group (lags are whole seconds), merged after
+    a map-side partial step.
+    """
+    rows = explode_orders(judged, ["message_id", "sender", "received_at"])
+    lagged = rows.withColumn("order_ts", order_ts(F.col("Date"))).where(F.col("order_ts").isNotNull()).withColumn(
+        "lag_seconds", whole_seconds_between(F.col("order_ts"), F.col("received_at"))
+    )
+    q = F.percentile("lag_seconds", [0.5, 0.9])
+    per_group = lagged.groupBy("sender", F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), q.alias("q")
+    )
+    # Lags are whole seconds, so interpolated 50th and 90th percentiles are
+    # exact multiples of 0.1; rounding removes floating-point residue.
+    return per_group.select(
+        "sender", "day", "orders",
+        F.round(F.col("q")[0], 1).alias("median_lag_seconds"),
+        F.round(F.col("q")[1], 1).alias("p90_lag_seconds"),
+    )

@@ -121,3 +121,8 @@ def kmeans_order_hotspots(spark: SparkSession, folder: str, k: int = HUBS) -> Da
     seeds = points.orderBy("order_key").limit(k).collect()
     initial = [(r["x"], r["y"]) for r in seeds]
     return kmeans(points, initial)
+
+
+def sender_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival lag percentiles per sender and day, to spot devices with drifting clocks."""
+    return quality.sender_arrival_lag(messages.judge_messages(tables.messages(spark, folder)))

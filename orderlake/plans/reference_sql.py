@@ -244,3 +244,16 @@ SELECT s.employee_id, CAST(s.order_ts AS DATE) AS day, any_value(r.role) AS role
 FROM silver s LEFT JOIN current_role r USING (employee_id)
 WHERE s.employee_id IS NOT NULL AND s.order_ts IS NOT NULL
 GROUP BY 1, 2"""
+
+SENDER_ARRIVAL_LAG_SQL = _BRONZE_CTE + """, lagged AS (
+  SELECT m.sender, CAST(m.received_at AS DATE) AS day,
+         CAST(floor((epoch_us(m.received_at) - epoch_us(try_strptime(b."Date", '%Y-%m-%d %H:%M:%S'))) / 1000000)
+              AS BIGINT) AS lag_seconds
+  FROM bronze b JOIN order_messages m USING (message_id)
+  WHERE regexp_full_match(b."Date", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(b."Date", '%Y-%m-%d %H:%M:%S') IS NOT NULL
+)
+SELECT sender, day, count(*) AS orders,
+       round(quantile_cont(lag_seconds, 0.5), 1) AS median_lag_seconds,
+       round(quantile_cont(lag_seconds, 0.9), 1) AS p90_lag_seconds
+FROM lagged GROUP BY sender, day"""

@@ -33,6 +33,7 @@ CASES = [
     ("customer_order_sessions", gold.customer_order_sessions, sql.CUSTOMER_ORDER_SESSIONS_SQL),
     ("top_customers_by_quantity", gold.top_customers_by_quantity, sql.TOP_CUSTOMERS_BY_QUANTITY_SQL),
     ("employee_daily_workload", gold.employee_daily_workload, sql.EMPLOYEE_DAILY_WORKLOAD_SQL),
+    ("sender_arrival_lag", gold.sender_arrival_lag, sql.SENDER_ARRIVAL_LAG_SQL),
 ]
 
 
