@@ -137,3 +137,15 @@ def test_customer_history_intervals(spark, sf_dir):
         rows.sort(key=lambda r: r.valid_from)
         assert [r.is_current for r in rows] == [False] * (len(rows) - 1) + [True]
         assert all(a.valid_to == b.valid_from for a, b in zip(rows, rows[1:])) and rows[-1].valid_to is None
+
+
+@pytest.mark.parametrize("unit", ["minute", "day"])
+def test_sequences_do_not_depend_on_bucket_width(silver, unit):
+    from orderlake.operators import sequences
+
+    base = sorted(sequences.customer_order_sessions(silver).collect())
+    assert sorted(sequences.customer_order_sessions(silver, bucket_unit=unit).collect()) == base
+    gaps = sorted(sequences.customer_order_gaps(silver).collect())
+    assert sorted(sequences.customer_order_gaps(silver, bucket_unit=unit).collect()) == gaps
+    running = sorted(sequences.customer_running_quantity(silver).collect())
+    assert sorted(sequences.customer_running_quantity(silver, bucket_unit=unit).collect()) == running
