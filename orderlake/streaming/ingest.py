@@ -30,7 +30,8 @@ def message_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
-def _start(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream with its checkpoint: run what is available and stop, or poll every 10 s."""
     writer = frame_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -52,7 +53,7 @@ def start_message_ingest(stream: DataFrame, bronze_root: str, quarantine_root: s
         finally:
             judged.unpersist()
 
-    return _start(messages.judge_messages(stream).writeStream.foreachBatch(land), checkpoint, available_now)
+    return start_query(messages.judge_messages(stream).writeStream.foreachBatch(land), checkpoint, available_now)
 
 
 def read_stream_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -75,7 +76,7 @@ def start_ingest_status(stream: DataFrame, status_root: str, checkpoint: str, av
         F.col("last.payload").alias("last_payload"),
     )
     writer = status.writeStream.outputMode("complete").foreachBatch(lambda df, bid: write_batch(df, status_root, bid))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_ingest_status(spark: SparkSession, status_root: str) -> DataFrame:
@@ -104,7 +105,7 @@ def start_quarantine_rate(stream: DataFrame, rate_root: str, checkpoint: str, av
         )
     )
     writer = hourly.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, rate_root, bid))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_quarantine_rate(spark: SparkSession, rate_root: str) -> DataFrame:
@@ -143,7 +144,7 @@ def start_file_drop_ingest(lines: DataFrame, bronze_root: str, quarantine_root:
         finally:
             judged.unpersist()
 
-    return _start(files.judge_lines(lines).writeStream.foreachBatch(land), checkpoint, available_now)
+    return start_query(files.judge_lines(lines).writeStream.foreachBatch(land), checkpoint, available_now)
 
 
 def read_file_drop_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:

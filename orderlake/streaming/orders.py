@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderlake.operators.quality import LATE_THRESHOLD_SECONDS
 from orderlake.operators.silver import keyed_orders, silver_orders
 from orderlake.schema import MESSAGE_BRONZE_COLUMNS, SILVER_COLUMNS
-from orderlake.streaming.ingest import _start
+from orderlake.streaming.ingest import start_query
 from orderlake.streaming.logs import latest_per_key, read_log, write_batch
 from orderlake.functions.keys import whole_seconds_between
 
@@ -30,7 +30,6 @@ from orderlake.functions.keys import whole_seconds_between
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LATENESS = "8 days"
-LATENESS_MS = 8 * 24 * 3600 * 1000
 
 DEDUP_COLUMNS = [c for c in SILVER_COLUMNS if c != "copies"]
 _DEDUP_SCHEMA = (
@@ -95,7 +94,7 @@ def dedup_orders(bronze: DataFrame) -> DataFrame:
 def start_dedup(bronze: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """De-duplicated orders appended to a Parquet sink (exactly once via its log)."""
     writer = dedup_orders(bronze).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def dedup_output_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +117,7 @@ def start_silver_upsert(bronze: DataFrame, silver_log: str, checkpoint: str, ava
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(silver_orders(batch), silver_log, batch_id)
 
-    return _start(bronze.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return start_query(bronze.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def read_silver(spark: SparkSession, silver_log: str) -> DataFrame:
@@ -152,7 +151,7 @@ def start_zone_windows(orders: DataFrame, locate, out_root: str, checkpoint: str
         )
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out_root, bid))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_zone_windows(spark: SparkSession, out_root: str) -> DataFrame:
@@ -181,7 +180,7 @@ def start_sliding_volume(orders: DataFrame, out_root: str, checkpoint: str, avai
         )
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out_root, bid))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_sliding_volume(spark: SparkSession, out_root: str) -> DataFrame:
@@ -206,4 +205,4 @@ def start_late_alerts(orders: DataFrame, arrivals: DataFrame, alert_path: str, c
         .select("order_key", "order_ts", "received_at", "lag_seconds")
     )
     writer = alerts.writeStream.format("parquet").option("path", alert_path).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)

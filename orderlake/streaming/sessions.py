@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlake.streaming.ingest import _start
+from orderlake.streaming.ingest import start_query
 from orderlake.streaming.logs import read_log, write_batch
 from orderlake.streaming.orders import LATENESS
 
@@ -96,7 +96,7 @@ def start_customer_sessions(orders: DataFrame, log_root: str, checkpoint: str, a
         .applyInPandasWithState(_sessionize, _OUT_SCHEMA, "sessions string", "update", GroupStateTimeout.EventTimeTimeout)
     )
     writer = sessions.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, log_root, bid))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_customer_sessions(spark: SparkSession, log_root: str) -> DataFrame:
