@@ -13,8 +13,9 @@ that running out is practically impossible; if it ever happens the job fails
 with an error instead of looping.
 
 Dimension keys are drawn uniformly over table rows, with replacement: the
-rows are numbered 0..N-1 without a global sort (hash buckets, numbered
-within each, plus bucket offsets), and each draw joins on floor(u * N).
+rows are numbered 0..N-1 without a global sort (hash buckets sized from the
+row count, numbered within each, plus bucket offsets), and each draw joins on
+floor(u * N).
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from orderlake.functions.geometry import strictly_inside
 from orderlake.functions.random import uniform, uniform_int, uuid4
 
 CHUNK = 4096
-NUMBER_BUCKETS = 256
+# Dimension numbering: hash buckets of about this many rows, at least MIN_BUCKETS.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 64
 # Probability budget for any row of a request running out of attempts.
 FAILURE_ODDS = 1e-18
 MAX_ATTEMPTS = 100_000
@@ -115,15 +118,18 @@ def sample_area_points(requests: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(dimension: DataFrame, order_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def number_rows(dimension: DataFrame, order_cols: list[str],
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
     """Number dimension rows 0..N-1 without a global sort.
 
-    Rows hash into NUMBER_BUCKETS buckets by their content; each bucket is
-    numbered by a window over its own rows, and bucket offsets come from a
-    running sum over the (tiny) per-bucket counts.  Returns (numbered rows
-    with `row_index`, one-row frame with the total `rows`).
+    Rows hash into about N / rows_per_bucket buckets by their content (at
+    least MIN_BUCKETS); each bucket is numbered by a window over its own rows,
+    and bucket offsets come from a running sum over the per-bucket counts
+    (one row per bucket).  Returns (rows with `row_index`, N).
     """
-    bucketed = dimension.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(NUMBER_BUCKETS)))
+    total = dimension.count()
+    buckets = max(MIN_BUCKETS, -(-total // rows_per_bucket))
+    bucketed = dimension.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
     within = Window.partitionBy("_bucket").orderBy(*order_cols)
     numbered = bucketed.withColumn("_rn", F.row_number().over(within) - 1)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -131,16 +137,15 @@ def number_rows(dimension: DataFrame, order_cols: list[str]) -> tuple[DataFrame,
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
+    # One row per bucket: the bucket count bounds the broadcast side.
     indexed = numbered.join(F.broadcast(offsets), "_bucket").withColumn("row_index", F.col("_offset") + F.col("_rn"))
-    total = sizes.agg(F.sum("_n").cast("bigint").alias("rows"))
     return indexed.drop("_bucket", "_rn", "_n", "_offset"), total
 
 
 def draw_rows(draws: DataFrame, dimension: DataFrame, key: str, order_cols: list[str], seed: Column, tag: str,
               draw_index: str) -> DataFrame:
     """Attach to each draw the `key` of a uniformly chosen dimension row."""
-    indexed, total = number_rows(dimension, order_cols)
-    n = total.first()["rows"] or 0
+    indexed, n = number_rows(dimension, order_cols)
     if n == 0:
         raise ValueError(f"cannot draw {key}: the dimension has no rows")
     pick = F.floor(uniform(seed, tag, F.col(draw_index)) * F.lit(n)).cast("bigint")
