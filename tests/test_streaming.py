@@ -29,7 +29,7 @@ def run(spark, small_dir):
     windows and alerts to completion on the same checkpoints."""
     root = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
     path = {k: os.path.join(root, k) for k in
-            ("landing", "bronze", "quarantine", "dedup", "silver", "windows", "alerts", "status")}
+            ("landing", "bronze", "quarantine", "dedup", "silver", "windows", "alerts", "status", "rate", "sliding")}
     msgs = tables.read_table(spark, small_dir, "order_messages")
     cuts = msgs.agg(F.percentile_approx("message_id", [0.25, 0.5, 0.75])).first()[0]
     bounds = [-1, *cuts, 1 << 62]
@@ -44,6 +44,8 @@ def run(spark, small_dir):
                                     path["quarantine"], f"{root}/ck_ingest").awaitTermination()
         ingest.start_ingest_status(ingest.message_stream(spark, path["landing"], 1), path["status"],
                                    f"{root}/ck_status").awaitTermination()
+        ingest.start_quarantine_rate(ingest.message_stream(spark, path["landing"], 1), path["rate"],
+                                     f"{root}/ck_rate").awaitTermination()
         bronze_stream = orders.bronze_stream(spark, path["bronze"])
         orders.start_dedup(bronze_stream, path["dedup"], f"{root}/ck_dedup").awaitTermination()
         orders.start_silver_upsert(orders.bronze_stream(spark, path["bronze"]), path["silver"],
@@ -52,6 +54,8 @@ def run(spark, small_dir):
         orders.start_zone_windows(deduped, index.locate, path["windows"], f"{root}/ck_windows").awaitTermination()
         orders.start_late_alerts(orders.dedup_output_stream(spark, path["dedup"]), arrivals, path["alerts"],
                                  f"{root}/ck_alerts").awaitTermination()
+        orders.start_sliding_volume(orders.dedup_output_stream(spark, path["dedup"]), path["sliding"],
+                                    f"{root}/ck_sliding").awaitTermination()
     return path
 
 
@@ -114,3 +118,23 @@ def test_file_drop_equals_bulk_load(spark, small_dir):
     assert rows_of(ingest.read_file_drop_bronze(spark, f"{root}/bronze")) == rows_of(files.bulk_bronze_orders(lines))
     stream_q = spark.read.parquet(f"{root}/quarantine").select("file_name", "line_no", "line")
     assert rows_of(stream_q) == rows_of(files.bulk_quarantined_lines(lines).select("file_name", "line_no", "line"))
+
+
+def test_quarantine_rate_equals_batch(spark, small_dir, run):
+    msgs = tables.messages(spark, small_dir)
+    judged = messages.judge_messages(msgs)
+    batch = judged.groupBy(F.date_trunc("hour", "received_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count(F.when(~F.col("judged.accepted"), 1)).alias("quarantined")
+    ).select("window_start", "messages", "quarantined", (F.col("quarantined") / F.col("messages")).alias("reject_rate"))
+    assert rows_of(ingest.read_quarantine_rate(spark, run["rate"])) == rows_of(batch)
+
+
+def test_sliding_volume_equals_batch(spark, run, batch_silver):
+    timed = batch_silver.where(F.col("order_ts").isNotNull())
+    window = F.window(F.col("order_ts").cast("timestamp"), "1 hour", "15 minutes")
+    batch = timed.groupBy(window.alias("w")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("quantity_products").cast("bigint").alias("quantity"),
+        F.count_distinct("customer_id").alias("customers"),
+    ).select(F.col("w.start").cast("timestamp_ntz"), F.col("w.end").cast("timestamp_ntz"), "orders", "quantity", "customers")
+    assert rows_of(orders.read_sliding_volume(spark, run["sliding"])) == rows_of(batch)
