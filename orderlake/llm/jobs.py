@@ -15,6 +15,7 @@ from orderlake.llm.contamination import find_contamination
 from orderlake.llm.language import fit_language_model, fold, predict_language
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.quality import judge_quality
+from orderlake.llm.repeats import remove_repeats
 from orderlake.llm.tables import word_array
 from orderlake.llm.tokens import count_tokens
 from orderlake.llm.urls import judge_urls
@@ -98,3 +99,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of 5 : 2 : 1 by source takes."""
     mixed = mix_sources(weighted_sizes(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many of them lie in an earlier document's passages, and a hash of the rest."""
+    kept = word_array(F.col("text"))
+    return (
+        remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+        .select("doc_id", F.size(word_array(F.col("old_text"))).cast("long").alias("n_words"), kept.alias("kept"))
+        .select(
+            "doc_id",
+            "n_words",
+            (F.col("n_words") - F.size("kept")).alias("n_removed"),
+            F.sha2(F.array_join("kept", " ").cast("binary"), 256).alias("kept_sha256"),
+        )
+    )

@@ -15,7 +15,7 @@ from orderlake.functions.random import uniform
 from orderlake.llm.tables import stored
 
 #: Documents of one source that are put in order together.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_epochs: int) -> DataFrame:

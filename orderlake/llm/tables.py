@@ -23,3 +23,19 @@ def word_array(text: Column) -> Column:
     """The words of a text between white space; none for a null text."""
     inner = F.btrim(text, F.lit(_SPACE_SET))
     return F.when(F.length(inner) > 0, F.split(inner, SPACES)).otherwise(F.array().cast("array<string>"))
+
+
+#: Ids that may be sent to every task: some tens of megabytes as a hash table.
+SENT_IDS = 1_000_000
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` is among `ids` and the others.
+
+    Up to `SENT_IDS` ids are sent to the tasks that read the rows, so that whole
+    texts needn't be shuffled; more of them are joined by key.
+    """
+    ids = ids.select("doc_id")
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_semi"), docs.join(ids, "doc_id", "left_anti")

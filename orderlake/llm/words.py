@@ -157,3 +157,31 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
             return mix(out + np.uint64(length))
         span = mix(span[: len(span) - size] * _M1 + span[size:])
         size *= 2
+
+
+def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each `width` consecutive values; the last width-1 positions have none."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return values[:0]
+    # The least from a block's start and up to a block's end; any stretch spans one border at most.
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
+    padded[: len(values)] = values
+    rows = padded.reshape(-1, width)
+    since = np.minimum.accumulate(rows, axis=1).ravel()
+    until = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(until[:n], since[width - 1 : width - 1 + n])
+
+
+def kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
+    """The texts without the words that `keep` denies; each kept word brings the white space behind it."""
+    text_end = np.repeat(words.text_start[1:], words.counts)
+    after = np.minimum(np.append(words.start[1:], len(words.data)), text_end)
+    # Bytes are kept from the start of a kept word to the next word or the text's end.
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.start[keep]] += 1
+    edges[after[keep]] -= 1
+    inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    offsets = np.concatenate([[0], np.cumsum(inside)])[words.text_start].astype(np.int64)
+    data = np.ascontiguousarray(words.data[inside])
+    return pa.LargeStringArray.from_buffers(len(words.counts), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
