@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.contamination import find_contamination
 from orderlake.llm.language import fit_language_model, fold, predict_language
 from orderlake.llm.mixing import mix_sources
+from orderlake.llm.overlap_join import link_overlapping
 from orderlake.llm.quality import judge_quality
 from orderlake.llm.repeats import remove_repeats
 from orderlake.llm.tables import word_array
@@ -114,3 +115,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
             F.sha2(F.array_join("kept", " ").cast("binary"), 256).alias("kept_sha256"),
         )
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word shingles of every document and the group of similar documents that it belongs to."""
+    return link_overlapping(_table(spark, folder, "documents"))
