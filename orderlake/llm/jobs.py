@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.contamination import find_contamination
+from orderlake.llm.extraction import extract_text
 from orderlake.llm.language import fit_language_model, fold, predict_language
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.overlap_join import link_overlapping
@@ -21,6 +22,9 @@ from orderlake.llm.tables import word_array
 from orderlake.llm.tokens import count_tokens
 from orderlake.llm.urls import judge_urls
 
+#: A document quotes a benchmark if one word in twenty lies in its passages.
+CONTAMINATED = "n_hit > 0 AND 20 * n_hit >= n_words"
+
 #: URL rules, by host and start of the path.
 URL_RULES = (
     ("allow", "org/"),
@@ -73,7 +77,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        F.expr(CONTAMINATED).alias("contaminated"),
     )
 
 
@@ -120,3 +124,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of word shingles of every document and the group of similar documents that it belongs to."""
     return link_overlapping(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    texts = extract_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

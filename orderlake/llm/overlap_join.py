@@ -153,7 +153,8 @@ def link_overlapping(docs: DataFrame) -> DataFrame:
     marks = stored(texts.mapInArrow(_set_marks(WIDTH), f"doc_id {key}, n_shingles long, sum1 long, sum2 long"), "overlap")
     # Documents of equal sets are one class, named by the first of them.
     classes = marks.where("n_shingles > 0").groupBy("sum1", "sum2", "n_shingles").agg(F.min("doc_id").alias("class"))
-    members = stored(marks.join(classes, ["sum1", "sum2", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")), "overlap")
+    # A table of its own lets Spark split the members of a large class among tasks.
+    members = stored(marks.join(stored(classes, "overlap"), ["sum1", "sum2", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")), "overlap")
     different = split_by_ids(texts, members.where("doc_id != class").distinct())[1]
 
     total = members.count()

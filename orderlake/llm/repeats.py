@@ -124,7 +124,8 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
 
     passages = followed.select("doc_id", "text", "prefixes").mapInArrow(_deep_nodes(length), f"edge1 long, edge2 long, doc_id {key}, at int")
     nodes = passages.groupBy("edge1", "edge2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    later = passages.join(nodes, ["edge1", "edge2"]).where("doc_id > owner")
+    # A table of its own lets Spark split the passages of a hot node among tasks.
+    later = passages.join(stored(nodes, "repeats"), ["edge1", "edge2"]).where("doc_id > owner")
     starts = stored(later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")), "repeats")
 
     row_type = rows.schema["row"].dataType.simpleString()
