@@ -66,7 +66,7 @@ class _Strings:
             for i in np.flatnonzero(jump == 0):
                 first = int(at[i]) - self.length + 1
                 text = b" ".join(words.word(k) for k in range(first, first + self.length))
-                if items := self.buckets[int(slot[i])].get(text):
+                if (items := self.buckets[int(slot[i])].get(text)) is not None:
                     yield first, items
             at = at + np.maximum(jump, 1)
             left = at < stop

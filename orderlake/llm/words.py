@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text handled at once; bounds the numpy arrays made for a batch.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Words up to this many bytes are hashed by vector steps, longer ones singly.
 _LONG_WORD = 128
