@@ -6,7 +6,7 @@ strict containment, distances -- is a built-in higher-order expression over
 an area's edge array, so it stays in the JVM next to the scan.
 
 Strict containment: a point is inside when a ray from it towards +x crosses an
-odd number of edges over all rings of the area, and it lies on no edge.  The
+odd number of edges over all rings of some part, and it lies on no edge of it.  The
 crossing test uses the sign of a cross product, which needs no division and
 handles horizontal edges.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import struct
 import sys
+from itertools import groupby
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -77,12 +78,38 @@ def _polygon(reader: _Reader, endian: str, part: int, out: list) -> None:
 
 
 def ring_areas(vertices: list) -> float:
-    """Plane area: |outer rings| minus |holes|, shoelace per ring."""
-    sums: dict[tuple[int, int], float] = {}
-    for (part, ring, _, x1, y1), (part2, ring2, _, x2, y2) in zip(vertices, vertices[1:]):
-        if (part, ring) == (part2, ring2):
-            sums[(part, ring)] = sums.get((part, ring), 0.0) + (x1 * y2 - x2 * y1)
-    return sum(abs(v) / 2 if ring == 0 else -abs(v) / 2 for (_, ring), v in sums.items())
+    """Plane area: |outer rings| minus |holes|, shoelace per ring.
+
+    Coordinates count from each ring's first vertex.  An area within the
+    rounding error of the coordinates is zero.
+    """
+    total = 0.0
+    for (_, ring), points in groupby(vertices, key=lambda v: v[:2]):
+        xy = [v[3:] for v in points]
+        x0, y0 = xy[0]
+        own = abs(sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) for (x1, y1), (x2, y2) in zip(xy, xy[1:]))) / 2
+        extent = max(max(abs(x - x0), abs(y - y0)) for x, y in xy)
+        error = 4 * len(xy) * extent * sys.float_info.epsilon * max(max(abs(x), abs(y)) for x, y in xy)
+        if own > error:
+            total += own if ring == 0 else -own
+    return total
+
+
+def _skip_shape(reader: _Reader, endian: str, kind: int) -> None:
+    """Read over a point, a line or a collection, so that a truncated one is noticed."""
+    if kind == 1:
+        reader.take(endian + "dd", 16)
+        return
+    (count,) = reader.take(endian + "I", 4)
+    for _ in range(count):
+        if kind == 2:
+            reader.take(endian + "dd", 16)
+        else:
+            inner_endian, inner_kind = reader.header()
+            if inner_kind == WKB_POLYGON:
+                _polygon(reader, inner_endian, 0, [])
+            else:
+                _skip_shape(reader, inner_endian, inner_kind)
 
 
 def decode_wkb(data: bytes | None) -> tuple[str | None, str | None, list]:
@@ -103,8 +130,11 @@ def decode_wkb(data: bytes | None) -> tuple[str | None, str | None, list]:
                     raise WkbError("multipolygon part is not a polygon")
                 _polygon(reader, inner_endian, part, vertices)
         else:
-            name = _KIND_NAMES.get(kind, f"type {kind}")
-            return name, "not_polygon", []
+            if kind in _KIND_NAMES:
+                _skip_shape(reader, endian, kind)
+            if kind in _KIND_NAMES and reader.pos != len(data):
+                raise WkbError("trailing bytes")
+            return _KIND_NAMES.get(kind, f"type {kind}"), "not_polygon", []
         if reader.pos != len(data):
             raise WkbError("trailing bytes")
     except (WkbError, struct.error):
@@ -199,7 +229,18 @@ def crossings(edges: Column, px: Column, py: Column) -> Column:
 
 
 def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
-    """Strict containment; null coordinates give false.
+    """Strict containment in some part; null coordinates give false.
+
+    Edges come in the order of their parts.  Only areas of several parts are
+    taken apart.
+    """
+    last = F.try_element_at(edges, F.lit(-1))["part"]
+    in_part = lambda part: _inside_part(F.filter(edges, lambda e: e["part"] == part), px, py)
+    return F.when(last > 0, F.exists(F.sequence(F.lit(0), last), in_part)).otherwise(_inside_part(edges, px, py))
+
+
+def _inside_part(edges: Column, px: Column, py: Column) -> Column:
+    """Strict containment in one part.
 
     The edge walk for the on-boundary test runs only for points with an odd
     crossing count (CASE WHEN evaluates lazily): points outside skip it.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.orders_json import strip_space
 
-_ORDER_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ORDER_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 # UUID version 4: 8-4-4-4-12 hex groups, version digit 4, variant digit 8, 9, a or b.
 _UUID_V4 = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-4[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
 
@@ -31,6 +31,11 @@ def is_uuid_v4(order_id: Column) -> Column:
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
-    """end - start in whole seconds, rounded down (timestamps of either kind)."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    """end - start in whole seconds of wall-clock time, rounded down.
+
+    Both are taken as shown by a clock on the wall, so a clock change between
+    them adds or removes nothing.
+    """
+    of_day = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+    seconds = F.datediff(end, start).cast("bigint") * 86_400 + of_day(end) - of_day(start)
+    return F.floor(seconds).cast("bigint")

@@ -42,6 +42,21 @@ def strip_space(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
+def enclosed_json(text: Column) -> Column:
+    """The text as first element of a JSON array with a 0 behind it; null if that is no JSON.
+
+    The parser stops after one value and ignores what follows.  Inside an array
+    everything up to the closing bracket must be JSON.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def only_value(enclosed: Column) -> Column:
+    """The value of a text that held exactly one, else null."""
+    one = (F.try_variant_get(enclosed, "$[1]", "int") == 0) & F.try_variant_get(enclosed, "$[2]", "variant").isNull()
+    return F.when(one, F.try_variant_get(enclosed, "$[0]", "variant"))
+
+
 def _is_null_kind(kind: Column) -> Column:
     return kind.isNull() | (kind == F.lit("VOID"))
 
@@ -129,16 +144,15 @@ def judge_order_text(df: DataFrame, text: str, out: str = "judged", lenient: boo
     higher-order functions, which are evaluated element by element without
     code generation or common-subexpression elimination.
     """
-    names = {k: f"_{out}_{k}" for k in ("t", "v", "obj", "cands", "one", "many")}
+    names = {k: f"_{out}_{k}" for k in ("t", "e", "v", "obj", "cands", "one", "many")}
     t, v, obj, cands, one, many = (F.col(names[k]) for k in ("t", "v", "obj", "cands", "one", "many"))
 
     staged = df.withColumn(names["t"], strip_space(F.col(text)))
-    staged = staged.withColumn(names["v"], F.try_parse_json(t))
-    # parse_json stops after the first complete value, so objects and arrays
-    # must also end the text.  A parsed text starting with { is an object.
+    staged = staged.withColumn(names["e"], enclosed_json(t))
+    staged = staged.withColumn(names["v"], only_value(F.col(names["e"])))
     parsed = v.isNotNull()
-    is_object = parsed & t.startswith("{") & t.endswith("}")
-    is_array = parsed & t.startswith("[") & t.endswith("]")
+    is_object = parsed & t.startswith("{")
+    is_array = parsed & t.startswith("[")
     staged = staged.withColumn(names["obj"], F.when(is_object, F.try_variant_get(v, "$", _VARIANT_ORDER)))
     staged = staged.withColumn(names["cands"], F.when(is_array, F.try_variant_get(v, "$", "array<variant>")))
     staged = staged.withColumn(names["one"], F.when(obj.isNotNull(), _with_kinds(F.lit(0), obj)))
@@ -155,7 +169,7 @@ def judge_order_text(df: DataFrame, text: str, out: str = "judged", lenient: boo
     failures = F.filter(many, lambda x: x["reason"].isNotNull())
     top_reason = (
         F.when(t == F.lit(""), F.lit("empty payload"))
-        .when(~parsed | (t.rlike(r"^[\[{]") & ~t.rlike(r"[}\]]$")), F.lit("invalid or truncated JSON"))
+        .when(~parsed, F.lit("invalid or truncated JSON"))
         .when(one.isNotNull(), one["reason"])
         .when(many.isNull(), F.lit("not a JSON object or array"))
         .when(F.size(many) == 0, F.lit("empty array"))

@@ -30,7 +30,7 @@ def _resolve_customer_versions(customers: DataFrame, keys: list[str]) -> DataFra
     ranked = customers.select(
         *keys,
         F.struct("updated_at", "created_at").alias("recency"),
-        F.struct(F.col("email").isNull().alias("no_email"), *[F.col(c) for c in CUSTOMER_COLUMNS]).alias("row"),
+        F.struct(F.col("email").isNull().alias("no_email"), F.col("email").alias("first_email"), *[F.col(c) for c in CUSTOMER_COLUMNS]).alias("row"),
     )
     newest = ranked.groupBy(*keys).agg(F.max("recency").alias("recency"))
     return (

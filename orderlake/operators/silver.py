@@ -25,18 +25,9 @@ def keyed_orders(bronze: DataFrame) -> DataFrame:
     )
 
 
-# Arrival order packed into one long: message_id * 2^16 + element.  Exact for
-# message ids below 2^47 and arrays of fewer than 2^16 orders; beyond that the
-# job fails instead of ordering wrongly.
-_ELEMENT_BITS = 16
-_MAX_MESSAGE_ID = 1 << 47
-
-
 def arrival_rank(message_id, element):
-    """(message_id, element) as one order-preserving long."""
-    fits = (message_id < F.lit(_MAX_MESSAGE_ID)) & (message_id >= 0) & (element < F.lit(1 << _ELEMENT_BITS))
-    packed = message_id * F.lit(1 << _ELEMENT_BITS) + element
-    return F.when(fits, packed).otherwise(F.raise_error(F.lit("arrival key out of the packable range")).cast("bigint"))
+    """(message_id, element) as one order-preserving decimal, for any bigint and int."""
+    return message_id.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + element.cast("decimal(10,0)")
 
 
 def silver_orders(bronze: DataFrame) -> DataFrame:

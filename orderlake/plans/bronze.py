@@ -14,6 +14,7 @@ from orderlake.workspace import fresh_folder
 
 BRONZE_DATABASE = "bronze"
 BRONZE_TABLE = "bronze.eventos"
+EXPORT_TABLE = "bronze.eventos_export"
 
 
 # --- jobs -------------------------------------------------------------------
@@ -112,8 +113,8 @@ def bulk_load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Replace a bronze layer with the bulk export lines, publish it, read it back."""
     work = fresh_folder(spark, "bulk")
     bulk_load(tables.file_lines(spark, folder), f"{work}/orders", f"{work}/quarantine",
-              table=BRONZE_TABLE, table_path=f"{work}/table")
-    return catalog.table_select(spark, BRONZE_TABLE).select(*FILE_BRONZE_COLUMNS)
+              table=EXPORT_TABLE, table_path=f"{work}/table")
+    return catalog.table_select(spark, EXPORT_TABLE).select(*FILE_BRONZE_COLUMNS)
 
 
 def bulk_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.orders_json import judge_order_text, strip_space
+from orderlake.functions.orders_json import enclosed_json, judge_order_text, only_value, strip_space
 from orderlake.sources.messages import PARSE_STAGE, explode_orders, rejected_reason
 
 BOM = "\ufeff"
@@ -93,13 +93,11 @@ def infer_file_schema(lines: DataFrame) -> DataFrame:
     partial aggregates, never a per-file schema inference job.
     """
     text = strip_space(clean_line(F.col("line")))
-    parsed = F.try_parse_json(text)
+    parsed = only_value(enclosed_json(text))
     as_array = F.try_variant_get(parsed, "$", "array<variant>")
-    closes = text.rlike(r"[}\]]$")
     as_object = F.try_variant_get(parsed, "$", "map<string,variant>")
     objects = (
-        F.when(~closes, F.lit(None))
-        .when(as_object.isNotNull(), F.array(as_object))
+        F.when(as_object.isNotNull(), F.array(as_object))
         .when(
             as_array.isNotNull(),
             F.transform(as_array, lambda e: F.try_variant_get(e, "$", "map<string,variant>")),

@@ -18,17 +18,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting with the number of tasks that should judge an input.
+INPUT_PARTITIONS = "spark.orderlake.inputPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
+    """Spread an input over as many partitions as the session asks for.
 
-    A small file with one row group scans as one task; CPU-heavy per-row work
-    (judging JSON) then runs on one core.  Large inputs already have more
-    partitions than cores and are returned unchanged, without a shuffle.
+    A small file with one row group scans as one task.  Who runs jobs on such
+    files can set `INPUT_PARTITIONS`; without it nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
