@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.contamination import find_contamination
 from orderlake.llm.extraction import extract_text
 from orderlake.llm.language import fit_language_model, fold, predict_language
+from orderlake.llm.licenses import scan_licenses
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.overlap_join import link_overlapping
 from orderlake.llm.quality import judge_quality
@@ -130,3 +131,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     texts = extract_text(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names."""
+    return scan_licenses(_table(spark, folder, "documents"))
