@@ -261,3 +261,53 @@ def _segment_distance(e: Column, px: Column, py: Column) -> Column:
 def boundary_distance(edges: Column, px: Column, py: Column) -> Column:
     """Smallest planar distance from the point to any edge (0 on an edge)."""
     return F.array_min(F.transform(edges, lambda e: _segment_distance(e, px, py)))
+
+
+def trapezoids_of(edges: Column) -> Column:
+    """An area cut into trapezoids with level sides, with their plane areas.
+
+    Each part is cut at the heights of its vertices.  Between two heights its
+    edges don't meet, and every second gap between them is inside.
+    """
+    def at(e: Column, y: Column) -> Column:
+        share = (y - e["y1"]) / (e["y2"] - e["y1"])
+        return F.when(share == 1, e["x2"]).otherwise(e["x1"] + share * (e["x2"] - e["x1"]))
+
+    def between(own: Column, low: Column, high: Column) -> Column:
+        spans = F.filter(own, lambda e: (F.least(e["y1"], e["y2"]) <= low) & (F.greatest(e["y1"], e["y2"]) >= high))
+        sides = F.array_sort(
+            F.transform(spans, lambda e: F.struct((at(e, low) + at(e, high)).alias("middle"), at(e, low).alias("low"), at(e, high).alias("high")))
+        )
+        gaps = F.transform(
+            sides,
+            lambda left, i: F.struct(
+                low.alias("y1"),
+                high.alias("y2"),
+                left["low"].alias("left1"),
+                left["high"].alias("left2"),
+                F.get(sides, i + 1)["low"].alias("right1"),
+                F.get(sides, i + 1)["high"].alias("right2"),
+                ((F.get(sides, i + 1)["middle"] - left["middle"]) / 2 * (high - low)).alias("area"),
+            ),
+        )
+        return F.filter(gaps, lambda gap, i: (i % 2 == 0) & (gap["area"] > 0))
+
+    def part(number: Column) -> Column:
+        own = F.filter(edges, lambda e: e["part"] == number)
+        heights = F.array_sort(F.array_distinct(F.transform(own, lambda e: e["y1"])))
+        return F.flatten(
+            F.transform(F.slice(heights, 2, F.size(heights)), lambda high, i: between(own, F.get(heights, i), high))
+        )
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.try_element_at(edges, F.lit(-1))["part"]), part))
+
+
+def point_in_trapezoid(t: Column, up: Column, along: Column) -> Column:
+    """The point of a trapezoid for two numbers from 0 to 1; uniform if they are."""
+    lower, upper = t["right1"] - t["left1"], t["right2"] - t["left2"]
+    # Height at which `up` of the area lies below.
+    root = F.sqrt(lower * lower + (upper * upper - lower * lower) * up)
+    height = F.when(lower + root > 0, (lower + upper) * up / (lower + root)).otherwise(up)
+    left = t["left1"] + (t["left2"] - t["left1"]) * height
+    right = t["right1"] + (t["right2"] - t["right1"]) * height
+    return F.struct((left + (right - left) * along).alias("x"), (t["y1"] + (t["y2"] - t["y1"]) * height).alias("y"))

@@ -189,3 +189,21 @@ def employee_off_zone_orders(zoned: DataFrame, employees_now: DataFrame) -> Data
         .where(~F.col("home_area_id").eqNullSafe(F.col("area_id")))
         .select("order_key", "employee_id", "home_area_id", "area_id")
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def employee_daily_distance(silver: DataFrame) -> DataFrame:
+    """Great-circle distance that each employee covers per day from order to order."""
+    placed = silver.where("employee_id IS NOT NULL AND order_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    placed = placed.withColumn("day", F.to_date("order_ts"))
+    order = Window.partitionBy("employee_id", "day").orderBy("order_ts", "order_key")
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    lat0, lon0 = F.lag(lat).over(order), F.lag(lon).over(order)
+    half = F.pow(F.sin((lat - lat0) / 2), 2) + F.cos(lat) * F.cos(lat0) * F.pow(F.sin((lon - lon0) / 2), 2)
+    # The first order of a day has no way behind it.
+    leg = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(F.coalesce(half, F.lit(0.0))), F.lit(1.0)))
+    return placed.withColumn("leg", leg).groupBy("employee_id", "day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("leg").alias("distance_km"), F.max("leg").alias("longest_leg_km")
+    )

@@ -4,13 +4,9 @@ Work is spread by index, never by request: a request for n rows becomes
 ceil(n / CHUNK) chunk rows, which are repartitioned and only then expanded,
 so one large request is generated by many tasks.
 
-Points are drawn uniformly in the area's bounding box and kept if strictly
-inside (rejection sampling is uniform over plane area).  Every output row has
-a bounded list of attempts, tried in growing batches; `coalesce` evaluates the
-next batch only when the earlier ones found nothing, so the expected cost is a
-few attempts.  The number of attempts is chosen from the area's fill ratio so
-that running out is practically impossible; if it ever happens the job fails
-with an error instead of looping.
+Areas are cut into trapezoids once.  A point picks one of them by area and
+then a place inside it, so narrow areas cost no more than others.  The few
+draws that rounding puts on an edge are repeated.
 
 Dimension keys are drawn uniformly over table rows, with replacement: the
 rows are numbered 0..N-1 without a global sort (hash buckets sized from the
@@ -23,26 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.geometry import strictly_inside
+from orderlake.functions.geometry import point_in_trapezoid, strictly_inside, trapezoids_of
 from orderlake.functions.random import uniform, uniform_int, uuid4
 
 CHUNK = 4096
 # Dimension numbering: hash buckets of about this many rows, at least MIN_BUCKETS.
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 64
-# Probability budget for any row of a request running out of attempts.
-FAILURE_ODDS = 1e-18
-MAX_ATTEMPTS = 100_000
-
-
-def attempts_needed(n: Column, fill_ratio: Column) -> Column:
-    """Attempts per row so that n * (1 - p)^k stays below FAILURE_ODDS, per request."""
-    k = F.ceil(F.log(F.lit(FAILURE_ODDS) / n) / F.log(F.lit(1.0) - fill_ratio))
-    return (
-        F.when(fill_ratio >= 1, F.lit(1))
-        .otherwise(F.least(F.greatest(k, F.lit(1)), F.lit(MAX_ATTEMPTS)))
-        .cast("int")
-    )
+# Draws for a point until it is strictly inside; one is enough but for rounding.
+DRAWS = 4
 
 
 def expand_indexes(requests: DataFrame, count_col: str, index_col: str) -> DataFrame:
@@ -57,35 +42,26 @@ def expand_indexes(requests: DataFrame, count_col: str, index_col: str) -> DataF
     return spread.withColumn(index_col, F.explode(F.sequence(start, end))).drop("_chunk")
 
 
-def _attempt_batches() -> list[tuple[int, int]]:
-    """Attempt ranges of growing width: 1, 2, 8, 32, ... up to MAX_ATTEMPTS."""
-    batches, lo, width = [(0, 1)], 1, 2
-    while lo < MAX_ATTEMPTS:
-        hi = min(MAX_ATTEMPTS, lo + width)
-        batches.append((lo, hi))
-        lo, width = hi, width * 4
-    return batches
+def with_trapezoids(usable: DataFrame) -> DataFrame:
+    """Areas with their trapezoids and the running sums of their plane areas."""
+    cut = usable.withColumn("trapezoids", trapezoids_of(F.col("edges")))
+    sums = F.transform(
+        "trapezoids", lambda _, i: F.aggregate(F.slice("trapezoids", F.lit(1), i + 1), F.lit(0.0), lambda total, t: total + t["area"])
+    )
+    return cut.withColumn("sums", sums)
 
 
-def _point_in_area(seed: Column, index: Column, budget: Column) -> Column:
-    """First accepted attempt (x, y) for row `index`, or an error once the
-    row's attempt budget is spent.  A batch runs only when every earlier one
-    found nothing and the budget reaches it."""
-    def attempt(j):
-        x = F.col("min_x") + (F.col("max_x") - F.col("min_x")) * uniform(seed, "point_x", index, j)
-        y = F.col("min_y") + (F.col("max_y") - F.col("min_y")) * uniform(seed, "point_y", index, j)
-        return F.struct(x.alias("x"), y.alias("y"))
+def _point_in_area(seed: Column, index: Column) -> Column:
+    """The point (x, y) of row `index`: the first draw strictly inside, else the middle of a trapezoid."""
+    def chosen(j: int) -> Column:
+        at = uniform(seed, "trapezoid", index, j) * F.element_at("sums", -1)
+        return F.get("trapezoids", F.least(F.size(F.filter("sums", lambda total: total <= at)), F.size("sums") - 1))
 
-    def batch(lo: int, hi: int) -> Column:
-        # Attempts are materialised as lambda variables, so the containment
-        # lambdas read each point instead of recomputing its hashes per edge.
-        last = F.least(F.lit(hi), budget) - 1
-        tried = F.transform(F.sequence(F.lit(lo), last), attempt)
-        hits = F.filter(tried, lambda p: strictly_inside(F.col("edges"), p["x"], p["y"]))
-        return F.when(F.lit(lo) < budget, F.get(hits, 0))
+    def draw(j: int) -> Column:
+        point = point_in_trapezoid(chosen(j), uniform(seed, "point_y", index, j), uniform(seed, "point_x", index, j))
+        return F.get(F.filter(F.array(point), lambda p: strictly_inside(F.col("edges"), p["x"], p["y"])), 0)
 
-    failure = F.raise_error(F.format_string("no point inside the area after %d attempts", budget))
-    return F.coalesce(*[batch(lo, hi) for lo, hi in _attempt_batches()], failure.cast("struct<x:double,y:double>"))
+    return F.coalesce(*(draw(j) for j in range(DRAWS)), point_in_trapezoid(chosen(0), F.lit(0.5), F.lit(0.5)))
 
 
 def usable_requests(requests: DataFrame, usable: DataFrame) -> DataFrame:
@@ -93,26 +69,22 @@ def usable_requests(requests: DataFrame, usable: DataFrame) -> DataFrame:
     return requests.join(usable, "area_id")
 
 
-def unusable_requests(requests: DataFrame, areas_decoded_reasons: DataFrame, usable: DataFrame) -> DataFrame:
-    """Requests that generate nothing, with the reason (absent area or its geometry problem)."""
-    bad = requests.join(usable.select("area_id"), "area_id", "left_anti")
-    return bad.join(areas_decoded_reasons, "area_id", "left").select(
-        "request_id", "area_id", F.coalesce(F.col("reason"), F.lit("absent")).alias("reason")
+def unusable_requests(requests: DataFrame, areas: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Requests that generate nothing, with the reason: `no_area` or its area's problem."""
+    known = areas.select("area_id").distinct().join(reasons, "area_id", "left").withColumn("known", F.lit(True))
+    reason = F.when(F.col("known").isNull(), "no_area").otherwise(F.col("reason"))
+    return (
+        requests.join(known, "area_id", "left")
+        .select("request_id", "area_id", "n_orders", "requested_by", reason.alias("reason"))
+        .where("reason IS NOT NULL")
     )
 
 
 def sample_area_points(requests: DataFrame, usable: DataFrame) -> DataFrame:
-    """Exactly n_orders points per usable request, uniform and strictly inside its area.
-
-    Each request's attempt budget follows from its size and its area's fill
-    ratio (area / bounding-box area), computed in the plan.
-    """
-    box = (F.col("max_x") - F.col("min_x")) * (F.col("max_y") - F.col("min_y"))
-    work = usable_requests(requests, usable).withColumn(
-        "budget", attempts_needed(F.col("n_orders").cast("double"), F.col("plane_area") / box)
-    )
+    """Exactly n_orders points per usable request, uniform and strictly inside its area."""
+    work = usable_requests(requests, with_trapezoids(usable))
     rows = expand_indexes(work, "n_orders", "point_index")
-    point = _point_in_area(F.col("replay_key"), F.col("point_index"), F.col("budget"))
+    point = _point_in_area(F.col("replay_key"), F.col("point_index"))
     return rows.select("request_id", "point_index", point.alias("p")).select(
         "request_id", "point_index", F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )

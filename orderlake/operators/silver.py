@@ -58,10 +58,21 @@ def file_order_versions(file_bronze: DataFrame) -> DataFrame:
         keyed_orders(file_bronze)
         .groupBy("order_key")
         .agg(latest.alias("w"))
-        .select("order_key", *[F.col(f"w.{c}").alias(c) for c in _VALUES])
+        .select("order_key", "w.file_name", "w.line_no", *[F.col(f"w.{c}").alias(c) for c in _VALUES])
     )
 
 
+def order_corrections(silver: DataFrame, file_bronze: DataFrame) -> DataFrame:
+    """Orders whose winning file row differs from the message version, both values side by side."""
+    sent = silver.select("order_key", *[F.col(c).alias(f"message_{c}") for c in _VALUES])
+    filed = file_order_versions(file_bronze)
+    filed = filed.select("order_key", "file_name", "line_no", *[F.col(c).alias(f"file_{c}") for c in _VALUES])
+    differs = [(~F.col(f"message_{c}").eqNullSafe(F.col(f"file_{c}"))).cast("int") for c in _VALUES]
+    pairs = [f"{side}_{c}" for c in _VALUES for side in ("message", "file")]
+    both = sent.join(filed, "order_key").withColumn("changed_fields", sum(differs[1:], differs[0]))
+    return both.where("changed_fields > 0").select("order_key", "file_name", "line_no", "changed_fields", *pairs)
+
+
 def upsert_file_versions(silver: DataFrame, file_bronze: DataFrame) -> DataFrame:
     """Merge bulk file orders into silver by order_key.
 

@@ -134,6 +134,13 @@ def bronze_layer_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bronze_layer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all messages and list the files that the bronze layer then has."""
+    bronze_path, quarantine_path = _landed_bronze(spark)
+    ingest_messages(tables.messages(spark, folder), bronze_path, quarantine_path)
+    return layers.layer_file_rows(spark, bronze_path)
+
+
 def publish_bronze_table(spark: SparkSession, folder: str) -> DataFrame:
     bronze_path, quarantine_path = _landed_bronze(spark)
     ingest_messages(tables.messages(spark, folder), bronze_path, quarantine_path)

@@ -15,8 +15,8 @@ def _inputs(spark: SparkSession, folder: str):
 
 def unusable_generation_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that cannot generate orders, with the reason."""
-    requests, usable, areas = _inputs(spark, folder)
-    return sampling.unusable_requests(requests, zones.invalid_area_geometries(areas), usable)
+    areas = tables.areas(spark, folder)
+    return sampling.unusable_requests(tables.generation_requests(spark, folder), areas, zones.invalid_area_geometries(areas))
 
 
 def sample_area_points(spark: SparkSession, folder: str) -> DataFrame:

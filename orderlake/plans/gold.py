@@ -126,3 +126,8 @@ def kmeans_order_hotspots(spark: SparkSession, folder: str, k: int = HUBS) -> Da
 def sender_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival lag percentiles per sender and day, to spot devices with drifting clocks."""
     return quality.sender_arrival_lag(messages.judge_messages(tables.messages(spark, folder)))
+
+
+def employee_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Kilometres per employee and day, to plan routes and spot impossible journeys."""
+    return analytics.employee_daily_distance(silver_from_folder(spark, folder))

@@ -115,3 +115,8 @@ def order_validation(spark: SparkSession, folder: str) -> DataFrame:
     silver = silver_from_folder(spark, folder)
     in_city = zones.orders_within_area(silver, tables.areas(spark, folder), zones.CITY_AREA_ID).select("order_key")
     return quality.order_validation(silver, tables.customers(spark, folder), tables.employees(spark, folder), in_city)
+
+
+def order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What the export files change in the silver orders, field by field."""
+    return silver_ops.order_corrections(silver_from_folder(spark, folder), file_bronze_with_times(tables.file_lines(spark, folder)))

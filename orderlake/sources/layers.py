@@ -58,8 +58,9 @@ def layer_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def layer_row_files(df: DataFrame) -> DataFrame:
-    """Rows per data file of a scanned layer, from the hidden `_metadata` column."""
-    return df.groupBy(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size_bytes")
-    ).agg(F.count(F.lit(1)).alias("rows"))
+def layer_file_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Each data file of a layer by its name there, with its size and number of rows."""
+    name = lambda column: F.substring_index(column, f"{path.rstrip('/').rpartition('/')[2]}/", -1)
+    rows = spark.read.parquet(path).groupBy(name(F.col("_metadata.file_path")).alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    listed = layer_files(spark, path).select(name(F.col("path")).alias("file_name"), "size_bytes")
+    return listed.join(rows, "file_name", "left").select("file_name", "size_bytes", F.coalesce("rows", F.lit(0)).alias("rows"))

@@ -64,8 +64,17 @@ def test_same_rows_on_any_partitioning(spark, areas, requests):
 
 def test_unusable_requests_are_reported(areas, requests):
     reasons = {r.request_id: r.reason for r in
-               sampling.unusable_requests(requests, zones.invalid_area_geometries(areas), zones.usable_areas(areas)).collect()}
-    assert reasons == {11: "zero_area", 12: "absent"}
+               sampling.unusable_requests(requests, areas, zones.invalid_area_geometries(areas)).collect()}
+    assert reasons == {11: "zero_area", 12: "no_area"}
+
+
+def test_slivers_are_no_harder_than_other_areas(spark):
+    sliver = polygon_wkb([[(0.0, 0.0), (1.0, 1.0), (1.0, 1.00001), (0.0, 0.0)]]).hex()
+    area = spark.createDataFrame([(1, "1", "sliver", datetime(2026, 1, 1), sliver)], "area_id long, postal_code string, area_name string, updated_at timestamp, geometry string")
+    request = spark.createDataFrame([(1, 1, 500, 3)], "request_id long, area_id long, n_orders long, replay_key long")
+    points = sampling.sample_area_points(request, zones.usable_areas(area)).collect()
+    assert len(points) == 500
+    assert all(0 < p.x < 1 and p.x < p.y < p.x * 1.00001 for p in points)
 
 
 def test_dimension_draws_weigh_repeated_rows(spark):
