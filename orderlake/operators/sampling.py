@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.geometry import point_in_trapezoid, strictly_inside, trapezoids_of
 from orderlake.functions.random import uniform, uniform_int, uuid4
+from orderlake.workspace import materialize
 
 CHUNK = 4096
 # Dimension numbering: hash buckets of about this many rows, at least MIN_BUCKETS.
@@ -48,7 +49,7 @@ def with_trapezoids(usable: DataFrame) -> DataFrame:
     sums = F.transform(
         "trapezoids", lambda _, i: F.aggregate(F.slice("trapezoids", F.lit(1), i + 1), F.lit(0.0), lambda total, t: total + t["area"])
     )
-    return cut.withColumn("sums", sums)
+    return materialize(cut.withColumn("sums", sums))
 
 
 def _point_in_area(seed: Column, index: Column) -> Column:
@@ -58,8 +59,11 @@ def _point_in_area(seed: Column, index: Column) -> Column:
         return F.get("trapezoids", F.least(F.size(F.filter("sums", lambda total: total <= at)), F.size("sums") - 1))
 
     def draw(j: int) -> Column:
-        point = point_in_trapezoid(chosen(j), uniform(seed, "point_y", index, j), uniform(seed, "point_x", index, j))
-        return F.get(F.filter(F.array(point), lambda p: strictly_inside(F.col("edges"), p["x"], p["y"])), 0)
+        # Lambda variables hold what is drawn, so that it is computed once.
+        up, along = uniform(seed, "point_y", index, j), uniform(seed, "point_x", index, j)
+        drawn = F.array(F.struct(chosen(j).alias("t"), up.alias("up"), along.alias("along")))
+        points = F.transform(drawn, lambda d: point_in_trapezoid(d["t"], d["up"], d["along"]))
+        return F.get(F.filter(points, lambda p: strictly_inside(F.col("edges"), p["x"], p["y"])), 0)
 
     return F.coalesce(*(draw(j) for j in range(DRAWS)), point_in_trapezoid(chosen(0), F.lit(0.5), F.lit(0.5)))
 
