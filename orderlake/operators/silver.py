@@ -30,20 +30,22 @@ def arrival_rank(message_id, element):
     return message_id.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + element.cast("decimal(10,0)")
 
 
-def silver_orders(bronze: DataFrame) -> DataFrame:
+def silver_orders(bronze: DataFrame, *carried: str) -> DataFrame:
     """One row per order_key from the bronze row with the smallest (message_id, element).
 
+    `carried` names further columns to take from that row.
+
     Every value is a `min_by` over the packed arrival rank; all aggregation
     buffers are fixed-width, so the plan is a hash aggregate with a map-side
     partial step, not a sort-based aggregate.
     """
     rows = keyed_orders(bronze).withColumn("_rank", arrival_rank(F.col("message_id"), F.col("element")))
-    firsts = [F.min_by(c, "_rank").alias(c) for c in _VALUES]
+    firsts = [F.min_by(c, "_rank").alias(c) for c in (*_VALUES, *carried)]
     return rows.groupBy("order_key").agg(
         *firsts,
         F.min("message_id").alias("first_message_id"),
         F.count(F.lit(1)).alias("copies"),
-    ).select("order_key", *_VALUES, "first_message_id", "copies")
+    ).select("order_key", *_VALUES, "first_message_id", "copies", *carried)
 
 
 def file_order_versions(file_bronze: DataFrame) -> DataFrame:

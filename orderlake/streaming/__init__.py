@@ -1,6 +1,6 @@
 """Structured Streaming jobs sharing the batch transforms.
 
-Sinks are idempotent per micro-batch (folders keyed by batch id), sources are
-replayable file streams, and progress lives in each query's checkpoint, so a
-stopped query restarts where it left off without loss or duplication.
+Sinks take every micro-batch once, sources are replayable file streams, and
+progress lives in each query's checkpoint, so a stopped query restarts where it
+left off without loss or duplication.
 """

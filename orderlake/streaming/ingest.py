@@ -1,11 +1,9 @@
 """Streaming ingest: messages and dropped export files into bronze and quarantine.
 
-Every streaming job here uses `foreachBatch` with idempotent writes: a
-micro-batch writes into folders named by its batch id, replacing whatever a
-failed earlier attempt of the same batch left.  With the checkpoint's offset
-log (a restarted query replays exactly the batch it had not committed), the
-layers receive every input once and only once.  Each batch is judged once and
-feeds both sinks.
+Every streaming job here writes its micro-batches to batch logs, which take a
+batch only once.  With the checkpoint's offset log (a restarted query replays
+exactly the batch it had not committed), the layers receive every input once
+and only once.  Each batch is judged once and feeds both sinks.
 """
 
 from __future__ import annotations
@@ -48,7 +46,7 @@ def start_message_ingest(stream: DataFrame, bronze_root: str, quarantine_root: s
     def land(judged: DataFrame, batch_id: int) -> None:
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(messages.bronze_from_judged(judged), bronze_root, batch_id)
+            write_batch(messages.explode_orders(judged, ["message_id", "received_at"]), bronze_root, batch_id)
             write_batch(messages.quarantine_from_judged(judged), quarantine_root, batch_id)
         finally:
             judged.unpersist()

@@ -1,38 +1,89 @@
-"""Batch logs: the idempotent sink used by the streaming jobs.
+"""Batch logs: the sink of the streaming jobs, exactly once for every reader.
 
-A micro-batch writes its rows to `<root>/batch=<id>`, replacing any partial
-output of an earlier attempt of the same batch, so replays after a restart
-change nothing.  Readers see the union of committed batches; keyed results
-(status rows, window counts) resolve to the row of the latest batch.
+A micro-batch is written to a hidden folder and then renamed to
+`<root>/batch=<id>`.  A batch that is there already is never written again, so
+a replay after a restart changes nothing, also for streams that read the log.
+The rename is atomic on HDFS and local file systems.
+
+Logs of partial results (counts, sums) take a `combine` function, which turns
+any of their rows into one row per key.  Every `COMBINE_EVERY` batches it
+reduces all earlier ones to one table, so reading never goes through a long
+history.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
+COMBINE_EVERY = 100
+_COMBINED = "_combined"
+
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that it lies on."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop = _hadoop_path(spark, path)
+    return files.exists(hadoop)
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id:012d}"
 
+def _publish(df: DataFrame, root: str, name: str) -> None:
+    """Write rows to `<root>/<name>` in one step, unless it is there."""
+    spark, target = df.sparkSession, f"{root}/{name}"
+    if _exists(spark, target):
+        return
+    attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    files, source = _hadoop_path(spark, attempt)
+    if not files.rename(source, _hadoop_path(spark, target)[1]):
+        raise OSError(f"{attempt} could not be renamed to {target}")
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing a previous attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+def write_batch(df: DataFrame, root: str, batch_id: int, combine: Combine | None = None) -> None:
+    """Add one micro-batch's rows to the log, once."""
+    root = root.rstrip("/")
+    if combine and batch_id and batch_id % COMBINE_EVERY == 0:
+        _publish(read_combined(df.sparkSession, root, combine), f"{root}/{_COMBINED}", f"before-{batch_id:012d}")
+    _publish(df, root, f"{BATCH_COLUMN}={batch_id:012d}")
+
+
+def has_batches(spark: SparkSession, root: str) -> bool:
+    """Whether anything was written to the log yet."""
+    return _exists(spark, root)
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
-    """All committed batches, with the `batch` id as a column."""
-    return spark.read.option("mergeSchema", "true").parquet(root)
+    """All batches, with the `batch` id as a column."""
+    return spark.read.parquet(root)
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row written by the latest batch (one row when keys is empty).
+def read_combined(spark: SparkSession, root: str, combine: Combine) -> DataFrame:
+    """One row per key of a log of partial results."""
+    root = root.rstrip("/")
+    log, folder = read_log(spark, root), f"{root}/{_COMBINED}"
+    names = []
+    if _exists(spark, folder):
+        files, hadoop = _hadoop_path(spark, folder)
+        names = [status.getPath().getName() for status in files.listStatus(hadoop)]
+    done = max((name for name in names if name.startswith("before-")), default=None)
+    if done:
+        later = log.where(F.col(BATCH_COLUMN) >= int(done.removeprefix("before-"))).drop(BATCH_COLUMN)
+        return combine(spark.read.parquet(f"{folder}/{done}").unionByName(later))
+    return combine(log.drop(BATCH_COLUMN))
+
 
-    A keyed max over (batch, row) is a partial aggregate, not a sort.
-    """
+def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key, the row written by the latest batch (one row when keys is empty)."""
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("_latest")
     grouped = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)

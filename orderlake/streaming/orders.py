@@ -1,206 +1,168 @@
 """Streaming order jobs over landed bronze rows: de-duplication, silver upsert,
 zone and sliding windows, late-order alerts.
 
-Event time is `order_ts` as a TIMESTAMP (a watermark needs one); windows
-follow the session time zone's clock, which is wall-clock time in a UTC
-session.  The stream tolerates rows up to LATENESS behind the latest order
-time seen; state older than that is dropped.
+No job drops rows by their order time: one device with a wrong clock must not
+end the feed.  Instead of keeping windows open in a state store, every
+micro-batch logs its own partial counts, which are added up when read.  A
+window's current counts can thus be read at any time, and an order counts
+however late it comes.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from orderlake.functions.keys import whole_seconds_between
 from orderlake.operators.quality import LATE_THRESHOLD_SECONDS
-from orderlake.operators.silver import keyed_orders, silver_orders
+from orderlake.operators.silver import silver_orders
 from orderlake.schema import MESSAGE_BRONZE_COLUMNS, SILVER_COLUMNS
 from orderlake.streaming.ingest import start_query
-from orderlake.streaming.logs import latest_per_key, read_log, write_batch
-from orderlake.functions.keys import whole_seconds_between
+from orderlake.streaming.logs import has_batches, read_combined, read_log, write_batch
 
-# Ship this module's code with the state function, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LATENESS = "8 days"
+#: A copy of an order is recognised if it arrives within so many days of the first.
+REPEAT_DAYS = 8
 
 DEDUP_COLUMNS = [c for c in SILVER_COLUMNS if c != "copies"]
+
+_BRONZE_SCHEMA = (
+    "message_id bigint, received_at timestamp_ntz, element int, Date string, customer_id bigint, employee_id bigint, "
+    "latitude double, longitude double, order_id string, quantity_products bigint, batch bigint"
+)
 _DEDUP_SCHEMA = (
-    "order_key string, order_ts timestamp_ntz, customer_id bigint, employee_id bigint, "
-    "latitude double, longitude double, quantity_products bigint, first_message_id bigint, event_time timestamp"
+    "order_key string, order_ts timestamp_ntz, customer_id bigint, employee_id bigint, latitude double, "
+    "longitude double, quantity_products bigint, first_message_id bigint, received_at timestamp_ntz, batch bigint"
 )
 
 
+def _minutes(n: int) -> Column:
+    return F.expr(f"INTERVAL {n} MINUTES")
+
+
 def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed bronze rows (batch folders of the message ingest) as a stream.
+    """Landed bronze rows (batches of the message ingest) as a stream.
 
     De-duplication needs whole ingest batches in order; leave `files_per_batch`
-    unset for it, so each trigger takes every newly committed file.
+    unset for it, so each trigger takes every new file.
     """
-    schema = (
-        "message_id bigint, element int, Date string, customer_id bigint, employee_id bigint, "
-        "latitude double, longitude double, order_id string, quantity_products bigint, batch bigint"
-    )
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(_BRONZE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(bronze_root).select(*MESSAGE_BRONZE_COLUMNS)
-
-
-def _event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", F.col("order_ts").cast("timestamp"))
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first arrival of an order key once; remember the key until the
-    watermark passes its order time (keys without a time are kept)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values(["message_id", "element"]).head(1)
-    state.update((True,))
-    event = first["event_time"].iloc[0]
-    if pd.notna(event):
-        expires = int(pd.Timestamp(event).timestamp() * 1000)
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(expires, watermark + 1))
-    out = first.rename(columns={"message_id": "first_message_id"})
-    yield out[[c for c in DEDUP_COLUMNS] + ["event_time"]]
-
-
-def dedup_orders(bronze: DataFrame) -> DataFrame:
-    """First arrival per order key, emitted once (streaming)."""
-    keyed = _event_time(keyed_orders(bronze)).select(
-        "order_key", "order_ts", "customer_id", "employee_id", "latitude", "longitude",
-        "quantity_products", "message_id", "element", "event_time",
-    )
-    return (
-        keyed.withWatermark("event_time", LATENESS)
-        .groupBy("order_key")
-        .applyInPandasWithState(_first_arrival, _DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    return reader.parquet(bronze_root).select(*MESSAGE_BRONZE_COLUMNS, "received_at")
 
 
 def start_dedup(bronze: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """De-duplicated orders appended to a Parquet sink (exactly once via its log)."""
-    writer = dedup_orders(bronze).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return start_query(writer, checkpoint, available_now)
+    """Log the first arrival of every order, once.
+
+    A micro-batch is reduced to one row per order, and orders that the log has
+    from the last `REPEAT_DAYS` days of arrival are left out.  Only that part
+    of the log is read.
+    """
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        firsts = silver_orders(batch, "received_at").drop("copies")
+        if has_batches(batch.sparkSession, out_path):
+            oldest = batch.agg((F.min("received_at") - F.expr(f"INTERVAL {REPEAT_DAYS} DAYS")).alias("t")).first()["t"]
+            seen = read_log(batch.sparkSession, out_path).where(F.col("received_at") >= F.lit(oldest).cast("timestamp_ntz"))
+            firsts = firsts.join(seen.select("order_key"), "order_key", "left_anti")
+        write_batch(firsts, out_path, batch_id)
+
+    return start_query(bronze.writeStream.foreachBatch(add_new), checkpoint, available_now)
 
 
 def dedup_output_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The de-duplicated orders sink read as a stream."""
-    return spark.readStream.schema(_DEDUP_SCHEMA).parquet(path)
+    """The log of first arrivals as a stream."""
+    return spark.readStream.schema(_DEDUP_SCHEMA).parquet(path).drop("batch")
 
 
 def read_dedup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*DEDUP_COLUMNS)
 
 
+def _start_partials(rows: DataFrame, partial, combine, out_root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Log `partial` of every micro-batch."""
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: write_batch(partial(batch), out_root, batch_id, combine))
+    return start_query(writer, checkpoint, available_now)
+
+
+def _merge_silver(partials: DataFrame) -> DataFrame:
+    """The earliest arrival's values of each order and the sum of its copies."""
+    values = [c for c in SILVER_COLUMNS if c not in ("order_key", "copies")]
+    return partials.groupBy("order_key").agg(
+        *[F.min_by(c, "first_message_id").alias(c) for c in values], F.sum("copies").alias("copies")
+    )
+
+
 def start_silver_upsert(bronze: DataFrame, silver_log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into silver by order key.
 
-    A batch is reduced to one partial row per key (first arrival, copies) and
-    logged under its batch id; `read_silver` folds the partials: the earliest
-    arrival's values win and copies add up.  Replaying a batch rewrites the
-    same folder, so it changes nothing.
+    A batch is logged as one row per order; `read_silver` merges them.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(silver_orders(batch), silver_log, batch_id)
-
-    return start_query(bronze.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _start_partials(bronze, silver_orders, _merge_silver, silver_log, checkpoint, available_now)
 
 
 def read_silver(spark: SparkSession, silver_log: str) -> DataFrame:
-    """The current silver table from its batch log."""
-    log = read_log(spark, silver_log)
-    values = ["order_ts", "customer_id", "employee_id", "latitude", "longitude", "quantity_products"]
-    first = F.min(F.struct("first_message_id", *values)).alias("f")
-    return log.groupBy("order_key").agg(first, F.sum("copies").cast("bigint").alias("copies")).select(
-        "order_key", *[F.col(f"f.{c}").alias(c) for c in values], F.col("f.first_message_id").alias("first_message_id"), "copies"
-    )
+    """The current silver table."""
+    return read_combined(spark, silver_log, _merge_silver).select(*SILVER_COLUMNS)
 
 
-def start_zone_windows(orders: DataFrame, locate, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Orders and products per zone in 15-minute event-time windows.
+def _add_up(*keys: str):
+    """Sums of orders and products per key."""
+    return lambda partials: partials.groupBy(*keys).agg(F.sum("orders").alias("orders"), F.sum("quantity").alias("quantity"))
 
-    `locate` adds area_id (a stream-static broadcast lookup).  Updated
-    windows are logged per batch; state is dropped once the watermark passes
-    a window.
-    """
-    rows = locate(orders.where(F.col("order_ts").isNotNull()))
-    counts = (
-        rows.withWatermark("event_time", LATENESS)
-        .groupBy("area_id", F.window("event_time", "15 minutes").alias("w"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity_products").cast("bigint").alias("quantity"))
-        .select(
-            "area_id",
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-            "orders",
-            "quantity",
-        )
+
+def _quarter_hours(orders: DataFrame, key: str) -> DataFrame:
+    """Orders and products per `key` and quarter of an hour; orders without a time are left out."""
+    start = F.window("order_ts", "15 minutes")["start"].alias("window_start")
+    timed = orders.where(F.col("order_ts").isNotNull()).select(key, start, "quantity_products")
+    return timed.groupBy(key, "window_start").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity_products").alias("quantity")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out_root, bid))
-    return start_query(writer, checkpoint, available_now)
+
+
+_ZONE_COUNTS = _add_up("area_id", "window_start")
+_CUSTOMER_COUNTS = _add_up("customer_id", "window_start")
+
+
+def start_zone_windows(orders: DataFrame, locate, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Orders and products per zone in 15-minute windows of order time; `locate` adds area_id."""
+    partial = lambda batch: _quarter_hours(locate(batch), "area_id")
+    return _start_partials(orders, partial, _ZONE_COUNTS, out_root, checkpoint, available_now)
 
 
 def read_zone_windows(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_per_key(read_log(spark, out_root), ["area_id", "window_start"]).select(
-        "area_id", "window_start", "window_end", "orders", "quantity"
-    )
+    """Current counts of all windows, open ones included."""
+    end = (F.col("window_start") + _minutes(15)).alias("window_end")
+    return read_combined(spark, out_root, _ZONE_COUNTS).select("area_id", "window_start", end, "orders", "quantity")
 
 
 def start_sliding_volume(orders: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Orders, products and distinct customers per one-hour window sliding by 15 minutes."""
-    counts = (
-        orders.where(F.col("order_ts").isNotNull())
-        .withWatermark("event_time", LATENESS)
-        .groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("quantity_products").cast("bigint").alias("quantity"),
-            F.size(F.collect_set("customer_id")).cast("bigint").alias("customers"),
-        )
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-            "orders",
-            "quantity",
-            "customers",
-        )
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, out_root, bid))
-    return start_query(writer, checkpoint, available_now)
+    """Count for one-hour windows that slide by 15 minutes.
+
+    The log has counts per quarter of an hour and customer, so that customers
+    can be counted exactly without keeping sets of them.
+    """
+    partial = lambda batch: _quarter_hours(batch, "customer_id")
+    return _start_partials(orders, partial, _CUSTOMER_COUNTS, out_root, checkpoint, available_now)
 
 
 def read_sliding_volume(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_per_key(read_log(spark, out_root), ["window_start"]).select(
-        "window_start", "window_end", "orders", "quantity", "customers"
-    )
+    """Orders, products and distinct customers per window; each quarter of an hour lies in four."""
+    starts = F.sequence(F.col("window_start") - _minutes(45), F.col("window_start"), _minutes(15))
+    quarters = read_combined(spark, out_root, _CUSTOMER_COUNTS)
+    spread = quarters.select("customer_id", "orders", "quantity", F.explode(starts).alias("window_start"))
+    per_customer = _CUSTOMER_COUNTS(spread)
+    return per_customer.groupBy("window_start").agg(
+        F.sum("orders").alias("orders"), F.sum("quantity").alias("quantity"), F.count("customer_id").alias("customers")
+    ).select("window_start", (F.col("window_start") + _minutes(60)).alias("window_end"), "orders", "quantity", "customers")
 
 
-def start_late_alerts(orders: DataFrame, arrivals: DataFrame, alert_path: str, checkpoint: str,
+def start_late_alerts(orders: DataFrame, alert_path: str, checkpoint: str,
                       threshold_seconds: int = LATE_THRESHOLD_SECONDS, available_now: bool = True) -> StreamingQuery:
-    """Append an alert for each de-duplicated order that arrived late.
-
-    `arrivals` (message_id, received_at) is joined stream-static; the file
-    sink's log makes each alert land once, also across restarts.
-    """
-    lookup = arrivals.select(F.col("message_id").alias("first_message_id"), "received_at")
+    """Append an alert for each de-duplicated order that arrived late, once."""
     alerts = (
-        orders.where(F.col("order_ts").isNotNull())
-        .join(lookup, "first_message_id")
-        .withColumn("lag_seconds", whole_seconds_between(F.col("order_ts"), F.col("received_at")))
+        orders.withColumn("lag_seconds", whole_seconds_between(F.col("order_ts"), F.col("received_at")))
         .where(F.col("lag_seconds") > threshold_seconds)
         .select("order_key", "order_ts", "received_at", "lag_seconds")
     )

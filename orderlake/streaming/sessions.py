@@ -1,110 +1,50 @@
 """Streaming customer sessions with a thirty-minute inactivity gap.
 
-A stateful operator per customer keeps only the open sessions (those the
-watermark has not yet passed by the gap).  Each micro-batch it folds the new
-orders into them -- an order joins every session it lies within `gap` of,
-which may bridge two -- and then
-
-* emits, once, every session the watermark has closed (end + gap <= watermark),
-* logs a snapshot of the customer's remaining open sessions (or an empty
-  marker), so the latest snapshot plus all closed sessions is always the
-  complete session table, also when the input simply stops.
-
-State is bounded by the lateness tolerance: closed sessions leave it.
+Each micro-batch logs the sessions among its own orders.  When read, sessions
+of a customer that overlap or lie less than the gap apart are joined, which
+gives the sessions of all orders, whatever batches they came in.  A session is
+at least a gap away from the next in its batch, so a customer adds at most 48
+a day and no customer fills a task.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from orderlake.functions.keys import whole_seconds_between
+from orderlake.operators.sequences import SESSION_GAP_SECONDS, customer_order_sessions
 from orderlake.streaming.ingest import start_query
-from orderlake.streaming.logs import read_log, write_batch
-from orderlake.streaming.orders import LATENESS
-
-# Ship this module's code with the state function, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-GAP_SECONDS = 1800
-_OUT_SCHEMA = (
-    "customer_id bigint, kind string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "orders bigint, quantity bigint"
-)
-
+from orderlake.streaming.logs import read_combined, write_batch
 
-def _fold(sessions: list[list[int]], ts: int, qty: int, gap: int) -> list[list[int]]:
-    """Add one order (micros) to sessions [start, end, orders, quantity]."""
-    touching = [s for s in sessions if s[0] - gap < ts < s[1] + gap]
-    rest = [s for s in sessions if not (s[0] - gap < ts < s[1] + gap)]
-    merged = [min([ts] + [s[0] for s in touching]), max([ts] + [s[1] for s in touching]),
-              1 + sum(s[2] for s in touching), qty + sum(s[3] for s in touching)]
-    return sorted(rest + [merged])
 
+def join_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions of one customer that are less than the gap apart become one."""
+    by_start = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    gap = whole_seconds_between(F.max("session_end").over(earlier), F.col("session_start"))
+    starts = F.when(gap < SESSION_GAP_SECONDS, 0).otherwise(1)
+    numbered = sessions.withColumn("starts", starts).withColumn(
+        "number", F.sum("starts").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("customer_id", "number").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("orders").alias("orders"),
+        F.sum("quantity").alias("quantity"),
+    ).drop("number")
 
-def _sessionize(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    customer = key[0]
-    gap = GAP_SECONDS * 1_000_000
-    sessions = json.loads(state.get[0]) if state.exists else []
-    if not state.hasTimedOut:
-        for batch in batches:
-            ordered = batch.sort_values("order_ts")
-            for ts, qty in zip(ordered["order_ts"], ordered["quantity_products"]):
-                micros = pd.Timestamp(ts).value // 1000
-                sessions = _fold(sessions, micros, 0 if pd.isna(qty) else int(qty), gap)
-    watermark = state.getCurrentWatermarkMs() * 1000
-    closed = [s for s in sessions if s[1] + gap <= watermark]
-    still_open = [s for s in sessions if s[1] + gap > watermark]
-
-    def frame(kind: str, rows: list[list[int]]) -> pd.DataFrame:
-        return pd.DataFrame({
-            "customer_id": [customer] * len(rows),
-            "kind": [kind] * len(rows),
-            "session_start": pd.to_datetime([r[0] for r in rows], unit="us"),
-            "session_end": pd.to_datetime([r[1] for r in rows], unit="us"),
-            "orders": [r[2] for r in rows],
-            "quantity": [r[3] for r in rows],
-        })
 
-    if closed:
-        yield frame("closed", closed)
-    if still_open:
-        yield frame("open", still_open)
-        state.update((json.dumps(still_open),))
-        state.setTimeoutTimestamp(min(s[1] + gap for s in still_open) // 1000)
-    else:
-        marker = frame("none", [[0, 0, 0, 0]])
-        yield marker.assign(session_start=pd.NaT, session_end=pd.NaT, orders=None, quantity=None)
-        state.remove()
+def start_customer_sessions(orders: DataFrame, log_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log the sessions of each micro-batch of de-duplicated orders."""
 
+    def log(batch: DataFrame, batch_id: int) -> None:
+        write_batch(customer_order_sessions(batch), log_root, batch_id, join_sessions)
 
-def start_customer_sessions(orders: DataFrame, log_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run the session operator over de-duplicated orders, logging each batch."""
-    rows = orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull()).select(
-        "customer_id", "order_ts", "quantity_products", "event_time"
-    )
-    sessions = (
-        rows.withWatermark("event_time", LATENESS)
-        .groupBy("customer_id")
-        .applyInPandasWithState(_sessionize, _OUT_SCHEMA, "sessions string", "update", GroupStateTimeout.EventTimeTimeout)
-    )
-    writer = sessions.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, log_root, bid))
-    return start_query(writer, checkpoint, available_now)
+    return start_query(orders.writeStream.foreachBatch(log), checkpoint, available_now)
 
 
 def read_customer_sessions(spark: SparkSession, log_root: str) -> DataFrame:
-    """Closed sessions plus each customer's latest snapshot of open ones."""
-    log = read_log(spark, log_root)
-    closed = log.where(F.col("kind") == "closed")
-    snapshots = log.where(F.col("kind") != "closed")
-    latest = snapshots.groupBy("customer_id").agg(F.max("batch").alias("batch"))
-    still_open = snapshots.join(latest, ["customer_id", "batch"]).where(F.col("kind") == "open")
-    cols = ["customer_id", "session_start", "session_end", "orders", "quantity"]
-    return closed.select(*cols).unionByName(still_open.select(*cols))
+    """Every session so far, each once; the latest may still grow."""
+    return read_combined(spark, log_root, join_sessions)

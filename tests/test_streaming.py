@@ -35,7 +35,6 @@ def run(spark, small_dir):
     bounds = [-1, *cuts, 1 << 62]
     chunks = [msgs.where((F.col("message_id") > lo) & (F.col("message_id") <= hi)) for lo, hi in zip(bounds, bounds[1:])]
     index = zones.AreaIndex(zones.zones(tables.areas(spark, small_dir)))
-    arrivals = msgs.select("message_id", "received_at")
     for phase in (chunks[:2], chunks[2:]):
         # The feed arrives in message_id order: one sorted file per chunk, landed in order.
         for chunk in phase:
@@ -52,7 +51,7 @@ def run(spark, small_dir):
                                    f"{root}/ck_silver").awaitTermination()
         deduped = orders.dedup_output_stream(spark, path["dedup"])
         orders.start_zone_windows(deduped, index.locate, path["windows"], f"{root}/ck_windows").awaitTermination()
-        orders.start_late_alerts(orders.dedup_output_stream(spark, path["dedup"]), arrivals, path["alerts"],
+        orders.start_late_alerts(orders.dedup_output_stream(spark, path["dedup"]), path["alerts"],
                                  f"{root}/ck_alerts").awaitTermination()
         orders.start_sliding_volume(orders.dedup_output_stream(spark, path["dedup"]), path["sliding"],
                                     f"{root}/ck_sliding").awaitTermination()
