@@ -78,8 +78,8 @@ def duplicate_orders(bronze: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def order_lag(silver: DataFrame, messages: DataFrame) -> DataFrame:
-    """Silver orders with a time, plus received_at of the first arrival and the lag."""
-    arrivals = messages.select(F.col("message_id").alias("first_message_id"), "received_at")
+    """Silver orders with a time, plus received_at and sender of the first arrival and the lag."""
+    arrivals = messages.select(F.col("message_id").alias("first_message_id"), "received_at", "sender")
     return (
         silver.where(F.col("order_ts").isNotNull())
         .join(arrivals, "first_message_id")
@@ -101,63 +101,51 @@ def order_id_format_check(bronze: DataFrame) -> DataFrame:
     return bronze.where(~is_uuid_v4(F.col("order_id"))).select("message_id", "element", "order_id")
 
 
-def sender_quality(judged: DataFrame, late: DataFrame, silver: DataFrame) -> DataFrame:
+def sender_quality(judged: DataFrame, lags: DataFrame, threshold_seconds: int = LATE_THRESHOLD_SECONDS) -> DataFrame:
     """Per sender: messages, quarantined, reject rate, repeated payloads, late orders.
 
-    `judged` is the output of `judge_messages`.  A repeat is a message whose
-    exact payload text an earlier message of the same sender already carried:
-    per (sender, payload) group that is count - 1, a partial aggregate.
+    `judged` is the output of `judge_messages`, `lags` that of `order_lag`.  A
+    repeat is a message whose exact payload an earlier message of the same
+    sender already carried.  Payloads are told apart by their SHA-256, so their
+    texts aren't shuffled.
     """
-    per_sender = judged.groupBy("sender").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(~F.col("judged.accepted"), 1)).alias("quarantined"),
+    payloads = judged.groupBy("sender", F.sha2(F.col("payload").cast("binary"), 256).alias("payload_hash")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count(F.when(~F.col("judged.accepted"), 1)).alias("quarantined")
     )
-    repeats = (
-        judged.groupBy("sender", "payload")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("sender")
-        .agg(F.sum(F.col("n") - 1).cast("bigint").alias("repeated"))
+    received = payloads.select("sender", "messages", "quarantined", (F.col("messages") - 1).alias("repeated"), F.lit(0).alias("late"))
+    none = F.lit(0)
+    late = lags.where(F.col("lag_seconds") > threshold_seconds).select(
+        "sender", none.alias("messages"), none.alias("quarantined"), none.alias("repeated"), F.lit(1).alias("late")
     )
-    senders = judged.select(F.col("message_id").alias("first_message_id"), "sender")
-    late_by_sender = (
-        late.join(silver.select("order_key", "first_message_id"), "order_key")
-        .join(senders, "first_message_id")
-        .groupBy("sender")
-        .agg(F.count(F.lit(1)).alias("late"))
-    )
-    joined = per_sender.join(repeats, per_sender.sender.eqNullSafe(repeats.sender), "left").drop(repeats.sender)
-    joined = joined.join(late_by_sender, joined.sender.eqNullSafe(late_by_sender.sender), "left").drop(late_by_sender.sender)
-    return joined.select(
-        "sender",
-        "messages",
-        "quarantined",
-        (F.col("quarantined") / F.col("messages")).alias("reject_rate"),
-        F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated"),
-        F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
+    counts = ("messages", "quarantined", "repeated", "late")
+    totals = received.unionByName(late).groupBy("sender").agg(*[F.sum(c).alias(c) for c in counts])
+    return totals.select(
+        "sender", "messages", "quarantined", (F.col("quarantined") / F.col("messages")).alias("reject_rate"), "repeated", "late"
     )
 
 
-def layer_reconciliation(judged: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per arrival day: messages, quarantined, bronze rows, new silver orders, balance."""
-    accepted = F.col("judged.accepted")
-    per_day = judged.groupBy(F.to_date("received_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(~accepted, 1)).alias("quarantined"),
-        F.count(F.when(accepted, 1)).alias("accepted_messages"),
-        F.sum(F.when(accepted, F.size("judged.orders")).otherwise(0)).cast("bigint").alias("bronze_rows"),
-    )
-    arrival_day = judged.select(F.col("message_id").alias("first_message_id"), F.to_date("received_at").alias("day"))
-    silver_new = (
-        silver.select("first_message_id").join(arrival_day, "first_message_id").groupBy("day").agg(F.count(F.lit(1)).alias("silver_new"))
+def layer_reconciliation(messages: DataFrame, bronze: DataFrame, quarantine: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per arrival day: messages, quarantined, bronze rows, new silver orders, balance.
+
+    Everything is counted in the layers as they were written.  A day is
+    balanced if each of its messages is in bronze or in quarantine.
+    """
+    def per_message(layer: DataFrame, key: str, name: str) -> DataFrame:
+        return layer.groupBy(F.col(key).alias("message_id")).agg(F.count(F.lit(1)).alias(name))
+
+    found = (
+        messages.select("message_id", F.to_date("received_at").alias("day"))
+        .join(per_message(bronze, "message_id", "bronze_rows"), "message_id", "left")
+        .join(per_message(quarantine, "message_id", "quarantined"), "message_id", "left")
+        .join(per_message(silver, "first_message_id", "silver_new"), "message_id", "left")
     )
-    return per_day.join(silver_new, "day", "left").select(
-        "day",
-        "messages",
-        "quarantined",
-        "bronze_rows",
-        F.coalesce("silver_new", F.lit(0)).cast("bigint").alias("silver_new"),
-        (F.col("messages") == F.col("quarantined") + F.col("accepted_messages")).alias("balanced"),
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    per_day = found.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"), total("quarantined"), total("bronze_rows"), total("silver_new"),
+        F.count("bronze_rows").alias("accepted"),
     )
+    balanced = F.col("messages") == F.col("quarantined") + F.col("accepted")
+    return per_day.select("day", "messages", "quarantined", "bronze_rows", "silver_new", balanced.alias("balanced"))
 
 
 def sender_arrival_lag(judged: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from orderlake.schema import SILVER_COLUMNS
 
 _VALUES = ["order_ts", "customer_id", "employee_id", "latitude", "longitude", "quantity_products"]
 
+# Of several file rows of an order, the one with the greatest of these wins.
+_FILE_VERSION = "struct<file_modified_at:timestamp_ntz,file_name:string,line_no:bigint,element:int>"
+
 
 def keyed_orders(bronze: DataFrame) -> DataFrame:
     """Bronze rows with order_key and order_ts; rows without a key are dropped."""
@@ -60,7 +63,11 @@ def file_order_versions(file_bronze: DataFrame) -> DataFrame:
         keyed_orders(file_bronze)
         .groupBy("order_key")
         .agg(latest.alias("w"))
-        .select("order_key", "w.file_name", "w.line_no", *[F.col(f"w.{c}").alias(c) for c in _VALUES])
+        .select(
+            "order_key",
+            F.struct("w.file_modified_at", "w.file_name", "w.line_no", "w.element").cast(_FILE_VERSION).alias("file_version"),
+            *[F.col(f"w.{c}").alias(c) for c in _VALUES],
+        )
     )
 
 
@@ -68,31 +75,37 @@ def order_corrections(silver: DataFrame, file_bronze: DataFrame) -> DataFrame:
     """Orders whose winning file row differs from the message version, both values side by side."""
     sent = silver.select("order_key", *[F.col(c).alias(f"message_{c}") for c in _VALUES])
     filed = file_order_versions(file_bronze)
-    filed = filed.select("order_key", "file_name", "line_no", *[F.col(c).alias(f"file_{c}") for c in _VALUES])
+    filed = filed.select("order_key", "file_version.file_name", "file_version.line_no", *[F.col(c).alias(f"file_{c}") for c in _VALUES])
     differs = [(~F.col(f"message_{c}").eqNullSafe(F.col(f"file_{c}"))).cast("int") for c in _VALUES]
     pairs = [f"{side}_{c}" for c in _VALUES for side in ("message", "file")]
     both = sent.join(filed, "order_key").withColumn("changed_fields", sum(differs[1:], differs[0]))
     return both.where("changed_fields > 0").select("order_key", "file_name", "line_no", "changed_fields", *pairs)
 
 
+def mergeable_silver(silver: DataFrame) -> DataFrame:
+    """Silver orders from messages, in the shape that `upsert_file_versions` keeps."""
+    return silver.select(
+        "order_key", *_VALUES, "first_message_id", F.lit("message").alias("source"), F.lit(None).cast(_FILE_VERSION).alias("file_version")
+    )
+
+
 def upsert_file_versions(silver: DataFrame, file_bronze: DataFrame) -> DataFrame:
-    """Merge bulk file orders into silver by order_key.
+    """Merge bulk file orders into mergeable silver by order_key.
 
-    File versions replace the order fields (source 'file'); orders only in
-    silver stay (source 'message'); orders only in files are inserted with a
-    null first_message_id.  Merging the same files again changes nothing.
+    File versions replace the order fields (source 'file') unless the order
+    has them from a later file already; orders only in files are inserted with
+    a null first_message_id.  Files can come in any order and repeatedly.
     """
-    files = file_order_versions(file_bronze).select(
-        "order_key", F.struct(*_VALUES).alias("fv")
-    )
-    base = silver.select("order_key", F.struct(*_VALUES).alias("sv"), "first_message_id")
-    merged = base.join(files, "order_key", "full_outer")
-    from_file = F.col("fv").isNotNull()
-    return merged.select(
+    new = file_order_versions(file_bronze).select("order_key", F.struct("file_version", *_VALUES).alias("new"))
+    old = silver.select("order_key", F.struct("file_version", *_VALUES).alias("old"), "first_message_id", "source")
+    newer = F.col("old.file_version").isNull() | (F.col("new.file_version") > F.col("old.file_version"))
+    replaced = F.col("new").isNotNull() & newer
+    return old.join(new, "order_key", "full_outer").select(
         "order_key",
-        *[F.when(from_file, F.col(f"fv.{c}")).otherwise(F.col(f"sv.{c}")).alias(c) for c in _VALUES],
+        *[F.when(replaced, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in _VALUES],
         "first_message_id",
-        F.when(from_file, F.lit("file")).otherwise(F.lit("message")).alias("source"),
+        F.when(replaced, F.lit("file")).otherwise(F.col("source")).alias("source"),
+        F.when(replaced, F.col("new.file_version")).otherwise(F.col("old.file_version")).alias("file_version"),
     )
 
 

@@ -197,17 +197,21 @@ def repair_quarantine(quarantined: DataFrame) -> DataFrame:
     return messages.bronze_from_judged(judged)
 
 
+def repair_tables(spark: SparkSession, bronze_table: str, quarantine_table: str, work: str) -> DataFrame:
+    """Move orders that pass lenient rules from the quarantine table to the bronze table; returns them."""
+    quarantined = spark.table(quarantine_table)
+    repaired = layers.scan_layer(spark, layers.overwrite_layer(repair_quarantine(quarantined), f"{work}/repaired"))
+    catalog.append_table(repaired, bronze_table)
+    still_open = quarantined.join(repaired.select("message_id"), "message_id", "left_anti").select(*quarantined.columns)
+    catalog.replace_rows(still_open, quarantine_table, f"{work}/open")
+    return repaired
+
+
 def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair quarantined messages: append repaired orders to bronze and keep
-    only the still-failing messages in the open quarantine."""
+    """Ingest all messages, then repair what can be repaired."""
     bronze_path, quarantine_path = _landed_bronze(spark)
     ingest_messages(tables.messages(spark, folder), bronze_path, quarantine_path)
-    quarantined = layers.scan_layer(spark, quarantine_path)
-    repaired = repair_quarantine(quarantined)
     work = fresh_folder(spark, "repair")
-    layers.overwrite_layer(repaired, f"{work}/repaired")
-    repaired_back = layers.scan_layer(spark, f"{work}/repaired")
-    layers.append_layer(repaired_back, bronze_path)
-    still_open = quarantined.join(repaired_back.select("message_id").distinct(), "message_id", "left_anti")
-    layers.overwrite_layer(still_open, f"{work}/open_quarantine")
-    return repaired_back.select(*MESSAGE_BRONZE_COLUMNS)
+    landed = catalog.register_layer(spark, f"bronze.orders_{work[-12:]}", bronze_path)
+    rejected = catalog.register_layer(spark, f"bronze.quarantine_{work[-12:]}", quarantine_path)
+    return repair_tables(spark, landed, rejected, work).select(*MESSAGE_BRONZE_COLUMNS)

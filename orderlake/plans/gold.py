@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import analytics, approx, dimensions, quality, sequences, zones
 from orderlake.operators.kmeans import kmeans
-from orderlake.plans.silver import silver_from_folder
+from orderlake.operators.silver import silver_orders
+from orderlake.plans.bronze import ingest_messages
+from orderlake.plans.silver import silver_from_folder, write_silver
 from orderlake.sources import layers, messages, tables
 from orderlake.workspace import fresh_folder
 
@@ -87,14 +89,17 @@ def customer_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sender_quality(spark: SparkSession, folder: str) -> DataFrame:
     received = tables.messages(spark, folder)
-    silver = silver_from_folder(spark, folder)
-    late = quality.late_orders(silver, received)
-    return quality.sender_quality(messages.judge_messages(received), late, silver)
+    lags = quality.order_lag(silver_from_folder(spark, folder), tables.read_table(spark, folder, "order_messages"))
+    return quality.sender_quality(messages.judge_messages(received), lags)
 
 
 def bronze_silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze, quarantine and silver, then check them against the messages."""
     received = tables.messages(spark, folder)
-    return quality.layer_reconciliation(messages.judge_messages(received), silver_from_folder(spark, folder))
+    work = fresh_folder(spark, "layers")
+    landed = [layers.scan_layer(spark, path) for path in ingest_messages(received, f"{work}/bronze", f"{work}/quarantine")]
+    silver = layers.scan_layer(spark, write_silver(silver_orders(landed[0]), f"{work}/silver"))
+    return quality.layer_reconciliation(tables.read_table(spark, folder, "order_messages"), *landed, silver)
 
 
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:

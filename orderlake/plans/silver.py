@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import dimensions, quality, silver as silver_ops, zones
 from orderlake.schema import SILVER_COLUMNS
-from orderlake.sources import files, layers, messages, tables
+from orderlake.sources import catalog, files, layers, messages, tables
 from orderlake.workspace import fresh_folder
 
 
@@ -26,9 +26,10 @@ def write_silver_by_day(silver: DataFrame, path: str) -> str:
     """Write silver partitioned by order day, replacing only the days present.
 
     Dynamic partition overwrite keeps other days' folders; readers of a date
-    range get partition pruning on `day`.
+    range get partition pruning on `day`.  Rows are brought together by day
+    first, so a day has few files; Spark splits days that are large.
     """
-    rows = silver_ops.with_day(silver)
+    rows = silver_ops.with_day(silver).hint("rebalance", "day")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -44,18 +45,15 @@ def file_bronze_with_times(lines: DataFrame) -> DataFrame:
     return messages.explode_orders(judged, ["file_name", "line_no", "file_modified_at"], keep=~F.col("blank"))
 
 
-def merge_files_into_silver(spark: SparkSession, silver_table_path: str, lines: DataFrame, work: str) -> str:
-    """Merge bulk file orders into the silver layer at `silver_table_path`.
+def create_silver_table(spark: SparkSession, silver: DataFrame, table: str, location: str) -> str:
+    """A catalog table of silver orders that export files can be merged into."""
+    layers.overwrite_layer(silver_ops.mergeable_silver(silver), location)
+    return catalog.register_layer(spark, table, location)
 
-    The merged result is materialised in a new folder and becomes the current
-    version; the returned path is where the merged table now lives.  Merging
-    the same files again yields the same rows.
-    """
-    current = layers.scan_layer(spark, silver_table_path)
-    merged = silver_ops.upsert_file_versions(current, file_bronze_with_times(lines))
-    out = f"{work}/silver_merged"
-    layers.overwrite_layer(merged, out)
-    return out
+
+def merge_files_into_silver(spark: SparkSession, table: str, lines: DataFrame, location: str) -> None:
+    """Merge the orders of export files into the silver table; its files then lie in `location`."""
+    catalog.replace_rows(silver_ops.upsert_file_versions(spark.table(table), file_bronze_with_times(lines)), table, location)
 
 
 # --- runnable jobs -----------------------------------------------------------
@@ -68,13 +66,11 @@ def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Write silver, merge the bulk export files into it (twice: idempotent), read back."""
+    """Create a silver table from the messages, merge the export files into it, read it."""
     work = fresh_folder(spark, "silver")
-    base = write_silver(silver_from_folder(spark, folder), f"{work}/silver")
-    lines = tables.file_lines(spark, folder)
-    once = merge_files_into_silver(spark, base, lines, f"{work}/first")
-    twice = merge_files_into_silver(spark, once, lines, f"{work}/second")
-    return layers.scan_layer(spark, twice)
+    table = create_silver_table(spark, silver_from_folder(spark, folder), f"silver.orders_{work[-12:]}", f"{work}/messages")
+    merge_files_into_silver(spark, table, tables.file_lines(spark, folder), f"{work}/merged")
+    return catalog.table_select(spark, table).drop("file_version")
 
 
 def silver_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:

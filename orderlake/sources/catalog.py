@@ -55,33 +55,33 @@ def register_layer(spark: SparkSession, table: str, location: str) -> str:
     return table
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where(F.col("col_name") == "Location").collect()
-    if not rows:
-        raise ValueError(f"{table} has no location")
-    return rows[0]["data_type"]
-
-
-def compact_table(spark: SparkSession, table: str, new_location: str,
-                  target_file_bytes: int = 128 * 1024 * 1024, columns: list[str] | None = None) -> str:
-    """Rewrite a table's many small files into fewer, evenly sized ones.
-
-    The rows are copied unchanged into `new_location` (one file per
-    `target_file_bytes` of input, by a round-robin repartition), then the
-    table is pointed there with one catalog update: readers of the table see
-    the old files or the new ones in full, never a mix.  The old folder is not
-    touched (stream sinks and checkpoints beside it stay valid); removing it
-    is left to retention.
+def append_table(df: DataFrame, table: str) -> None:
+    """Add rows to a table, wherever its files are now."""
+    df.select(*df.sparkSession.table(table).columns).write.insertInto(table)
+
+
+def replace_rows(df: DataFrame, table: str, new_location: str) -> None:
+    """Give a table new rows, which may be computed from its present ones.
+
+    The rows are written to `new_location`, then the table is pointed there
+    with one catalog update: its readers see the old rows or the new ones in
+    full, and later appends go to the new files.  Appends made while the rows
+    are being written are lost, so only one job may change a table at a time.
+    The old files stay; removing them is left to retention.
     """
-    old = table_location(spark, table)
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
-        .option("recursiveFileLookup", "true").load(old)
-    total = listing.agg(F.sum("length")).first()[0] or 0
-    files = max(1, -(-total // target_file_bytes))
-    rows = spark.table(table)
-    if columns:
-        rows = rows.select(*columns)
-    rows.repartition(files).write.mode("errorifexists").parquet(new_location)
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(new_location)
     spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(table)
+
+
+def compact_table(spark: SparkSession, table: str, new_location: str, columns: list[str] | None = None) -> str:
+    """Rewrite a table's many small files into fewer ones.
+
+    Spark packs small files into splits of `spark.sql.files.maxPartitionBytes`
+    when it reads them; each split is written as one file, without a shuffle.
+    Use `append_table` to add rows afterwards.
+    """
+    rows = spark.table(table)
+    replace_rows(rows.select(*columns) if columns else rows, table, new_location)
     return new_location

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.orders_json import judge_order_text
 from orderlake.schema import STORED_ORDER_COLUMNS
+from orderlake.workspace import materialize
 
 PARSE_STAGE = "parse"
 
+#: So many message keys may be sent to every task; more are joined by key.
+SENT_KEYS = 1_000_000
+
 
 def judge_messages(messages: DataFrame, lenient: bool = False) -> DataFrame:
     """Add `judged` = struct<accepted, reason, orders> to each message row."""
@@ -68,12 +72,14 @@ def message_count(messages: DataFrame) -> DataFrame:
 def latest_message_per_sender(messages: DataFrame) -> DataFrame:
     """Each sender's latest message by arrival key (null sender is a group).
 
-    A max over a struct led by message_id keeps one candidate per sender in
-    the partial aggregate, so a sender with a huge share of the feed costs no
-    more than any other.
+    The latest keys are found without touching payloads; only the messages
+    with these keys are then read in full.
     """
+    keys = materialize(messages.groupBy("sender").agg(F.max("message_id").alias("message_id")).select("message_id"))
+    if keys.count() <= SENT_KEYS:
+        keys = F.broadcast(keys)
     latest = F.max(F.struct("message_id", "received_at", "payload"))
-    return messages.groupBy("sender").agg(latest.alias("m")).select(
+    return messages.join(keys, "message_id", "left_semi").groupBy("sender").agg(latest.alias("m")).select(
         "sender", "m.message_id", "m.received_at", "m.payload"
     )
 

@@ -76,7 +76,7 @@ def test_sender_quality(frames):
     msgs = frames["msgs"].toPandas()
     judged = messages.judge_messages(frames["msgs"])
     late = quality.late_orders(frames["silver"], frames["msgs"])
-    got = _records(quality.sender_quality(judged, late, frames["silver"]), ["sender"])
+    got = _records(quality.sender_quality(judged, quality.order_lag(frames["silver"], frames["msgs"])), ["sender"])
     rejected = {r.message_id for r in messages.quarantined_messages(frames["msgs"]).select("message_id").collect()}
     first_ids = {r.order_key: r.first_message_id for r in frames["silver"].select("order_key", "first_message_id").collect()}
     late_ids = [first_ids[r.order_key] for r in late.collect()]
@@ -92,10 +92,18 @@ def test_sender_quality(frames):
 
 
 def test_layer_reconciliation(frames):
-    judged = messages.judge_messages(frames["msgs"])
-    rows = quality.layer_reconciliation(judged, frames["silver"]).collect()
-    msgs = frames["msgs"].toPandas()
-    assert sum(r.messages for r in rows) == len(msgs)
+    bronze, rejected = messages.bronze_orders(frames["msgs"]), messages.quarantined_messages(frames["msgs"])
+    rows = quality.layer_reconciliation(frames["msgs"], bronze, rejected, frames["silver"]).collect()
+    assert sum(r.messages for r in rows) == frames["msgs"].count()
+    assert sum(r.quarantined for r in rows) == rejected.count()
     assert all(r.balanced for r in rows)
     assert sum(r.silver_new for r in rows) == frames["silver"].count()
-    assert sum(r.bronze_rows for r in rows) == messages.bronze_orders(frames["msgs"]).count()
+    assert sum(r.bronze_rows for r in rows) == bronze.count()
+
+
+def test_reconciliation_finds_a_lost_message(frames):
+    bronze, rejected = messages.bronze_orders(frames["msgs"]), messages.quarantined_messages(frames["msgs"])
+    lost = bronze.agg({"message_id": "min"}).first()[0]
+    day = frames["msgs"].where(f"message_id = {lost}").first().received_at.date()
+    rows = quality.layer_reconciliation(frames["msgs"], bronze.where(f"message_id != {lost}"), rejected, frames["silver"])
+    assert [r.day for r in rows.collect() if not r.balanced] == [day]
