@@ -3,14 +3,17 @@
 Locating points uses a grid-cell index.  Every usable area is listed under
 each grid cell its bounding box touches; a point looks up its own cell with an
 equi-join and tests strict containment only against the few areas listed
-there.  The index is broadcast only when its row count is under a checked
-bound; beyond that the planner picks a shuffle join, and AQE splits cells
+there.  The index is broadcast only when its number of edges is under a
+checked bound; beyond that the planner picks a shuffle join, and AQE splits cells
 that hold many points.  There is no cross join and no (point, area) pair
 explosion: each point meets one index row.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,8 @@ from orderlake.functions.geometry import boundary_distance, decode_wkb_hex, edge
 from orderlake.workspace import materialize
 
 CITY_AREA_ID = 0
-# Index rows (grid cells) allowed on the broadcast side of a join.
-MAX_BROADCAST_CELLS = 200_000
-# Areas allowed in the broadcast list used for nearest-area search.
-MAX_BROADCAST_AREAS = 10_000
+# Edges over all grid cells that the broadcast side of a join may have; 48 bytes each.
+MAX_BROADCAST_EDGES = 2_000_000
 CELLS_PER_SIDE = 16
 
 _AREA_COLUMNS = ["area_id", "postal_code", "area_name"]
@@ -114,8 +115,9 @@ class AreaIndex:
             F.struct("area_id", "min_x", "min_y", "max_x", "max_y", "edges").alias("a"),
         ).select("cell_x", F.explode("ys").alias("cell_y"), "a")
         index = materialize(listed.groupBy("cell_x", "cell_y").agg(F.collect_list("a").alias("areas")))
-        self.cells = index.count()
-        self.table = F.broadcast(index) if self.cells <= MAX_BROADCAST_CELLS else index
+        edges = F.aggregate("areas", F.lit(0), lambda n, a: n + F.size(a["edges"]))
+        small = (index.agg(F.sum(edges)).first()[0] or 0) <= MAX_BROADCAST_EDGES
+        self.table = F.broadcast(index) if small else index
 
     def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude", out: str = "area_id") -> DataFrame:
         """`points` plus `out`: the smallest area_id strictly containing (x, y), or null."""
@@ -156,21 +158,66 @@ def assign_zones(silver: DataFrame, areas: DataFrame) -> DataFrame:
     return AreaIndex(zones(areas)).locate(silver)
 
 
+def _near_edges(cells: DataFrame, edges: DataFrame, cell: float, size: float) -> tuple[DataFrame, DataFrame]:
+    """The edges that can be the nearest of some point in each cell, and the cells that are still open.
+
+    Cells and edges meet in squares of width `size`: each cell looks at the
+    nine squares around its centre, which hold every edge less than `size`
+    away.  With its nearest edge at distance d from the centre, all nearest
+    edges of its points are at most d plus the cell's diagonal away.
+    """
+    square = lambda value: F.floor(value / F.lit(size))
+    around = lambda value: F.sequence(square(value) - 1, square(value) + 1)
+    across = lambda a, b: F.sequence(square(F.least(a, b)), square(F.greatest(a, b)))
+    x, y = (F.col("_cx") + 0.5) * cell, (F.col("_cy") + 0.5) * cell
+    looking = cells.withColumn("sx", F.explode(around(x))).withColumn("sy", F.explode(around(y)))
+    listed = edges.withColumn("sx", F.explode(across(F.col("e.x1"), F.col("e.x2"))))
+    listed = listed.withColumn("sy", F.explode(across(F.col("e.y1"), F.col("e.y2"))))
+    met = looking.join(listed, ["sx", "sy"]).select("_cx", "_cy", "area_id", "e", boundary_distance(F.array("e"), x, y).alias("d"))
+    # A little more than the diagonal, for rounding.
+    reach = F.col("nearest") * (1 + 1e-9) + 1.4143 * cell
+    settled = materialize(met.groupBy("_cx", "_cy").agg(F.min("d").alias("nearest")).where(reach < size))
+    near = met.join(settled, ["_cx", "_cy"]).where(F.col("d") <= reach).groupBy("_cx", "_cy")
+    found = materialize(near.agg(F.collect_set(F.struct("area_id", "e")).alias("near")))
+    return found, materialize(cells.join(settled, ["_cx", "_cy"], "left_anti"))
+
+
 def nearest_zone(outside: DataFrame, areas: DataFrame) -> DataFrame:
     """For each point, the zone with the smallest boundary distance (smallest id on ties).
 
-    The zone list is bounded (checked) and attached to each point through a
-    broadcast one-row equi-join; each point then scans the list in the JVM.
+    Points are grouped by grid cell.  For each cell with points, the edges that
+    matter are searched in squares that grow until none nearer can exist; each
+    point is then measured against the few edges of its cell.  Without any
+    zone, both results are null.
     """
-    zs = zones(areas)
-    count = zs.count()
-    if count > MAX_BROADCAST_AREAS:
-        raise ValueError(f"{count} zones exceed the nearest-zone broadcast bound {MAX_BROADCAST_AREAS}")
-    listing = zs.agg(F.collect_list(F.struct("area_id", "edges")).alias("zones")).withColumn("_k", F.lit(0))
-    joined = outside.withColumn("_k", F.lit(0)).join(F.broadcast(listing), "_k")
+    edges = materialize(zones(areas).select("area_id", F.explode("edges").alias("e")))
+    extent = edges.agg(
+        F.count(F.lit(1)).alias("n"), F.min("e.x1").alias("x1"), F.max("e.x1").alias("x2"), F.min("e.y1").alias("y1"), F.max("e.y1").alias("y2")
+    ).first()
+    if not extent["n"]:
+        return outside.select("order_key", F.lit(None).cast("bigint").alias("area_id"), F.lit(None).cast("double").alias("distance"))
+    width = max(extent["x2"] - extent["x1"], extent["y2"] - extent["y1"])
+    cell = width / math.ceil(math.sqrt(extent["n"]))
     px, py = F.col("longitude"), F.col("latitude")
+    # Kept, as each search below would otherwise compute the points again.
+    points = materialize(
+        outside.select("order_key", "longitude", "latitude", F.floor(px / cell).alias("_cx"), F.floor(py / cell).alias("_cy"))
+    )
+    cells = materialize(points.select("_cx", "_cy").distinct())
+    off = lambda column, low: F.abs(F.col(column) * cell - F.lit(low))
+    farthest = cells.agg(F.max(F.greatest(off("_cx", extent["x1"]), off("_cy", extent["y1"])))).first()[0] or 0.0
+
+    size, found = 4 * cell, []
+    while not cells.isEmpty():
+        near, cells = _near_edges(cells, edges, cell, size)
+        found.append(near)
+        # Beyond the extent of all zones, the next squares reach the farthest point.
+        size = 4 * size if size < width else 4 * (farthest + 2 * width)
+    if not found:
+        found = [_near_edges(cells, edges, cell, size)[0]]
     scored = F.transform(
-        F.col("zones"), lambda z: F.struct(boundary_distance(z["edges"], px, py).alias("distance"), z["area_id"].alias("area_id"))
+        F.col("near"), lambda n: F.struct(boundary_distance(F.array(n["e"]), px, py).alias("distance"), n["area_id"].alias("area_id"))
     )
     best = F.array_min(scored)
+    joined = points.join(reduce(DataFrame.unionByName, found), ["_cx", "_cy"])
     return joined.select("order_key", best["area_id"].alias("area_id"), best["distance"].alias("distance"))

@@ -26,7 +26,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small derived table into the shared checkpoint folder.
+    """Checkpoint a derived table that is used repeatedly into the shared checkpoint folder.
 
     Later plans read the checkpoint instead of recomputing the lineage (for
     area tables: the Python WKB decoder), and a lost executor cannot force
