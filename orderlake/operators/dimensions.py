@@ -19,11 +19,6 @@ def customer_keys(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id")
 
 
-def employee_keys(employees: DataFrame) -> DataFrame:
-    """The employee key of every roster row, repeats kept."""
-    return employees.select("employee_id")
-
-
 def _resolve_customer_versions(customers: DataFrame, keys: list[str]) -> DataFrame:
     """One row per `keys` group: greatest (updated_at, created_at), then the
     smallest email with nulls last; identical rows collapse."""
