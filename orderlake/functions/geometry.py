@@ -1,9 +1,10 @@
 """Planar geometry for service areas: WKB decoding and point predicates.
 
-WKB decoding is the one Python step: a vectorised pandas UDF that only ever
-runs over the area table.  Everything applied to orders -- bounding boxes,
-strict containment, distances -- is a built-in higher-order expression over
-an area's edge array, so it stays in the JVM next to the scan.
+Python runs in two steps, both pandas UDFs: decoding WKB, over the area table
+alone, and exact arithmetic for the few orders that seem to lie on an edge.
+Everything else applied to orders -- bounding boxes, strict containment,
+distances -- is a built-in higher-order expression over an area's edge array,
+so it stays in the JVM next to the scan.
 
 Strict containment: a point is inside when a ray from it towards +x crosses an
 odd number of edges over all rings of some part, and it lies on no edge of it.  The
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import struct
 import sys
+from fractions import Fraction
 from itertools import groupby
 
 import pandas as pd
@@ -218,6 +220,33 @@ def on_boundary(edges: Column, px: Column, py: Column) -> Column:
     )
 
 
+def edges_touched(edges: Column, px: Column, py: Column) -> Column:
+    """The edges that the point may lie on: all that it does lie on, and some that it misses by rounding."""
+    def close(e: Column) -> Column:
+        size = F.abs((e["x2"] - e["x1"]) * (py - e["y1"])) + F.abs((e["y2"] - e["y1"]) * (px - e["x1"]))
+        return (
+            (F.abs(_cross(e, px, py)) <= size * 1e-14)
+            & px.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+            & py.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"]))
+        )
+
+    return F.filter(edges, close)
+
+
+def _on_line(x: float, y: float, x1: float, y1: float, x2: float, y2: float) -> bool:
+    px, py, ax, ay, bx, by = map(Fraction, (x, y, x1, y1, x2, y2))
+    return (bx - ax) * (py - ay) == (by - ay) * (px - ax)
+
+
+def exactly_on_line(px: Column, py: Column, edge: Column) -> Column:
+    """Whether the point lies on the edge's line, computed with fractions; for the few pairs that are close."""
+    def check(points: pd.DataFrame) -> pd.Series:
+        return pd.Series([_on_line(*p) for p in points.itertuples(index=False)], dtype=bool)
+
+    point = F.struct(px.alias("x"), py.alias("y"), edge["x1"].alias("x1"), edge["y1"].alias("y1"), edge["x2"].alias("x2"), edge["y2"].alias("y2"))
+    return F.pandas_udf(check, "boolean")(point)
+
+
 def crossings(edges: Column, px: Column, py: Column) -> Column:
     """Edges crossed by the ray from the point towards +x."""
     def crosses(e):

@@ -17,7 +17,7 @@ runs inside the scan stage with no Python and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schema import ORDER_FIELDS
@@ -33,6 +33,17 @@ _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+NO_ORDER_KEY = "no order key"
+
+# Why a text is rejected, in the order in which the reasons are looked for.
+PARSE_FAILURE, WRONG_KIND, EMPTY = REASON_CLASSES = ("parse_failure", "wrong_kind", "empty")
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take the last value of a repeated key; by default it rejects the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 # Surrounding white space: space, tab, LF, CR, VT, FF.
 _WHITE_SPACE = " \t\n\r\x0b\x0c"
 
@@ -109,7 +120,7 @@ def _verdict(c: Column, lenient: bool) -> Column:
         any_key = present if any_key is None else (any_key | present)
     reason = F.when(
         c["not_object"], F.format_string("element %d is not an object", c["index"])
-    ).when(~any_key, F.lit("no order key"))
+    ).when(~any_key, F.lit(NO_ORDER_KEY))
     for name, _ in ORDER_FIELDS:
         reason = reason.when(
             ~checks[name][0],
@@ -132,9 +143,11 @@ def _with_kinds(index: Column, obj: Column) -> Column:
 def judge_order_text(df: DataFrame, text: str, out: str = "judged", lenient: bool = False) -> DataFrame:
     """Add column `out` judging the JSON text in column `text`.
 
-    `out` is struct<accepted boolean, reason string, orders array<struct<seven
-    order fields>>>: `orders` holds one typed row per candidate, element 0
-    first; `reason` is null for accepted texts.  With `lenient`, numeric
+    `out` is struct<accepted boolean, reason string, reason_class string,
+    orders array<struct<seven order fields>>>: `orders` holds one typed row per
+    candidate, element 0 first; `reason` is null for accepted texts.
+    `reason_class` is one of `REASON_CLASSES` and looks at all candidates, not
+    at the first bad one only.  With `lenient`, numeric
     fields also accept text holding a plain decimal number of the needed kind.
 
     The work is split into successive projections (trim, parse, candidate,
@@ -144,6 +157,7 @@ def judge_order_text(df: DataFrame, text: str, out: str = "judged", lenient: boo
     higher-order functions, which are evaluated element by element without
     code generation or common-subexpression elimination.
     """
+    accept_repeated_keys(df.sparkSession)
     names = {k: f"_{out}_{k}" for k in ("t", "e", "v", "obj", "cands", "one", "many")}
     t, v, obj, cands, one, many = (F.col(names[k]) for k in ("t", "v", "obj", "cands", "one", "many"))
 
@@ -175,6 +189,17 @@ def judge_order_text(df: DataFrame, text: str, out: str = "judged", lenient: boo
         .when(F.size(many) == 0, F.lit("empty array"))
         .otherwise(F.get(failures, 0)["reason"])
     )
+    is_wrong = lambda x: F.coalesce(x["reason"] != NO_ORDER_KEY, F.lit(False))
+    reason_class = (
+        F.when(top_reason.isNull(), F.lit(None))
+        .when(t == F.lit(""), F.lit(EMPTY))
+        .when(~parsed, F.lit(PARSE_FAILURE))
+        .when(one.isNull() & many.isNull(), F.lit(WRONG_KIND))
+        .when(is_wrong(one) | F.coalesce(F.exists(many, is_wrong), F.lit(False)), F.lit(WRONG_KIND))
+        .otherwise(F.lit(EMPTY))
+    )
     orders = F.when(one.isNotNull(), F.array(one["order"])).otherwise(F.transform(many, lambda x: x["order"]))
-    judged = F.struct(top_reason.isNull().alias("accepted"), top_reason.alias("reason"), orders.alias("orders"))
+    judged = F.struct(
+        top_reason.isNull().alias("accepted"), top_reason.alias("reason"), reason_class.alias("reason_class"), orders.alias("orders")
+    )
     return staged.withColumn(out, judged).drop(*names.values())

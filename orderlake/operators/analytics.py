@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.dimensions import valid_at
+
 
 def _quantity():
     """Sum of quantity_products, nulls ignored, as bigint."""
@@ -34,6 +36,17 @@ def zone_daily_orders(zoned: DataFrame) -> DataFrame:
     )
 
 
+def order_facts(zoned: DataFrame, customer_history: DataFrame, employee_history: DataFrame) -> DataFrame:
+    """Every order with its zone and with what was known of its customer and employee at order time."""
+    customer = {"segment": "segment", "home_area_id": "customer_home_area_id"}
+    employee = {"role": "role", "home_area_id": "employee_home_area_id"}
+    orders = zoned.select("order_key", "order_ts", "area_id", "customer_id", "employee_id", "quantity_products")
+    with_customer = valid_at(orders, customer_history, "customer_id", "order_ts", customer)
+    return valid_at(with_customer, employee_history, "employee_id", "order_ts", employee).select(
+        "order_key", "order_ts", "area_id", "customer_id", *customer.values(), "employee_id", *employee.values(), "quantity_products"
+    )
+
+
 def zone_daily_rank(daily: DataFrame) -> DataFrame:
     """Dense rank of zones within each day by quantity, with the day's share.
 

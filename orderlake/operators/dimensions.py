@@ -41,14 +41,17 @@ def customer_current(customers: DataFrame) -> DataFrame:
     return _resolve_customer_versions(customers, ["customer_id"])
 
 
+def _next_version(key: str):
+    return F.lead("updated_at").over(Window.partitionBy(key).orderBy("updated_at"))
+
+
 def customer_history(customers: DataFrame) -> DataFrame:
     """One row per customer and distinct updated_at, with validity intervals.
 
     The window runs per customer over that customer's distinct versions only.
     """
     versions = _resolve_customer_versions(customers, ["customer_id", "updated_at"])
-    w = Window.partitionBy("customer_id").orderBy("updated_at")
-    following = F.lead("updated_at").over(w)
+    following = _next_version("customer_id")
     return versions.select(
         "customer_id",
         F.col("updated_at").alias("valid_from"),
@@ -60,11 +63,37 @@ def customer_history(customers: DataFrame) -> DataFrame:
     )
 
 
+def employee_history(employees: DataFrame) -> DataFrame:
+    """One row per employee and distinct updated_at, with validity intervals."""
+    return _resolve_employee_versions(employees, ["employee_id", "updated_at"]).select(
+        "employee_id",
+        F.col("updated_at").alias("valid_from"),
+        _next_version("employee_id").alias("valid_to"),
+        "role",
+        "home_area_id",
+    )
+
+
+def valid_at(rows: DataFrame, history: DataFrame, key: str, time: str, values: dict[str, str]) -> DataFrame:
+    """`rows` plus columns of the version of `key` that was valid at `time`, null if none was.
+
+    `values` maps history columns to their new names.  An entity's intervals
+    don't overlap, so each row meets one version at most.
+    """
+    versions = history.select(F.col(key).alias("_key"), "valid_from", "valid_to", *[F.col(c).alias(n) for c, n in values.items()])
+    valid = (F.col("valid_from") <= F.col(time)) & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
+    return rows.join(versions, (F.col(key) == F.col("_key")) & valid, "left").drop("_key", "valid_from", "valid_to")
+
+
 def employee_current(employees: DataFrame) -> DataFrame:
     """One current row per employee_id: latest updated_at, then greatest home_area_id."""
+    return _resolve_employee_versions(employees, ["employee_id"])
+
+
+def _resolve_employee_versions(employees: DataFrame, keys: list[str]) -> DataFrame:
     latest = F.max(F.struct("updated_at", "home_area_id", *[F.col(c).alias(f"c_{c}") for c in EMPLOYEE_COLUMNS]))
     return (
-        employees.groupBy("employee_id")
+        employees.groupBy(*keys)
         .agg(latest.alias("r"))
         .select(*[F.col(f"r.c_{c}").alias(c) for c in EMPLOYEE_COLUMNS])
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import is_uuid_v4, order_key, order_ts, whole_seconds_between
+from orderlake.functions.orders_json import REASON_CLASSES
 from orderlake.sources.messages import explode_orders
 
 LATE_THRESHOLD_SECONDS = 3600
@@ -148,6 +149,27 @@ def layer_reconciliation(messages: DataFrame, bronze: DataFrame, quarantine: Dat
     return per_day.select("day", "messages", "quarantined", "bronze_rows", "silver_new", balanced.alias("balanced"))
 
 
+def quarantine_reasons_daily(judged_messages: DataFrame, judged_lines: DataFrame) -> DataFrame:
+    """Rejected messages and file lines per day and reason class, zeros included.
+
+    Takes the outputs of `judge_messages` and `judge_lines`.  Messages count on
+    the day they were received, lines on the day their file was changed.  Every
+    such day has one row per class, even without a rejection.
+    """
+    def per_day(judged: DataFrame, time: str) -> DataFrame:
+        counts = [F.count(F.when(F.col("judged.reason_class") == c, 1)).alias(c) for c in REASON_CLASSES]
+        return judged.groupBy(F.to_date(time).alias("day")).agg(*counts)
+
+    def per_class(days: DataFrame, counted: str, other: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("reason_class"), F.col(c).alias(counted), F.lit(0).alias(other)) for c in REASON_CLASSES])
+        return days.select("day", F.inline(pairs))
+
+    both = per_class(per_day(judged_messages, "received_at"), "messages", "lines").unionByName(
+        per_class(per_day(judged_lines, "file_modified_at"), "lines", "messages")
+    )
+    return both.groupBy("day", "reason_class").agg(F.sum("messages").alias("messages"), F.sum("lines").alias("lines"))
+
+
 def sender_arrival_lag(judged: DataFrame) -> DataFrame:
     """Per sender and arrival day: orders with a parsable order time, and the
     exact median and 90th percentile of their arrival lag in seconds.

@@ -14,10 +14,10 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.geometry import boundary_distance, decode_wkb_hex, edges_of, strictly_inside
+from orderlake.functions.geometry import boundary_distance, decode_wkb_hex, edges_of, edges_touched, exactly_on_line, strictly_inside
 from orderlake.workspace import materialize
 
 CITY_AREA_ID = 0
@@ -119,21 +119,27 @@ class AreaIndex:
         small = (index.agg(F.sum(edges)).first()[0] or 0) <= MAX_BROADCAST_EDGES
         self.table = F.broadcast(index) if small else index
 
-    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude", out: str = "area_id") -> DataFrame:
-        """`points` plus `out`: the smallest area_id strictly containing (x, y), or null."""
+    def with_areas(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        """`points` plus `areas`: those whose bounding box touches the point's grid cell."""
         cell = F.lit(self.cell)
         keyed = points.withColumn("_cx", F.floor(F.col(x) / cell)).withColumn("_cy", F.floor(F.col(y) / cell))
         table = self.table.withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy")
-        joined = keyed.join(table, ["_cx", "_cy"], "left")
-        px, py = F.col(x), F.col(y)
+        return keyed.join(table, ["_cx", "_cy"], "left").drop("_cx", "_cy")
+
+    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude", out: str = "area_id") -> DataFrame:
+        """`points` plus `out`: the smallest area_id strictly containing (x, y), or null."""
+        return self.with_areas(points, x, y).withColumn(out, self.containing(F.col(x), F.col(y))).drop("areas")
+
+    @staticmethod
+    def containing(px: Column, py: Column) -> Column:
+        """The smallest area_id among `areas` that strictly contains the point."""
         hits = F.filter(
             F.col("areas"),
             lambda a: px.between(a["min_x"], a["max_x"])
             & py.between(a["min_y"], a["max_y"])
             & strictly_inside(a["edges"], px, py),
         )
-        found = F.array_min(F.transform(hits, lambda a: a["area_id"]))
-        return joined.withColumn(out, found).drop("_cx", "_cy", "areas")
+        return F.array_min(F.transform(hits, lambda a: a["area_id"]))
 
 
 def orders_within_area(orders: DataFrame, areas: DataFrame, area_id: int = CITY_AREA_ID) -> DataFrame:
@@ -158,6 +164,23 @@ def assign_zones(silver: DataFrame, areas: DataFrame) -> DataFrame:
     return AreaIndex(zones(areas)).locate(silver)
 
 
+def boundary_orders(silver: DataFrame, areas: DataFrame) -> DataFrame:
+    """Orders in no zone that lie on an edge or vertex of one, with each such zone.
+
+    Coordinates count as exact numbers.  Edges that a point may lie on are
+    found with ordinary arithmetic; only these few are checked with fractions.
+    """
+    px, py = F.col("longitude"), F.col("latitude")
+    index = AreaIndex(zones(areas))
+    outside = index.with_areas(silver.select("order_key", "longitude", "latitude")).where(index.containing(px, py).isNull())
+    touched = F.filter(F.transform("areas", lambda a: F.struct(a["area_id"].alias("area_id"), edges_touched(a["edges"], px, py).alias("edges"))),
+                       lambda a: F.size(a["edges"]) > 0)
+    pairs = outside.select("order_key", "longitude", "latitude", F.inline(touched)).withColumn("e", F.explode("edges"))
+    at_vertex = ((px == F.col("e.x1")) & (py == F.col("e.y1"))) | ((px == F.col("e.x2")) & (py == F.col("e.y2")))
+    found = pairs.where(exactly_on_line(px, py, F.col("e"))).groupBy("order_key", "area_id").agg(F.max(at_vertex).alias("at_vertex"))
+    return found.withColumn("zones", F.count(F.lit(1)).over(Window.partitionBy("order_key")).cast("int"))
+
+
 def _near_edges(cells: DataFrame, edges: DataFrame, cell: float, size: float) -> tuple[DataFrame, DataFrame]:
     """The edges that can be the nearest of some point in each cell, and the cells that are still open.
 

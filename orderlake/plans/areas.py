@@ -37,6 +37,11 @@ def order_zone_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return zoned.select("order_key", "area_id")
 
 
+def zone_boundary_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders on the boundary of zones, which are in none, to decide which zone gets them."""
+    return zones.boundary_orders(silver_from_folder(spark, folder), tables.areas(spark, folder))
+
+
 def nearest_zone_for_outside_orders(spark: SparkSession, folder: str) -> DataFrame:
     areas = tables.areas(spark, folder)
     zoned = zones.assign_zones(silver_from_folder(spark, folder), areas)

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.quality import order_id_format_check as _order_id_format_check
+from orderlake.operators import quality
 from orderlake.operators.dimensions import customer_keys
 from orderlake.schema import FILE_BRONZE_COLUMNS, MESSAGE_BRONZE_COLUMNS, ORDER_KEYS
 from orderlake.sources import catalog, files, layers, messages, tables
@@ -163,6 +163,12 @@ def preview_orders(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return _bronze(spark, folder).orderBy("message_id", "element").limit(n)
 
 
+def quarantine_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages and export lines per day and class of reason."""
+    lines = files.judge_lines(tables.file_lines(spark, folder))
+    return quality.quarantine_reasons_daily(messages.judge_messages(tables.messages(spark, folder)), lines)
+
+
 def message_count(spark: SparkSession, folder: str) -> DataFrame:
     return messages.message_count(tables.messages(spark, folder))
 
@@ -188,7 +194,7 @@ def customer_key_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_id_format_check(spark: SparkSession, folder: str) -> DataFrame:
-    return _order_id_format_check(_bronze(spark, folder))
+    return quality.order_id_format_check(_bronze(spark, folder))
 
 
 def repair_quarantine(quarantined: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, approx, dimensions, quality, sequences, zones
+from orderlake.operators import analytics, approx, dimensions, forecast, quality, sequences, zones
 from orderlake.operators.kmeans import kmeans
 from orderlake.operators.silver import silver_orders
 from orderlake.plans.bronze import ingest_messages
@@ -27,6 +29,26 @@ def zone_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
     return layers.scan_layer(spark, path)
 
 
+def order_facts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide order table with the customer and employee data valid at order time, written to the gold layer."""
+    customers = dimensions.customer_history(tables.customers(spark, folder))
+    employees = dimensions.employee_history(tables.employees(spark, folder))
+    facts = analytics.order_facts(zoned_silver(spark, folder), customers, employees)
+    return layers.scan_layer(spark, layers.overwrite_layer(facts, fresh_folder(spark, "gold")))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per zone and hour forecast for the last seven days of arrivals, beside what happened."""
+    received = tables.messages(spark, folder)
+    last = received.agg(F.max(F.to_date("received_at"))).first()[0]
+    areas = tables.areas(spark, folder)
+    orders = messages.explode_orders(messages.judge_messages(received), ["message_id", "received_at"])
+    zoned = zones.assign_zones(silver_orders(orders, "received_at"), areas)
+    if last is None:
+        return forecast.zone_demand_forecast(zoned, zones.zones(areas).limit(0), datetime.date(1970, 1, 1))
+    return forecast.zone_demand_forecast(zoned, zones.zones(areas), last - datetime.timedelta(days=6))
+
+
 def zone_daily_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zone_daily_rank(analytics.zone_daily_orders(zoned_silver(spark, folder)))
 

@@ -2,8 +2,8 @@
 
 It follows the same rules as the Spark judge: one candidate per object or
 array element, every present non-null order value of its kind, at least one
-order key present.  Duplicate keys and non-standard constants (NaN) are
-treated as invalid JSON.
+order key present.  A repeated key counts with its last value.  Non-standard
+constants (NaN) are invalid JSON.
 """
 
 from __future__ import annotations
@@ -25,13 +25,6 @@ _PLAIN_INT = re.compile(r"[+-]?[0-9]+")
 _PLAIN_DEC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 
 
-def _pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -66,7 +59,7 @@ def judge(text: str, lenient: bool = False):
     if not t:
         return None
     try:
-        v = json.loads(t, object_pairs_hook=_pairs, parse_constant=_reject_constant)
+        v = json.loads(t, parse_constant=_reject_constant)
     except ValueError:
         return None
     if isinstance(v, dict):
