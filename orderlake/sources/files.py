@@ -9,14 +9,17 @@ rather than a window over the file, so one huge file never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.orders_json import enclosed_json, judge_order_text, only_value, strip_space
+from orderlake.functions.orders_json import accept_repeated_keys, enclosed_json, judge_order_text, only_value, strip_space
 from orderlake.sources.messages import PARSE_STAGE, explode_orders, rejected_reason
 
 BOM = "\ufeff"
 
+#: Kinds of non-null JSON values that decide a column's type.
+VALUE_KINDS = ("integer", "fraction", "boolean", "text", "nested")
+
 
 def clean_line(line):
     """Drop one leading byte-order mark and one trailing CR."""
@@ -83,17 +86,9 @@ def _kind_class(kind):
     )
 
 
-def infer_file_schema(lines: DataFrame) -> DataFrame:
-    """Per file and top-level key, the type reading the file's JSON lines infers.
-
-    Objects (and arrays made only of objects) contribute their keys; the type
-    rule is: all integers -> bigint, all numbers with a fraction -> double, all
-    booleans -> boolean, anything else (text, mixed kinds, only nulls) ->
-    string.  Kinds come from the parsed VARIANT, so this is one pass of
-    partial aggregates, never a per-file schema inference job.
-    """
-    text = strip_space(clean_line(F.col("line")))
-    parsed = only_value(enclosed_json(text))
+def line_objects(line: Column) -> Column:
+    """The records of a line: its JSON object, or the objects of its array, as maps; null for any other line."""
+    parsed = only_value(enclosed_json(strip_space(clean_line(line))))
     as_array = F.try_variant_get(parsed, "$", "array<variant>")
     as_object = F.try_variant_get(parsed, "$", "map<string,variant>")
     objects = (
@@ -103,20 +98,37 @@ def infer_file_schema(lines: DataFrame) -> DataFrame:
             F.transform(as_array, lambda e: F.try_variant_get(e, "$", "map<string,variant>")),
         )
     )
-    only_objects = F.when(F.forall(objects, lambda o: o.isNotNull()), objects)
-    exploded = (
-        lines.select("file_name", F.explode(only_objects).alias("obj"))
-        .select("file_name", F.explode("obj").alias("column_name", "value"))
-        .select("file_name", "column_name", _kind_class(F.schema_of_variant("value")).alias("kind"))
-    )
-    seen = {k: F.max((F.col("kind") == k).cast("int")) == 1 for k in ("integer", "fraction", "boolean", "text", "nested")}
-    per_key = exploded.groupBy("file_name", "column_name").agg(*[v.alias(k) for k, v in seen.items()])
+    return F.when(F.forall(objects, lambda o: o.isNotNull()), objects)
+
+
+def columns_found(records: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys` and `column_name`, which kinds of values the maps in `record` hold and in how many records."""
+    values = records.select(*keys, F.explode("record").alias("column_name", "value"))
+    kinds = values.select(*keys, "column_name", _kind_class(F.schema_of_variant("value")).alias("kind"))
+    seen = [F.max(F.col("kind") == k).alias(k) for k in VALUE_KINDS]
+    return kinds.groupBy(*keys, "column_name").agg(*seen, F.count(F.when(F.col("kind") != "null", 1)).alias("filled"))
+
+
+def column_type() -> Column:
+    """The type for a column of these kinds: all integers -> bigint, all numbers -> double, all
+    booleans -> boolean, anything else (text, mixed kinds, only nulls) -> string."""
     numeric_only = ~F.col("boolean") & ~F.col("text") & ~F.col("nested")
-    data_type = (
+    return (
         F.when(F.col("text") | F.col("nested"), F.lit("string"))
         .when(numeric_only & F.col("integer") & ~F.col("fraction"), F.lit("bigint"))
         .when(numeric_only & F.col("fraction"), F.lit("double"))
         .when(F.col("boolean") & ~F.col("integer") & ~F.col("fraction"), F.lit("boolean"))
         .otherwise(F.lit("string"))
     )
-    return per_key.select("file_name", "column_name", data_type.alias("data_type"))
+
+
+def infer_file_schema(lines: DataFrame) -> DataFrame:
+    """Per file and top-level key, the type reading the file's JSON lines infers.
+
+    Objects (and arrays made only of objects) contribute their keys, by the
+    rule of `column_type`.  Kinds come from the parsed VARIANT, so this is one
+    pass of partial aggregates, never a per-file schema inference job.
+    """
+    accept_repeated_keys(lines.sparkSession)
+    records = lines.select("file_name", F.explode(line_objects(F.col("line"))).alias("record"))
+    return columns_found(records, "file_name").select("file_name", "column_name", column_type().alias("data_type"))
