@@ -18,6 +18,12 @@ _VALUES = ["order_ts", "customer_id", "employee_id", "latitude", "longitude", "q
 # Of several file rows of an order, the one with the greatest of these wins.
 _FILE_VERSION = "struct<file_modified_at:timestamp_ntz,file_name:string,line_no:bigint,element:int>"
 
+#: Silver that messages and files can be merged into.
+MERGEABLE_COLUMNS = (
+    "order_key string, order_ts timestamp_ntz, customer_id bigint, employee_id bigint, latitude double, longitude double, "
+    f"quantity_products bigint, first_message_id bigint, source string, file_version {_FILE_VERSION}"
+)
+
 
 def keyed_orders(bronze: DataFrame) -> DataFrame:
     """Bronze rows with order_key and order_ts; rows without a key are dropped."""
@@ -89,6 +95,25 @@ def mergeable_silver(silver: DataFrame) -> DataFrame:
     )
 
 
+def upsert_messages(silver: DataFrame, new_silver: DataFrame) -> DataFrame:
+    """Merge silver orders of further messages into mergeable silver by order_key.
+
+    The earliest message counts, whatever the order of the merges; values from
+    a file stay.
+    """
+    new = new_silver.select("order_key", F.struct("first_message_id", *_VALUES).alias("new"))
+    old = silver.select("order_key", F.struct(*silver.columns[1:]).alias("old"))
+    earlier = F.col("old.first_message_id").isNull() | (F.col("new.first_message_id") < F.col("old.first_message_id"))
+    replaced = F.col("new").isNotNull() & earlier & F.col("old.file_version").isNull()
+    return old.join(new, "order_key", "full_outer").select(
+        "order_key",
+        *[F.when(replaced, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in _VALUES],
+        F.least("old.first_message_id", "new.first_message_id").alias("first_message_id"),
+        F.coalesce("old.source", F.lit("message")).alias("source"),
+        "old.file_version",
+    )
+
+
 def upsert_file_versions(silver: DataFrame, file_bronze: DataFrame) -> DataFrame:
     """Merge bulk file orders into mergeable silver by order_key.
 

@@ -69,9 +69,13 @@ def replace_rows(df: DataFrame, table: str, new_location: str) -> None:
     are being written are lost, so only one job may change a table at a time.
     The old files stay; removing them is left to retention.
     """
-    spark = df.sparkSession
     df.write.mode("errorifexists").parquet(new_location)
-    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{new_location}'")
+    switch_location(df.sparkSession, table, new_location)
+
+
+def switch_location(spark: SparkSession, table: str, location: str) -> None:
+    """Let a table have the rows at `location`, with one catalog update."""
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
 
 
