@@ -146,6 +146,8 @@ def link_overlapping(docs: DataFrame) -> DataFrame:
     documents are linked if their intersection is at least `PERCENT` percent of
     their union.  Documents without words are linked with nothing.  Rows of one
     `doc_id` are one document and should have equal texts; each is returned.
+    Rows without a `doc_id` link nothing: they get the group of documents with
+    an equal set, or null.
     """
     context = docs.sparkSession.sparkContext
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -155,7 +157,7 @@ def link_overlapping(docs: DataFrame) -> DataFrame:
     classes = marks.where("n_shingles > 0").groupBy("sum1", "sum2", "n_shingles").agg(F.min("doc_id").alias("class"))
     # A table of its own lets Spark split the members of a large class among tasks.
     members = stored(marks.join(stored(classes, "overlap"), ["sum1", "sum2", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")), "overlap")
-    different = split_by_ids(texts, members.where("doc_id != class").distinct())[1]
+    different = split_by_ids(texts.where("doc_id IS NOT NULL"), members.where("doc_id != class").distinct())[1]
 
     total = members.count()
     often = texts.mapInArrow(_frequent_here(WIDTH), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))

@@ -69,6 +69,14 @@ def test_overlap_groups_equal_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_rows_without_id_break_no_links(spark, texts):
+    words = texts[81].split()[1:101]
+    near = lambda k: " ".join([*words[:k], "other", *words[k:]])
+    rows = [(None, near(0)), (5, near(30)), (9, near(60)), (None, near(60)), (None, "on its own")]
+    found = link_overlapping(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.component_id)) for r in found) == [("5", "5"), ("9", "5"), ("None", "5"), ("None", "None"), ("None", "None")]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(10, 60)] + [(3, 2), (2, 2)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
