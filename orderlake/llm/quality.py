@@ -1,14 +1,17 @@
 """Quality rules: repetition and distance to what each language usually looks like.
 
 Every document gets two histograms, of its characters by class and of its
-common words.  The corpus gives one reference of each kind per language.  A
-document passes if its histograms lie near those of some language by the
-Jensen-Shannon distance; histograms of too few characters or words say nothing
-and aren't compared.  All of it is built-in column functions.
+words: one bin per common word and one for all others.  The corpus gives one
+reference of each kind per language.  A document passes if both histograms lie
+near those of one language by the Jensen-Shannon distance.  Too few characters
+say nothing and aren't compared; few words may lie farther away, as they vary
+more by chance.  All of it is built-in column functions.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +36,17 @@ con del el las los no para por se su una y
 
 SYMBOLS = r"[#*$%&|<>]+"
 
-#: Least characters and common words that a comparison needs.
-LEAST_CHARACTERS, LEAST_COMMON = 200, 20
+#: Stands for all words that aren't common, where those are named by their hashes.
+OTHER_WORDS = 0
+
+#: Least characters that a comparison needs.
+LEAST_CHARACTERS = 200
+
+#: Largest distances to the nearest language, of characters and of words.
+FAR_CHARACTERS, FAR_WORDS = 0.35, 0.25
 
-#: Largest distances to the nearest language, of characters and of common words.
-FAR_CHARACTERS, FAR_WORDS = 0.35, 0.75
+#: With fewer words than this the largest distance of words grows, by the square root as their chance variation does.
+FEW_WORDS = 125
 
 #: A language needs so many characters in the corpus to be a reference.
 LEAST_REFERENCE = 10_000
@@ -72,9 +81,9 @@ def repeated_words(hashes: str, width: int = 8) -> list[tuple[str, Column]]:
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts and histograms of every row's whole `text`.
 
-    `characters` counts the characters of each class, `common` the document's
-    common words, which are named by their hashes.  A null text is like an
-    empty one.
+    `characters` counts the characters of each class, `common` each common word
+    of the document, named by its hash, and the `OTHER_WORDS`.  A null text is
+    like an empty one.
     """
     without = lambda pattern: F.length(F.regexp_replace("text", pattern, ""))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\r\x0b\f"))) > 0)
@@ -88,7 +97,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
         out = out.withColumn(f"class{i}", F.length("text") - without(pattern))
     out = out.withColumn("word_chars", F.length(F.array_join("words", "")))
     classes = [F.col(f"class{i}") for i in range(len(CLASSES))]
-    count = lambda h: F.struct(h.alias("word"), (F.size("found") - F.size(F.array_remove("found", h))).cast("double").alias("n"))
+    bin_of = lambda word, n: F.struct(word.alias("word"), n.cast("double").alias("n"))
+    count = lambda h: bin_of(h, F.size("found") - F.size(F.array_remove("found", h)))
+    others = bin_of(F.lit(OTHER_WORDS).cast("long"), F.size("hashes") - F.size("found"))
     return out.select(
         "doc_id",
         "lang",
@@ -98,12 +109,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.array(F.col("word_chars") - sum(classes, F.lit(0)), *classes).cast("array<double>").alias("characters"),
-        F.transform(F.array_distinct("found"), count).alias("common"),
+        F.concat(F.transform(F.array_distinct("found"), count), F.array(others)).alias("common"),
     )
 
 
-def language_references(measured: DataFrame) -> list[tuple[list[float], dict[int, float]]]:
-    """Shares of the character classes and of the common words per language, over all rows given."""
+def language_references(measured: DataFrame) -> dict[str, tuple[list[float], dict[int, float]]]:
+    """Shares of the character classes and of the words per language, over all rows given."""
     labelled = measured.where("lang IS NOT NULL")
     classes = labelled.groupBy("lang").agg(*(F.sum(F.col("characters")[i]) for i in range(len(CLASSES) + 1)))
     words = labelled.select("lang", F.inline("common")).groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -111,11 +122,11 @@ def language_references(measured: DataFrame) -> list[tuple[list[float], dict[int
     for lang, word, n in words.toLocalIterator():
         common.setdefault(lang, {})[word] = n
     share = lambda n, counts: n / sum(counts)
-    return [
-        ([share(n, counts) for n in counts], {w: share(n, common[lang].values()) for w, n in common[lang].items()})
+    return {
+        lang: ([share(n, counts) for n in counts], {w: share(n, common[lang].values()) for w, n in common[lang].items()})
         for lang, *counts in classes.toLocalIterator()
-        if sum(counts) >= LEAST_REFERENCE and lang in common
-    ]
+        if sum(counts) >= LEAST_REFERENCE
+    }
 
 
 def _term(p: Column, q: Column) -> Column:
@@ -124,37 +135,55 @@ def _term(p: Column, q: Column) -> Column:
     return (part(p) + part(q)) / 2
 
 
-def nearest_language(references: list[tuple[list[float], dict[int, float]]]) -> tuple[Column, Column]:
-    """Jensen-Shannon distances of `characters` and `common` to the nearest reference; null where too short."""
-    total = F.aggregate("characters", F.lit(0.0), lambda n, x: n + x)
-    common = F.aggregate("common", F.lit(0.0), lambda n, x: n + x["n"])
-    by_class, by_word = [F.lit(None).cast("double")] * 2, [F.lit(None).cast("double")] * 2
-    for classes, words in references:
-        by_class.append(sum((_term(F.col("characters")[i] / total, F.lit(q)) for i, q in enumerate(classes)), F.lit(0.0)))
+def _has_common_words(words: dict[int, float]) -> bool:
+    """Whether a text without any common word is far from a language with these shares."""
+    others = words[OTHER_WORDS]
+    of_others = others * log2(2 * others / (1 + others)) if others else 0.0
+    return (log2(2 / (1 + others)) + of_others + 1 - others) / 2 > FAR_WORDS**2
+
+
+def nearest_language(references: dict[str, tuple[list[float], dict[int, float]]]) -> Column:
+    """The nearest reference's Jensen-Shannon distances of `characters` and `common`, and how far off it is.
+
+    `off` is the larger distance as a share of its limit.  A distance is null
+    for too short a text, and all is null without references.  Languages that
+    hardly use the common words would also be near to any list of rare words, so
+    only documents with their label or without one are compared with them.
+    """
+    distance = lambda divergence: F.sqrt(F.greatest(divergence, F.lit(0.0)))
+    limit = FAR_WORDS * F.sqrt(F.greatest(FEW_WORDS / F.greatest("n_words", F.lit(1)), F.lit(1.0)))
+    found = [F.lit(None).cast("struct<off:double,by_class:double,by_word:double>")]
+    for lang, (classes, words) in references.items():
+        shares = [F.col("characters")[i] / F.col("word_chars") for i in range(len(classes))]
+        divergence = sum((_term(p, F.lit(q)) for p, q in zip(shares, classes)), F.lit(0.0))
+        by_class = F.when(F.col("word_chars") >= LEAST_CHARACTERS, distance(divergence))
         usual = F.create_map(*(F.lit(x) for pair in words.items() for x in pair))
         share = lambda x: F.coalesce(F.try_element_at(usual, x["word"]), F.lit(0.0))
         # A word that the document lacks adds half its share: all halves, less those of the words that it has.
-        terms = F.transform("common", lambda x: _term(x["n"] / common, share(x)) - share(x) / 2)
-        by_word.append(F.aggregate(terms, F.lit(0.5), lambda n, x: n + x))
-    distance = lambda terms: F.sqrt(F.greatest(F.least(*terms), F.lit(0.0)))
-    return F.when(total >= LEAST_CHARACTERS, distance(by_class)), F.when(common >= LEAST_COMMON, distance(by_word))
+        terms = F.transform("common", lambda x: _term(x["n"] / F.col("n_words"), share(x)) - share(x) / 2)
+        by_word = F.when(F.col("n_words") > 0, distance(F.aggregate(terms, F.lit(0.5), lambda n, x: n + x)))
+        off = F.greatest(by_class / FAR_CHARACTERS, by_word / limit)
+        both = F.struct(off.alias("off"), by_class.alias("by_class"), by_word.alias("by_word"))
+        found.append(both if _has_common_words(words) else F.when(F.coalesce(F.col("lang") == lang, F.lit(True)), both))
+    return F.array_min(F.array(*found))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Quality measures of every document and whether to keep it.
 
     `base_failed` marks documents of under 20 words or with over 30% of their
-    words in repeated windows.  The others are kept unless a histogram lies
-    farther from every language than the thresholds.  References come from all
-    documents with a `lang` that pass the base rules; without any, nothing is
-    far.  Null and empty texts fail the base rules; repeated rows are judged
+    words in repeated windows.  The others are kept if some language is near
+    in both histograms; the distances are those to the nearest.  References come
+    from all documents with a `lang` that pass the base rules; without one to
+    compare with, nothing is far.  Null and empty texts fail the base rules; repeated rows are judged
     each for itself.
     """
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = stored(text_measures(docs).withColumn("base_failed", base_failed), "quality")
-    by_class, by_word = nearest_language(language_references(measured.where("NOT base_failed")))
-    near = (F.coalesce(by_class, F.lit(0.0)) <= FAR_CHARACTERS) & (F.coalesce(by_word, F.lit(0.0)) <= FAR_WORDS)
-    return measured.withColumns({"class_distance": by_class, "word_distance": by_word}).select(
+    nearest = nearest_language(language_references(measured.where("NOT base_failed")))
+    near = F.coalesce(F.col("nearest.off") <= 1, F.lit(True))
+    return measured.withColumn("nearest", nearest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & near).alias("kept"), "class_distance", "word_distance",
+        (~F.col("base_failed") & near).alias("kept"),
+        F.col("nearest.by_class").alias("class_distance"), F.col("nearest.by_word").alias("word_distance"),
     )

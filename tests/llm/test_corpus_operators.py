@@ -52,6 +52,19 @@ def test_quality_rejects_symbols_and_keeps_prose(spark):
     assert {r.doc_id for r in found if not r.kept} == {100, 101, 102}
 
 
+def test_quality_rejects_lists_of_rare_words_and_keeps_every_language(spark):
+    # Made-up texts: English-like prose, lists of its nouns, and prose of a language without any listed word.
+    rng = random.Random(4)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(4, 9)))
+    prose = [" ".join(f"the {word('aeinrst')} {word('aeinrst')} {word('aeinrst')} is in" for _ in range(40)) for _ in range(60)]
+    lists = [" | ".join(word("aeinrst") for _ in range(300)) for _ in range(3)]
+    russian = [" ".join(word("авеинорст") for _ in range(200)) for _ in range(60)]
+    short = ["the " + " ".join(word("aeinrst") for _ in range(9)) + " is in " + " ".join(word("aeinrst") for _ in range(9))]
+    rows = [(t, "en") for t in prose + lists] + [(t, "ru") for t in russian] + [(russian[0][::-1], None), (short[0], "en")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in judge_quality(docs).collect() if not r.kept} == {60, 61, 62}
+
+
 def test_overlap_groups_equal_brute_force(docs, texts):
     sets = {}
     for i, text in texts.items():
