@@ -7,13 +7,14 @@ many pages each of its texts stands.  A node is important if its texts differ
 from page to page, measured by their entropy over the pages; menus, notices
 and footers say the same everywhere and fall below the limit.  Containers whose
 tag or class names such a part have no importance at all, which also serves
-hosts with few pages.  Unimportant branches are cut from every page.
+hosts with few pages.  Unimportant branches are cut from every page, except
+inside article and main elements.  Pages of a host with the same text count once,
+so that an article isn't taken for a notice because it was fetched many times.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -125,36 +126,37 @@ class _Page(HTMLParser):
 
 
 def main_text(html: str, cut: set[int] = frozenset()) -> str:
-    """The page's blocks joined by line breaks, without branches set aside and the nodes in `cut`.
+    """The page's blocks joined by line breaks, without branches set aside and the nodes in `cut` outside articles.
 
     Of a page with an article element only what is inside counts.
     """
-    found = [(article, text) for node, article, aside, text in _Page(html).blocks if not aside and node not in cut]
+    found = [(article, text) for node, article, aside, text in _Page(html).blocks if not aside and (article or node not in cut)]
     articles = [text for article, text in found if article]
     return "\n".join(articles or [text for _, text in found])
 
 
 def _site_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of pages per host and node, and per layout and text of each node."""
+    """Layout and texts of each node per host and page; `page` is a hash of all the page's text."""
     for batch in blocks(batches, "html"):
-        counts: Counter = Counter()
+        found = set()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = _Page(html)
-            features = {(node, "text", xxhash.xxh64_intdigest(text) >> 1) for node, _, aside, text in page.blocks if not aside}
-            nodes = {node for node, *_ in features}
+            texts = [(node, text) for node, _, aside, text in page.blocks if not aside]
+            content = xxhash.xxh64_intdigest("\n".join(text for _, text in texts)) >> 1
+            features = {(node, "text", xxhash.xxh64_intdigest(text) >> 1) for node, text in texts}
+            nodes = {node for node, _ in texts}
             features |= {(node, "layout", xxhash.xxh64_intdigest(" ".join(page.layout.get(node, []))) >> 1) for node in nodes}
-            counts.update((host, *feature) for feature in features)
-        rows = list(zip(*counts, strict=True)) if counts else [[]] * 4
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64()]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(x, t) for x, t in zip(rows, kinds)), pa.array(counts.values(), pa.int64())], ["host", "node", "kind", "feature", "pages"]
-        )
+            found.update((host, content, *feature) for feature in features)
+        rows = list(zip(*found, strict=True)) if found else [[]] * 5
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(rows, kinds)], ["host", "page", "node", "kind", "feature"])
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """Nodes of each `host` that say little, from the `html` of all its pages."""
-    counted = pages.mapInArrow(_site_features, "host string, node long, kind string, feature long, pages long")
-    features = counted.groupBy("host", "node", "kind", "feature").agg(F.sum("pages").alias("n"))
+    found = pages.mapInArrow(_site_features, "host string, page long, node long, kind string, feature long")
+    # Copies of a page may have nodes of other names or layouts; the page counts once for each.
+    features = found.distinct().groupBy("host", "node", "kind", "feature").agg(F.count("*").alias("n"))
     # A page has one layout of a node, so these add up to the pages that have it.
     layouts = F.sum(F.when(F.col("kind") == "layout", F.col("n")))
     is_text = F.col("kind") == "text"

@@ -28,3 +28,13 @@ def test_site_wide_text_is_cut(spark):
     assert all(got[k] == f"Page {k} tells story {k * k}." for k in range(30))
     assert got[100] == "Page 0 tells story 0.\nJoin us today!"
     assert got[101] == got[102] == ""
+
+
+def test_articles_fetched_many_times_stay(spark):
+    # Made-up sites: three stories under ten addresses each, without and with an article element and a changing line.
+    story = lambda k: f"<div class=s><p>Story {k} is about {k * k} ships.</div>"
+    rows = [(k, f"http://a.net/{k}", story(k % 3)) for k in range(30)]
+    rows += [(100 + k, f"http://b.net/{k}", f"<article>{story(k % 3)}<p>Fetched {k}</article>") for k in range(30)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[k] == f"Story {k % 3} is about {(k % 3) ** 2} ships." for k in range(30))
+    assert all(got[100 + k] == f"{got[k]}\nFetched {k}" for k in range(30))
