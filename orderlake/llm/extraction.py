@@ -47,6 +47,14 @@ ASIDE_NAMES = frozenset(
     disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted related
     replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those of them whose article elements are comments or teasers, never the page's own article.
+OTHER_ARTICLES = ASIDE_NAMES - frozenset(
+    """banner breadcrumb breadcrumbs footer menu modal nav navbar navigation notice share sharing sidebar social toolbar
+    widget""".split()
+)
+#: Parts of class names that tell what a container has or lacks, as in has-sidebar, not what it is.
+DESCRIBING = frozenset("has no with without layout".split())
+
 #: Start tags that end an open element, as HTML lets authors leave out end tags.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -58,13 +66,20 @@ TEXT_SHARE = 0.9
 
 
 class _Page(HTMLParser):
-    """Reads a page into blocks of text: their node, whether it is in the article and set aside, and the text."""
+    """Reads a page into blocks of text: their node, whether it is in the article and set aside, and the text.
+
+    A container may be set aside by its name alone though it wraps the whole
+    page, so an article element inside it counts again, as `WRAPPED`.
+    """
+
+    ARTICLE, WRAPPED = 1, 2
+    BY_NAME, SURELY = 1, 2
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, bool, bool, str]] = []
+        self.blocks: list[tuple[int, int, int, str]] = []
         self.layout: dict[int, list[str]] = {}
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, node, in an article, aside
+        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, node, in an article, aside
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -106,14 +121,20 @@ class _Page(HTMLParser):
         label = f"{named.get('class') or ''} {named.get('id') or ''}".lower()
         _, node, article, aside = self.open[-1]
         main = tag in ("article", "main")
-        names = set(label.split() if main or tag in ("html", "body") else re.split(r"[\s_-]+", label))
-        aside = aside or tag in ASIDE_TAGS or "hidden" in named or bool(names & ASIDE_NAMES)
-        aside = aside or (not article and (tag == "header" or "header" in names))
+        whole = main or tag in ("html", "body")
+        parts = [{name} if whole else set(re.split(r"[_-]+", name)) for name in label.split()]
+        names = set().union(*(p for p in parts if not p & DESCRIBING))
+        if main and aside == self.BY_NAME:
+            article, aside = self.WRAPPED, 0
+        if tag in ASIDE_TAGS or "hidden" in named or names & OTHER_ARTICLES or (not article and tag == "header"):
+            aside = self.SURELY
+        elif names & ASIDE_NAMES or (not article and "header" in names):
+            aside = max(aside, self.BY_NAME)
         if tag in BLOCKS:
             self.layout.setdefault(node, []).append(tag)
             if tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
                 node = xxhash.xxh64_intdigest(f"{node} {tag} {' '.join(sorted(label.split()))}") >> 1
-        self.open.append((tag, node, article or main, aside))
+        self.open.append((tag, node, article or int(main), aside))
 
     def handle_endtag(self, tag: str) -> None:
         if place := self.last({tag}):
@@ -128,11 +149,12 @@ class _Page(HTMLParser):
 def main_text(html: str, cut: set[int] = frozenset()) -> str:
     """The page's blocks joined by line breaks, without branches set aside and the nodes in `cut` outside articles.
 
-    Of a page with an article element only what is inside counts.
+    Of a page with an article element only what is inside counts.  Articles in
+    containers whose names set them aside count instead if they are longer.
     """
     found = [(article, text) for node, article, aside, text in _Page(html).blocks if not aside and (article or node not in cut)]
-    articles = [text for article, text in found if article]
-    return "\n".join(articles or [text for _, text in found])
+    rest, articles, wrapped = ("\n".join(text for a, text in found if a == kind) for kind in (0, _Page.ARTICLE, _Page.WRAPPED))
+    return max(articles or rest, wrapped, key=len)
 
 
 def _site_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

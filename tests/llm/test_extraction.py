@@ -20,6 +20,16 @@ def test_pages_without_article_or_markup():
     assert main_text("") == main_text("<html><body></body></html>") == ""
 
 
+def test_wrappers_named_after_their_parts():
+    # Made-up pages inside wrappers whose class names mention a sidebar, a banner or a widget.
+    article = "<article><p>The story.</p><div class=share>Share!</div></article>"
+    for name in ("layout has-sidebar", "no-sidebar", "sidebar-right", "page widget", "banner_top"):
+        assert main_text(f"<div class='{name}'>{article}<div class=sidebar>More</div></div><p>End") == "The story."
+    assert main_text("<div class='layout has-sidebar'><p>The story.</p><div class=sidebar>More</div></div>") == "The story."
+    assert main_text(f"{article}<div class=sidebar><article>Teaser</article></div>") == "The story."
+    assert main_text("<p>The story.</p><div class='related widget'><article>A teaser of another story.</article></div>") == "The story."
+
+
 def test_site_wide_text_is_cut(spark):
     # Made-up pages whose unnamed box says the same everywhere.
     rows = [(k, f"http://a.net/{k}", f"<div><p>Page {k} tells story {k * k}.</div><div class=q7><p>Join us today!</div>") for k in range(30)]
