@@ -1,17 +1,16 @@
-"""Finds licence notices in texts by conditional compression.
+"""Finds licence notices in texts, word by word and by conditional compression.
 
-A sentence that speaks of licences or rights is compressed once alone and once
-with each known notice as a raw zstandard dictionary.  The notice that saves
-most bytes is the closest one.  Small differences such as a version number save
-nearly as much as none, so the closest notices are then compared word by word,
-and a licence is named only if its whole wording is there.
+Sentences that speak of licences or rights are compared with known notices, also
+if they run over several lines or stand in a comment of source code.  A licence is
+named if the whole wording of one of its notices is there.  A sentence without any
+whole notice is compressed once alone and once with each notice as a raw zstandard
+dictionary; the notice that saves most bytes is the closest one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
@@ -22,28 +21,53 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.words import blocks
 
-#: Notices by licence identifier.
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, {}"
+
+#: Notices by licence identifier: what works say of their licence, and how the licences' own texts begin.
 NOTICES = (
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "either version 3 of the License")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", _GNU.format("General Public License", "either version 2 of the License")),
+    ("GPL-2.0", _GNU.format("General Public License", "version 2")),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", _GNU.format("General Public License", "either version 3 of the License")),
+    ("GPL-3.0", _GNU.format("General Public License", "version 3")),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "either version 2.1 of the License")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "either version 3 of the License")),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "All rights reserved."),
 )
 
-#: What a sentence must contain to be compared.
-SIGNS = r"(?i)licen[cs]|rights reserved|redistribution|permission is"
+#: What a text and what a sentence must contain to be compared.
+TEXT_SIGNS = r"(?i)licen[cs]|reserved|redistribution|permission|unencumbered|creative"
+SIGNS = r"(?i)licen[cs]|rights\s+reserved|redistribution|permission\s+(is|to)|unencumbered|creative\s+commons"
 
 #: Least share of its bytes that a close notice saves a sentence.
 LEAST_SAVED = 0.3
 
-_SENTENCE_END = re.compile(r"\n|(?<=[.!?])[ \t]+(?=[A-Z])")
+#: Marks of comments and quotes before a line.
+_MARKS = re.compile(r"(?://+|#+|/?\*+/?|--+>?|;+|%+|<!--+|>+|dnl\b|rem\b)[ \t]*", re.I)
+_SENTENCE_END = re.compile(r"\n\s*\n|(?<=[.!?])\s+(?=[A-Z])")
 _WORD = re.compile(r"\w+")
 
 
@@ -51,6 +75,15 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+_WHOLE = [(name, f" {' '.join(_words(text))} ") for name, text in NOTICES]
+
+
+def _sentences(text: str) -> list[str]:
+    """The text without comment marks, cut at blank lines and the ends of sentences."""
+    lines = (line.strip() for line in text.split("\n"))
+    return _SENTENCE_END.split("\n".join(line[m.end() :] if (m := _MARKS.match(line)) else line for line in lines))
+
+
 @lru_cache(maxsize=1)
 def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
     options = {"level": 9, "write_content_size": False}
@@ -58,21 +91,27 @@ def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompres
     return zstandard.ZstdCompressor(**options), [zstandard.ZstdCompressor(dict_data=d, **options) for d in raw]
 
 
-@lru_cache(maxsize=10_000)
-def find_notice(sentence: str) -> tuple[str | None, str | None]:
-    """The licence whose notice a sentence holds, and else the one whose notice is close to it."""
+def _closest(sentence: str) -> str | None:
+    """The licence whose notice is close to the sentence."""
     alone, given = _compressors()
     data = sentence.encode("utf-8", "replace")
     size = len(alone.compress(data))
-    ranked = sorted((len(c.compress(data)), k) for k, c in enumerate(given))
-    words = _words(sentence)
-    for _, k in ranked:
-        notice = _words(NOTICES[k][1])
-        match = SequenceMatcher(None, notice, words, autojunk=False).find_longest_match()
-        if match.size == len(notice):
-            return NOTICES[k][0], None
-    least, closest = ranked[0]
-    return None, NOTICES[closest][0] if size - least >= LEAST_SAVED * size else None
+    least, closest = min((len(c.compress(data)), k) for k, c in enumerate(given))
+    return NOTICES[closest][0] if size - least >= LEAST_SAVED * size else None
+
+
+@lru_cache(maxsize=10_000)
+def find_notices(sentence: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The licences whose notices a sentence holds, and without any those whose notices are close to it.
+
+    Lines without a full stop, as in lists, may be sentences of their own, so
+    they are also compared one by one.
+    """
+    words = f" {' '.join(_words(sentence))} "
+    if named := frozenset(name for name, notice in _WHOLE if notice in words):
+        return named, frozenset()
+    parts = {" ".join(sentence.split()), *(line.strip() for line in sentence.split("\n") if re.search(SIGNS, line))}
+    return named, frozenset(filter(None, map(_closest, parts)))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -88,13 +127,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         sign = re.compile(SIGNS)
         for batch in blocks(batches, "text"):
             counts, named, similar = [0] * batch.num_rows, [[]] * batch.num_rows, [[]] * batch.num_rows
-            with_sign = pc.fill_null(pc.match_substring_regex(batch["text"], SIGNS), False)
+            with_sign = pc.fill_null(pc.match_substring_regex(batch["text"], TEXT_SIGNS), False)
             for row in pc.indices_nonzero(with_sign).to_pylist():
-                sentences = [s.strip() for s in _SENTENCE_END.split(batch["text"][row].as_py()) if sign.search(s)]
-                found = [find_notice(s) for s in sentences]
+                sentences = [s.strip() for s in _sentences(batch["text"][row].as_py()) if sign.search(s)]
+                found = [find_notices(s) for s in sentences]
                 counts[row] = len(found)
-                named[row] = sorted({a for a, _ in found if a})
-                similar[row] = sorted({b for _, b in found if b})
+                named[row] = sorted({name for names, _ in found for name in names})
+                similar[row] = sorted({name for _, names in found for name in names})
             texts = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(named, texts), pa.array(similar, texts)],

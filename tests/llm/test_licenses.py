@@ -19,3 +19,24 @@ def test_whole_notices_are_named_and_changed_ones_are_similar(spark):
     found = {r.doc_id: (r.licenses, r.similar) for r in scan_licenses(docs).collect()}
     assert found == {k: t[1:] for k, t in texts.items()}
     assert scan_licenses(docs.limit(0)).isEmpty()
+
+
+def test_wrapped_and_several_notices(spark):
+    # Made-up texts around the usual wording of notices.
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"
+    texts = {
+        1: (gpl, ["GPL-3.0"], []),
+        2: (mit, ["MIT"], []),
+        3: ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted", ["BSD"], []),
+        4: ("Licensed under the Apache License, Version 2.0, or released under the MIT license", ["Apache-2.0", "MIT"], []),
+        5: ("Copyright 2020, all rights\nreserved", ["all-rights-reserved"], []),
+        6: ("a long list of things\n" * 30 + "Licensed under the Apache License, Version 1.1\nand more", [], ["Apache-2.0"]),
+    }
+    docs = spark.createDataFrame([(k, t[0]) for k, t in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: (r.licenses, r.similar) for r in scan_licenses(docs).collect()} == {k: t[1:] for k, t in texts.items()}
