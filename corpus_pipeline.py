@@ -16,11 +16,33 @@ from orderlake.llm.language import UNDETERMINED, fit_language_model, fold, predi
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.overlap_join import link_overlapping
 from orderlake.llm.repeats import remove_repeats
-from orderlake.llm.tables import split_by_ids, stored, word_array
+from orderlake.llm.tables import SENT_IDS, split_by_ids, stored, word_array
+
+
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """The documents, each with a `doc_id` of its own, by which later steps can drop it.
+
+    Rows without an id and all but one row of a repeated id get new ids above
+    the highest one, so a copy never replaces the document that had its id first.
+    Labels stay with the row that keeps the id.
+    """
+    repeated = F.col("doc_id").isNull() | (F.col("n") > 1)
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where(repeated).isEmpty():
+        return docs
+    rows = stored(docs.withColumn("new_row", F.monotonically_increasing_id()), "pipeline")
+    firsts = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("new_row").alias("first_row"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("n > 1").select("doc_id", "first_row"), "pipeline")
+    if firsts.count() <= SENT_IDS:
+        firsts = F.broadcast(firsts)
+    highest = rows.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    is_new = F.col("doc_id").isNull() | F.coalesce(F.col("new_row") > F.col("first_row"), F.lit(False))
+    new_id = F.when(is_new, F.col("new_row") + F.lit(highest) + 1).otherwise(F.col("doc_id"))
+    return stored(rows.join(firsts, "doc_id", "left").withColumn("doc_id", new_id).select(docs.columns), "pipeline")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; texts without letters go."""
+    docs = with_unique_ids(docs)
     found = predict_language(docs, fit_language_model(docs.where(fold() != 1)))
     rejected = found.where(F.col("lang_pred") == UNDETERMINED)
     return split_by_ids(docs, stored(rejected, "pipeline"))[1]
