@@ -6,11 +6,13 @@ and returns one digest row per document or page.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.clustering import cluster_vectors
 from orderlake.llm.contamination import find_contamination
 from orderlake.llm.extraction import extract_text
 from orderlake.llm.language import fit_language_model, fold, predict_language
@@ -136,3 +138,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, how tight it is and a hash of its centroid."""
+    found, centroids = cluster_vectors(_table(spark, folder, "embeddings"))
+    # One row per cluster, so it fits every task; sums beyond 64 bits become null.
+    per_cluster = found.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    total = found.agg(F.try_sum("distance").alias("inertia"))
+    hashes = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    return (
+        found.join(F.broadcast(per_cluster), "cluster")
+        .join(F.broadcast(total))
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.get(F.array(*map(F.lit, hashes)), "cluster").alias("centroid_sha256"))
+    )
