@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.clustering import cluster_vectors
 from orderlake.llm.contamination import find_contamination
 from orderlake.llm.extraction import extract_text
+from orderlake.llm.fingerprints import link_near_fingerprints
 from orderlake.llm.language import fit_language_model, fold, predict_language
 from orderlake.llm.licenses import scan_licenses
 from orderlake.llm.mixing import mix_sources
@@ -152,3 +153,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
         .join(F.broadcast(total))
         .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.get(F.array(*map(F.lit, hashes)), "cluster").alias("centroid_sha256"))
     )
+
+
+def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of documents with near ones."""
+    return link_near_fingerprints(_table(spark, folder, "documents"))
