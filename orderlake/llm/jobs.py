@@ -16,6 +16,7 @@ from orderlake.llm.clustering import cluster_vectors
 from orderlake.llm.contamination import find_contamination
 from orderlake.llm.extraction import extract_text
 from orderlake.llm.fingerprints import link_near_fingerprints
+from orderlake.llm.hard_negatives import mine_hard_negatives
 from orderlake.llm.language import fit_language_model, fold, predict_language
 from orderlake.llm.licenses import scan_licenses
 from orderlake.llm.mixing import mix_sources
@@ -158,3 +159,14 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of documents with near ones."""
     return link_near_fingerprints(_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector.
+
+    The labels of every seventh vector are moved on by one, as wrong labels
+    are what hard negatives must cope with.
+    """
+    vectors = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)

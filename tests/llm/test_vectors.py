@@ -7,7 +7,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.llm import hard_negatives
 from orderlake.llm.clustering import cluster_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, vector string, cluster string, distance string, score string"
@@ -70,3 +72,44 @@ def test_huge_components_are_bounded(spark):
     huge = spark.createDataFrame([(1, [1e30, -1e300]), (2, [0.0, 0.0])], "vec_id long, embedding array<double>")
     found, centroids = cluster_vectors(huge, clusters=2, rounds=1, dimensions=2)
     assert sorted(centroids) == [[0, 0], [1 << 23, -(1 << 23)]] and {r.distance for r in found.collect()} == {0}
+
+
+def _plain_negatives(rows):
+    kept = [(i, label, v) for i, e, label in rows if label is not None and (v := _whole(e, 256))]
+    found = set()
+    for i, label, own in kept:
+        if i % 10:
+            continue
+        others = sorted((-sum(a * b for a, b in zip(own, v)), j, l) for j, l, v in kept if j != i)
+        for score, positive, _ in [o for o in others if o[2] == label][:5]:
+            inside = [o for o in others if o[2] != label and 50 * -score <= 100 * -o[0] <= 95 * -score]
+            found |= {(i, positive, k, j, -score, -s) for k, (s, j, _) in enumerate(inside[:3], 1)}
+    return found
+
+
+@pytest.mark.parametrize("part", [65_536, 90])
+def test_negatives_equal_plain_version(vector_table, vectors, monkeypatch, part):
+    monkeypatch.setattr(hard_negatives, "PART", part)
+    monkeypatch.setattr(hard_negatives, "SMALL_PART", part)
+    found = hard_negatives.mine_hard_negatives(vector_table, F.col("vec_id") % 10 == 0)
+    want = _plain_negatives(vectors)
+    assert len(want) > 300 and sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_negatives_of_few_rows(spark):
+    rows = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (1, [1.0], 1), (2, [0.75, 9.0], 2), (None, [0.75, 0.0], 2), (3, [0.7, 0.0], None), (4, [0.96, 0.0], 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    mine = lambda df: [tuple(r) for r in hard_negatives.mine_hard_negatives(df, F.col("vec_id") == 0).collect()]
+    assert mine(table) == [(0, 1, 1, 2, 65_536, 49_152)]
+    assert mine(table.where("label = 1")) == mine(table.where("label = 2")) == mine(table.where("false")) == []
+
+
+def test_pairs_above_a_threshold_lose_none():
+    np = pytest.importorskip("numpy")
+    rng = np.random.default_rng(4)
+    # Made-up vectors with norms of their own, so that rows keep different parts out of the index.
+    rows = np.floor(rng.normal(size=(300, 70)) * rng.uniform(1, 300, (300, 1)) * np.linspace(0.2, 2, 70))
+    anchors, least = rows[:40], rng.uniform(1e5, 2e6, 40)
+    a, b, score = hard_negatives._pairs_above(anchors, rows, least)
+    whole = anchors @ rows.T
+    assert set(zip(a.tolist(), b.tolist(), score.tolist())) == {(i, j, int(whole[i, j])) for i, j in zip(*np.nonzero(whole >= least[:, None]))}
