@@ -119,23 +119,39 @@ def _all_chains_hold(differing: Column, start: Column) -> Column:
     return holds
 
 
-def _links(fingerprints: DataFrame) -> DataFrame:
-    """Pairs `a`, `b` that connect all distinct fingerprints in `bits` which are near each other."""
-    resting = fingerprints.select("bits", F.explode(_places(F.col("bits"), False)).alias("place")).select("place.*", "bits")
-    seeking = fingerprints.select("bits", F.explode(_places(F.col("bits"), True)).alias("place")).select("place.*", F.col("bits").alias("a"))
+def _grouped(fingerprints: DataFrame, links: DataFrame, node: str) -> DataFrame:
+    """The fingerprints with the `group` that their `node` belongs to by these links."""
+    found = components(links)
+    group = F.coalesce("component", node).alias("group")
+    columns = [c for c in fingerprints.columns if c != "group"]
+    return stored(fingerprints.join(found, fingerprints[node] == found["node"], "left").select(*columns, group), "fingerprints")
+
+
+def _links_to_lowest(fingerprints: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` of each fingerprint in `bits` and the lowest one that it meets, if they are near."""
+    met = fingerprints.select("bits", F.explode(_places(F.col("bits"), False)).alias("place"))
+    lowest = stored(met.groupBy("place").agg(F.min("bits").alias("a"), F.max("bits").alias("last")).where("a < last").drop("last"), "fingerprints")
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("bits"))) <= DISTANCE
+    return met.join(lowest, "place").where((F.col("a") < F.col("bits")) & near).select("a", F.col("bits").alias("b")).distinct()
+
+
+def _links_of_groups(fingerprints: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` that connect all groups which have fingerprints near each other."""
+    places = lambda turned: fingerprints.select("bits", "group", F.explode(_places(F.col("bits"), turned)).alias("place")).select("place.*", "bits", "group")
+    resting, seeking = places(False), places(True)
     crowded = stored(resting.groupBy("start", "met").count().where(F.col("count") > CROWD).select("start", "met"), "fingerprints")
-    near = _all_chains_hold(F.col("a").bitwiseXOR(F.col("b")), F.col("start"))
-    calm = resting.join(crowded, ["start", "met"], "left_anti").withColumnRenamed("bits", "b")
-    pairs = calm.join(seeking, ["start", "met"]).where((F.col("a") < F.col("b")) & near).select("a", "b")
+    calm = resting.join(crowded, ["start", "met"], "left_anti").select("start", "met", F.col("bits").alias("other"), F.col("group").alias("b"))
+    near = _all_chains_hold(F.col("bits").bitwiseXOR(F.col("other")), F.col("start"))
+    pairs = calm.join(seeking, ["start", "met"]).where((F.col("group") != F.col("b")) & near).select(F.col("group").alias("a"), "b")
 
-    in_crowd = stored(seeking.join(crowded, ["start", "met"], "left_semi").select(F.col("a").alias("bits")).distinct(), "fingerprints")
+    in_crowd = stored(seeking.join(crowded, ["start", "met"], "left_semi").select("bits", "group").distinct(), "fingerprints")
     # Bit 64 stands for turning none.
     turn = lambda bit: F.expr(f"IF({bit} < 64, shiftleft(1L, {bit}), 0L)")
-    points = in_crowd.select("bits", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("i"))
-    points = points.select("bits", "i", F.explode(F.sequence(F.least(F.col("i") + 1, F.lit(64)), F.lit(64))).alias("j"))
-    points = points.select("bits", F.col("bits").bitwiseXOR(turn("i")).bitwiseXOR(turn("j")).alias("point"))
-    # At most as many distinct fingerprints share a point as there are points near one fingerprint.
-    shared = points.select(F.min("bits").over(Window.partitionBy("point")).alias("a"), F.col("bits").alias("b"))
+    points = in_crowd.select("*", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("i"))
+    points = points.select("*", F.explode(F.sequence(F.least(F.col("i") + 1, F.lit(64)), F.lit(64))).alias("j"))
+    points = points.select("group", F.col("bits").bitwiseXOR(turn("i")).bitwiseXOR(turn("j")).alias("point"))
+    # Fingerprints that share a point are all near each other; there are at most as many as points near one fingerprint.
+    shared = points.distinct().select(F.min("group").over(Window.partitionBy("point")).alias("a"), F.col("group").alias("b"))
     return pairs.unionByName(shared.where("a != b")).distinct()
 
 
@@ -155,8 +171,9 @@ def link_near_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     marks = stored(texts.mapInArrow(_fingerprint, f"doc_id {key}, bits long"), "fingerprints")
     distinct = stored(marks.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprints")
-    found = components(_links(distinct.select("bits")))
-    grouped = distinct.join(found, distinct["bits"] == found["node"], "left").select("bits", "first", F.coalesce("component", "bits").alias("group"))
+    # Most near copies meet the lowest of them at once, which leaves few pairs to look for.
+    grouped = _grouped(distinct, _links_to_lowest(distinct), "bits")
+    grouped = _grouped(grouped, _links_of_groups(grouped), "group")
     names = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     # A table of its own lets Spark split the documents of a common fingerprint among tasks.
     named = stored(grouped.join(names, "group").select("bits", "component_id"), "fingerprints")

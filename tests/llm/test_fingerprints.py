@@ -56,7 +56,8 @@ def test_links_reach_exactly_the_distance(spark, monkeypatch, crowd):
             near ^= 1 << bit
         numbers.append(near)
     signed = {n - (1 << 64) if n >> 63 else n for n in numbers}
-    found = components(fingerprints._links(spark.createDataFrame([(n,) for n in signed], "bits long"))).collect()
+    alone = spark.createDataFrame([(n, n) for n in signed], "bits long, group long")
+    found = components(fingerprints._links_of_groups(alone)).collect()
     want = _groups({n: n & ((1 << 64) - 1) for n in signed})
     assert {n: n for n in signed} | {r.node: r.component for r in found} == want
 
