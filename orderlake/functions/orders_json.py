@@ -17,6 +17,8 @@ runs inside the scan stage with no Python and no shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +55,22 @@ def strip_space(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
+#: Stands behind an enclosed text. It is new in every process, so no text can contain it and close the brackets itself.
+_END = uuid.uuid4().hex
+
+
 def enclosed_json(text: Column) -> Column:
-    """The text as first element of a JSON array with a 0 behind it; null if that is no JSON.
+    """The text as first element of a JSON array with an end mark behind it; null if that is no JSON.
 
     The parser stops after one value and ignores what follows.  Inside an array
     everything up to the closing bracket must be JSON.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
 def only_value(enclosed: Column) -> Column:
     """The value of a text that held exactly one, else null."""
-    one = (F.try_variant_get(enclosed, "$[1]", "int") == 0) & F.try_variant_get(enclosed, "$[2]", "variant").isNull()
-    return F.when(one, F.try_variant_get(enclosed, "$[0]", "variant"))
+    return F.when(F.try_variant_get(enclosed, "$[1]", "string") == _END, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
 def _is_null_kind(kind: Column) -> Column:

@@ -35,6 +35,9 @@ PAYLOADS = [
     json.dumps(GOOD)[:40],
     json.dumps(GOOD)[:-1],
     json.dumps(GOOD) + " trailing",
+    # Texts that close the brackets of whoever encloses them.
+    json.dumps(GOOD) + ",0]", json.dumps(GOOD) + ",0] trailing", json.dumps([GOOD]) + ",0] [", json.dumps(GOOD) + ',"b":0}',
+    json.dumps(GOOD) + ',0],"b":0}', json.dumps({**GOOD, "note": "],0]}"}),
     "5", "null", "true", '"pedido"', "[]", "{}", "", "   ", "[5]", "[[{}]]",
     json.dumps([GOOD, 5]),
     json.dumps({"unrelated": 1}),
