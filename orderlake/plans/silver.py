@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import dimensions, quality, silver as silver_ops, zones
 from orderlake.schema import SILVER_COLUMNS
-from orderlake.sources import catalog, files, layers, messages, tables
-from orderlake.workspace import fresh_folder
+from orderlake.sources import catalog, files, layers, messages, partitions, tables
+from orderlake.workspace import fresh_folder, materialize
 
 
 def silver_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,15 +45,24 @@ def file_bronze_with_times(lines: DataFrame) -> DataFrame:
     return messages.explode_orders(judged, ["file_name", "line_no", "file_modified_at"], keep=~F.col("blank"))
 
 
-def create_silver_table(spark: SparkSession, silver: DataFrame, table: str, location: str) -> str:
-    """A catalog table of silver orders that export files can be merged into."""
-    layers.overwrite_layer(silver_ops.mergeable_silver(silver), location)
-    return catalog.register_layer(spark, table, location)
+def create_silver_table(spark: SparkSession, silver: DataFrame, table: str, location: str, rows: int = partitions.BUCKET_ROWS) -> str:
+    """A catalog table of silver orders, about so many, that export files can be merged into."""
+    partitions.create_bucketed(spark, table, silver_ops.MERGEABLE_COLUMNS, location, rows)
+    written = partitions.write_buckets(silver_ops.mergeable_silver(silver), table, f"{location}/first")
+    partitions.switch_partitions(spark, table, partitions.BUCKET, partitions.distinct_values(written.select(partitions.BUCKET)), f"{location}/first")
+    return table
 
 
 def merge_files_into_silver(spark: SparkSession, table: str, lines: DataFrame, location: str) -> None:
-    """Merge the orders of export files into the silver table; its files then lie in `location`."""
-    catalog.replace_rows(silver_ops.upsert_file_versions(spark.table(table), file_bronze_with_times(lines)), table, location)
+    """Merge the orders of export files into the silver table.
+
+    Only the buckets that these orders fall into are read and written anew, to `location`.
+    """
+    filed = materialize(file_bronze_with_times(lines))
+    buckets = partitions.touched_buckets(table, silver_ops.keyed_orders(filed).select("order_key"))
+    before = partitions.read_partitions(spark, table, partitions.BUCKET, buckets).drop(partitions.BUCKET)
+    partitions.write_buckets(silver_ops.upsert_file_versions(before, filed), table, location)
+    partitions.switch_partitions(spark, table, partitions.BUCKET, buckets, location)
 
 
 # --- runnable jobs -----------------------------------------------------------
@@ -68,9 +77,10 @@ def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
 def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Create a silver table from the messages, merge the export files into it, read it."""
     work = fresh_folder(spark, "silver")
-    table = create_silver_table(spark, silver_from_folder(spark, folder), f"silver.orders_{work[-12:]}", f"{work}/messages")
+    received = tables.messages(spark, folder).count()
+    table = create_silver_table(spark, silver_from_folder(spark, folder), f"silver.orders_{work[-12:]}", f"{work}/messages", received)
     merge_files_into_silver(spark, table, tables.file_lines(spark, folder), f"{work}/merged")
-    return catalog.table_select(spark, table).drop("file_version")
+    return catalog.table_select(spark, table).drop("file_version", partitions.BUCKET)
 
 
 def silver_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:

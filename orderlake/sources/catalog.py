@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _quote(identifier: str) -> str:
+def quote(identifier: str) -> str:
     return ".".join(f"`{part}`" for part in identifier.split("."))
 
 
 def create_database(spark: SparkSession, name: str) -> str:
     """Create a database if absent; repeating it is harmless."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}")
     return name.lower()
 
 
@@ -33,7 +33,7 @@ def publish_table(df: DataFrame, name: str, path: str | None = None) -> str:
 
 def table_select(spark: SparkSession, name: str) -> DataFrame:
     """Every row and column of a catalog table, read through SQL."""
-    return spark.sql(f"SELECT * FROM {_quote(name)}")
+    return spark.sql(f"SELECT * FROM {quote(name)}")
 
 
 def describe_columns(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +51,7 @@ def register_layer(spark: SparkSession, table: str, location: str) -> str:
     """Expose a Parquet layer as an external catalog table (if not yet registered)."""
     if "." in table:
         create_database(spark, table.split(".")[0])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} USING parquet LOCATION '{location}'")
     return table
 
 
@@ -75,7 +75,7 @@ def replace_rows(df: DataFrame, table: str, new_location: str) -> None:
 
 def switch_location(spark: SparkSession, table: str, location: str) -> None:
     """Let a table have the rows at `location`, with one catalog update."""
-    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
 
 

@@ -19,10 +19,9 @@ from orderlake.operators.quality import LATE_THRESHOLD_SECONDS
 from orderlake.operators.silver import silver_orders
 from orderlake.schema import MESSAGE_BRONZE_COLUMNS, SILVER_COLUMNS
 from orderlake.streaming.ingest import start_query
-from orderlake.streaming.logs import has_batches, read_combined, read_log, write_batch
-
-#: A copy of an order is recognised if it arrives within so many days of the first.
-REPEAT_DAYS = 8
+from orderlake.streaming.logs import read_combined, write_batch
+from orderlake.streaming.seen import without_seen
+from orderlake.workspace import materialize
 
 DEDUP_COLUMNS = [c for c in SILVER_COLUMNS if c != "copies"]
 
@@ -55,18 +54,14 @@ def bronze_stream(spark: SparkSession, bronze_root: str, files_per_batch: int |
 def start_dedup(bronze: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Log the first arrival of every order, once.
 
-    A micro-batch is reduced to one row per order, and orders that the log has
-    from the last `REPEAT_DAYS` days of arrival are left out.  Only that part
-    of the log is read.
+    A micro-batch is reduced to one row per order, and orders that any earlier
+    batch has are left out, however long ago that was.
     """
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        firsts = silver_orders(batch, "received_at").drop("copies")
-        if has_batches(batch.sparkSession, out_path):
-            oldest = batch.agg((F.min("received_at") - F.expr(f"INTERVAL {REPEAT_DAYS} DAYS")).alias("t")).first()["t"]
-            seen = read_log(batch.sparkSession, out_path).where(F.col("received_at") >= F.lit(oldest).cast("timestamp_ntz"))
-            firsts = firsts.join(seen.select("order_key"), "order_key", "left_anti")
-        write_batch(firsts, out_path, batch_id)
+        # Several searches of the index use these rows.
+        firsts = materialize(silver_orders(batch, "received_at").drop("copies"))
+        write_batch(without_seen(firsts, out_path, batch_id), out_path, batch_id)
 
     return start_query(bronze.writeStream.foreachBatch(add_new), checkpoint, available_now)
 

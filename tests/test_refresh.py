@@ -6,7 +6,7 @@ import pytest
 
 from orderlake.operators import analytics, zones
 from orderlake.plans import refresh, silver
-from orderlake.sources import catalog, tables
+from orderlake.sources import partitions, tables
 from orderlake.sources.messages import bronze_orders
 from orderlake.streaming.logs import read_log
 from orderlake.workspace import fresh_folder
@@ -31,20 +31,35 @@ def test_runs_in_any_order_and_repeated_after_a_failure(spark, odd_dir, expected
     refresh.refresh_layers(lake, *parts[0], areas, 0)
     with monkeypatch.context() as failing:
         # The run breaks off after gold was changed.
-        failing.setattr(catalog, "switch_location", _fail_for(lake.silver, catalog.switch_location))
+        failing.setattr(refresh, "switch_partitions", _fail_for(lake.silver, refresh.switch_partitions))
         with pytest.raises(OSError):
             refresh.refresh_layers(lake, *parts[1], areas, 1)
     for _ in range(2):
         refresh.refresh_layers(lake, *parts[1], areas, 1)
-        assert rows_of(catalog.table_select(spark, lake.gold)) == expected
+        assert rows_of(spark.table(lake.gold).select("area_id", "day", "orders", "quantity", "customers")) == expected
     landed = read_log(spark, f"{work}/bronze/messages")
     assert landed.count() == bronze_orders(received).count()
 
 
 def _fail_for(failing, switch):
-    def switch_or_fail(spark, table, location):
+    def switch_or_fail(spark, table, *rest):
         if table == failing:
             raise OSError("made-up failure")
-        switch(spark, table, location)
+        switch(spark, table, *rest)
 
     return switch_or_fail
+
+
+def test_a_small_run_rewrites_little(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(partitions, "BUCKET_ROWS", 100)
+    received, lines, areas = tables.messages(spark, odd_dir), tables.file_lines(spark, odd_dir), tables.areas(spark, odd_dir)
+    work = fresh_folder(spark, "lake")
+    lake = refresh.create_lake(spark, work, f"orders_{work[-12:]}", received.count())
+    by_time = received.orderBy("received_at", "message_id")
+    late = by_time.offset(received.count() - 5)
+    files = lambda table: set(spark.table(table).inputFiles())
+    refresh.refresh_layers(lake, received.join(late, "message_id", "left_anti"), lines.where("false"), areas, 0)
+    before = {table: files(table) for table in (lake.silver, lake.located, lake.gold)}
+    refresh.refresh_layers(lake, late, lines.where("false"), areas, 1)
+    for table, old in before.items():
+        assert len(old) > 30 and 0 < len(old - files(table)) <= 6, table

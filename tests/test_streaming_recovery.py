@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.sequences import customer_order_sessions
 from orderlake.schema import MESSAGE_SCHEMA
-from orderlake.streaming import ingest, logs, orders, sessions
+from orderlake.streaming import ingest, logs, orders, seen, sessions
 from tests.conftest import rows_of
 
 START = datetime(2026, 3, 2, 8)
@@ -92,16 +92,36 @@ def test_far_dates_and_large_ids_pass(spark, feed):
 
 
 def test_long_log_is_combined(spark, feed, monkeypatch):
-    monkeypatch.setattr(logs, "COMBINE_EVERY", 2)
+    monkeypatch.setattr(logs, "FAN", 2)
     times = [0, 50, 29, 70, 120, 100]
     for number, minute in enumerate(times):
         date = f"{START + timedelta(minutes=minute)}"
         feed.land([_message(number, f"k{number}", date, minutes=number), _message(100 + number, "same", date, 8, number)])
         feed.ingest()
         feed.follow()
-    assert len(os.listdir(feed.path("sessions/_combined"))) >= 2
+    spans = [name for name in os.listdir(feed.path("sessions/_combined")) if name[0] not in "_."]
+    assert sorted(spans) == ["000000000000-000000000002", "000000000000-000000000004", "000000000002-000000000004"]
     silver = orders.read_silver(spark, feed.path("silver"))
     assert [r.copies for r in silver.where("order_key = 'same'").collect()] == [6]
     assert rows_of(sessions.read_customer_sessions(spark, feed.path("sessions"))) == rows_of(customer_order_sessions(silver))
     volume = orders.read_sliding_volume(spark, feed.path("sliding"))
     assert volume.agg(F.sum("orders")).first()[0] == 4 * 7
+
+
+def test_copies_are_found_after_any_time(spark, feed, monkeypatch):
+    monkeypatch.setattr(logs, "FAN", 2)
+    monkeypatch.setattr(seen, "BUCKET_KEYS", 5)
+    months = 43_200
+    for number in range(5):
+        fresh = [_message(100 * number + k, f"k{number}-{k}", "no time", minutes=number * months) for k in range(20)]
+        copies = [_message(100 * number + 50 + k, f"K{earlier}-3 ", "no time", minutes=number * months) for k, earlier in enumerate(range(number))]
+        feed.land(fresh + copies)
+        feed.ingest()
+        orders.start_dedup(orders.bronze_stream(spark, feed.path("bronze")), feed.path("dedup"), feed.path("ck2")).awaitTermination()
+    found = orders.read_dedup(spark, feed.path("dedup"))
+    assert rows_of(found.select("order_key")) == sorted((f"k{n}-{k}",) for n in range(5) for k in range(20))
+    # 80 keys lie in 16 buckets; a batch with one old order reads hardly more than its bucket.
+    (table,), end = logs.tables_over(spark, feed.path("dedup/_seen"))
+    keys = spark.createDataFrame([("k0-3",), ("new",)], "order_key string")
+    own = {r.bucket for r in spark.read.parquet(f"{table}/keys").where("order_key = 'k0-3'").collect()}
+    assert end == 4 and own <= set(seen.buckets_to_read(keys, table)) and len(seen.buckets_to_read(keys, table)) <= 2
