@@ -9,18 +9,55 @@ rather than a window over the file, so one huge file never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders_json import accept_repeated_keys, enclosed_json, judge_order_text, only_value, strip_space
 from orderlake.sources.messages import PARSE_STAGE, explode_orders, rejected_reason
+from orderlake.workspace import materialize
 
 BOM = "\ufeff"
 
+#: What `number_lines` needs to know of each line, besides its text in `value`.
+LINE_PLACE = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+
 #: Kinds of non-null JSON values that decide a column's type.
 VALUE_KINDS = ("integer", "fraction", "boolean", "text", "nested")
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """`file_path`, `line_no` and `line` of text lines that many tasks read from parts of the same files.
+
+    `lines` has `value` and the columns of `LINE_PLACE`, as Spark's text reader
+    gives them with a line feed as separator, and must come out the same each
+    time it is computed.  A task has the lines of a part in order, so a line's
+    number is its place there plus the lines of the file's earlier parts.  The
+    reader drops a byte-order mark; where the file is longer than its lines by
+    one, the first line gets it back.
+    """
+    part = ["file_path", "file_block_start"]
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    own_bytes = F.octet_length("value") + 1
+    parts = placed.groupBy(*part).agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.sum(own_bytes).alias("bytes"), F.first("file_size").alias("file_size")
+    )
+    # One row per part of a file, so even a large file has few.
+    in_file = Window.partitionBy("file_path")
+    earlier = F.sum("n").over(in_file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1))
+    has_mark = F.max("file_size").over(in_file) - F.sum("bytes").over(in_file) >= 2
+    offsets = parts.select(*part, (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"), has_mark.alias("has_mark"))
+    numbered = placed.join(offsets, part).withColumn("line_no", F.col("at") + F.col("shift"))
+    line = F.when((F.col("line_no") == 1) & F.col("has_mark"), F.concat(F.lit(BOM), "value")).otherwise(F.col("value"))
+    return numbered.select("file_path", "line_no", line.alias("line"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of all text files under `path`; large files are read by many tasks."""
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    # How files are cut may differ from one scan to the next.
+    return number_lines(materialize(raw.select("value", *LINE_PLACE)))
+
+
 def clean_line(line):
     """Drop one leading byte-order mark and one trailing CR."""
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")

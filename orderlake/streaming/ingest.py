@@ -113,36 +113,34 @@ def read_quarantine_rate(spark: SparkSession, rate_root: str) -> DataFrame:
 
 
 def export_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Export files dropped under `landing` as (file_name, line_no, line) rows.
+    """Lines of export files dropped under `landing`, each with its place and the `file_name` relative to `landing`.
 
-    Each file is read whole and split on LF only, so a CR ending a line and a
-    leading byte-order mark stay part of the line text; `file_name` is the
-    path relative to `landing`.
+    Lines end with LF only, so a CR ending a line stays part of its text.  Large
+    files are read by many tasks.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.load(landing)
     root = landing.split(":", 1)[-1] if "://" not in landing else landing.split("://", 1)[-1]
     root = root.rstrip("/") + "/"
     relative = F.split(F.col("_metadata.file_path"), re.escape(root), 2).getItem(1)
-    lines = raw.select(relative.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return reader.load(landing).select("value", *files.LINE_PLACE, relative.alias("file_name"))
 
 
 def start_file_drop_ingest(lines: DataFrame, bronze_root: str, quarantine_root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Append each dropped file's valid orders to bronze once; rejected lines to quarantine."""
 
-    def land(judged: DataFrame, batch_id: int) -> None:
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        numbered = files.number_lines(batch.drop("file_path").withColumnRenamed("file_name", "file_path"))
+        judged = files.judge_lines(numbered.withColumnRenamed("file_path", "file_name")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(files.bronze_from_judged_lines(judged), bronze_root, batch_id)
             write_batch(files.quarantine_from_judged_lines(judged), quarantine_root, batch_id)
         finally:
             judged.unpersist()
 
-    return start_query(files.judge_lines(lines).writeStream.foreachBatch(land), checkpoint, available_now)
+    return start_query(lines.writeStream.foreachBatch(land), checkpoint, available_now)
 
 
 def read_file_drop_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:

@@ -106,3 +106,25 @@ def test_inferred_types_match_python(lines):
     want = {k: rule(v) for k, v in kinds.items()}
     got = {(r.file_name, r.column_name): r.data_type for r in files.infer_file_schema(lines).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("ends", ["\n", ""])
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path, ends):
+    # Made-up lines of very different lengths, with marks, carriage returns and blank lines.
+    texts = {name: [f"{name}{k}" + "é" * (k * 37 % 400) + "\r" * (k % 2) if k % 9 else "" for k in range(1, 900)] for name in "ab"}
+    texts |= {"c": ["\ufeff# export"], "d": ["\ufeff{}", "x", ""], "e": ["x"]}
+    (tmp_path / "sub").mkdir()
+    for name, lines in texts.items():
+        (tmp_path / "sub" / name).write_text("\n".join(lines) + ends, encoding="utf-8", newline="")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = files.read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {(r.file_path[-1], r.line_no): r.line for r in rows}
+    want = {(name, k): line for name, lines in texts.items() for k, line in enumerate(lines, 1)}
+    if not ends:
+        # Nothing stands behind the last separator.
+        del want["d", 3]
+    assert len(rows) == len(want) and got == want
