@@ -292,43 +292,84 @@ def boundary_distance(edges: Column, px: Column, py: Column) -> Column:
     return F.array_min(F.transform(edges, lambda e: _segment_distance(e, px, py)))
 
 
-def trapezoids_of(edges: Column) -> Column:
-    """An area cut into trapezoids with level sides, with their plane areas.
+_SIDE = "struct<x1:double,y1:double,x2:double,y2:double>"
+_TRAPEZOID = f"y1:double,y2:double,left1:double,left2:double,right1:double,right2:double,left:{_SIDE},right:{_SIDE}"
 
-    Each part is cut at the heights of its vertices.  Between two heights its
-    edges don't meet, and every second gap between them is inside.
-    """
-    def at(e: Column, y: Column) -> Column:
-        share = (y - e["y1"]) / (e["y2"] - e["y1"])
-        return F.when(share == 1, e["x2"]).otherwise(e["x1"] + share * (e["x2"] - e["x1"]))
-
-    def between(own: Column, low: Column, high: Column) -> Column:
-        spans = F.filter(own, lambda e: (F.least(e["y1"], e["y2"]) <= low) & (F.greatest(e["y1"], e["y2"]) >= high))
-        sides = F.array_sort(
-            F.transform(spans, lambda e: F.struct((at(e, low) + at(e, high)).alias("middle"), at(e, low).alias("low"), at(e, high).alias("high")))
-        )
-        gaps = F.transform(
-            sides,
-            lambda left, i: F.struct(
-                low.alias("y1"),
-                high.alias("y2"),
-                left["low"].alias("left1"),
-                left["high"].alias("left2"),
-                F.get(sides, i + 1)["low"].alias("right1"),
-                F.get(sides, i + 1)["high"].alias("right2"),
-                ((F.get(sides, i + 1)["middle"] - left["middle"]) / 2 * (high - low)).alias("area"),
-            ),
-        )
-        return F.filter(gaps, lambda gap, i: (i % 2 == 0) & (gap["area"] > 0))
+#: Trapezoids with what a draw needs: the slot's own one counts with chance `share`, else number `other`.
+SLOTS_TYPE = f"array<struct<share:double,other:int,{_TRAPEZOID}>>"
 
-    def part(number: Column) -> Column:
-        own = F.filter(edges, lambda e: e["part"] == number)
-        heights = F.array_sort(F.array_distinct(F.transform(own, lambda e: e["y1"])))
-        return F.flatten(
-            F.transform(F.slice(heights, 2, F.size(heights)), lambda high, i: between(own, F.get(heights, i), high))
-        )
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.try_element_at(edges, F.lit(-1))["part"]), part))
+def _cut_part(edges: list[tuple]) -> list[tuple]:
+    """A part cut into trapezoids with level sides, each with its plane area first.
+
+    Between the heights of two vertices that follow each other edges don't
+    meet, and every second gap between them is inside.  A gap between the same
+    two edges over several heights is one trapezoid.
+    """
+    def at(e: tuple, y: float) -> float:
+        x1, y1, x2, y2 = e
+        share = (y - y1) / (y2 - y1)
+        return x2 if share == 1 else x1 + share * (x2 - x1)
+
+    found, spanning, since = [], [], {}
+    rising = sorted((e for e in edges if e[1] != e[3]), key=lambda e: min(e[1], e[3]), reverse=True)
+    heights = sorted({e[1] for e in edges})
+    for low, high in zip(heights, [*heights[1:], None]):
+        spanning = [e for e in spanning if max(e[1], e[3]) > low]
+        while rising and min(rising[-1][1], rising[-1][3]) <= low:
+            spanning.append(rising.pop())
+        middle = low if high is None else (low + high) / 2
+        sides = sorted(spanning, key=lambda e: at(e, middle))
+        gaps = {pair: since.get(pair, low) for pair in zip(sides[::2], sides[1::2])}
+        for (left, right), start in since.items():
+            if (left, right) not in gaps:
+                corners = at(left, start), at(left, low), at(right, start), at(right, low)
+                if (area := (corners[2] - corners[0] + corners[3] - corners[1]) / 2 * (low - start)) > 0:
+                    found.append((area, start, low, *corners, left, right))
+        since = gaps
+    return found
+
+
+def _aliases(weights: list[float]) -> list[tuple[float, int]]:
+    """For each slot the share of its own item and the item that fills the rest, so that slots are equally likely."""
+    mean = sum(weights) / len(weights) if weights else 0
+    left = [w / mean for w in weights]
+    out = [(1.0, i) for i in range(len(weights))]
+    small, large = [i for i, w in enumerate(left) if w < 1], [i for i, w in enumerate(left) if w >= 1]
+    while small and large:
+        i, k = small.pop(), large[-1]
+        out[i] = left[i], k
+        left[k] -= 1 - left[i]
+        if left[k] < 1:
+            small.append(large.pop())
+    return out
+
+
+def _slots(areas: pd.Series) -> pd.Series:
+    names = [part.split(":")[0] for part in _TRAPEZOID.replace(_SIDE, "").split(",")]
+    side = lambda e: dict(zip(("x1", "y1", "x2", "y2"), e))
+    out = []
+    for edges in areas:
+        parts = {}
+        for e in edges:
+            parts.setdefault(e["part"], []).append((e["x1"], e["y1"], e["x2"], e["y2"]))
+        cut = [t for part in parts.values() for t in _cut_part(part)]
+        shapes = [dict(zip(names, (*t[1:7], side(t[7]), side(t[8])))) for t in cut]
+        out.append([{"share": share, "other": other, **t} for (share, other), t in zip(_aliases([t[0] for t in cut]), shapes)])
+    return pd.Series(out)
+
+
+def trapezoid_slots(edges: Column) -> Column:
+    """An area cut into trapezoids, as an alias table: one of equally likely slots and one more number choose a trapezoid by its size."""
+    return F.pandas_udf(_slots, SLOTS_TYPE)(edges)
+
+
+def between_sides(t: Column, px: Column, py: Column) -> Column:
+    """Whether a point lies strictly between the heights and the two edges that bound a trapezoid."""
+    left, right = _cross(t["left"], px, py), _cross(t["right"], px, py)
+    rises = lambda e: e["y2"] > e["y1"]
+    beside = (left != 0) & (right != 0) & ((left < 0) == rises(t["left"])) & ((right > 0) == rises(t["right"]))
+    return (py > t["y1"]) & (py < t["y2"]) & beside
 
 
 def point_in_trapezoid(t: Column, up: Column, along: Column) -> Column:

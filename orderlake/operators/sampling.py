@@ -4,9 +4,10 @@ Work is spread by index, never by request: a request for n rows becomes
 ceil(n / CHUNK) chunk rows, which are repartitioned and only then expanded,
 so one large request is generated by many tasks.
 
-Areas are cut into trapezoids once.  A point picks one of them by area and
-then a place inside it, so narrow areas cost no more than others.  The few
-draws that rounding puts on an edge are repeated.
+Areas are cut into trapezoids once.  A point picks one of them by size, in
+constant time, and then a place inside it, so narrow areas and those with many
+vertices cost no more than others.  The few draws that rounding puts on an edge
+are repeated.
 
 Dimension keys are drawn uniformly over table rows, with replacement: the
 rows are numbered 0..N-1 without a global sort (hash buckets sized from the
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.geometry import point_in_trapezoid, strictly_inside, trapezoids_of
+from orderlake.functions.geometry import between_sides, point_in_trapezoid, strictly_inside, trapezoid_slots
 from orderlake.functions.random import uniform, uniform_int, uuid4
 from orderlake.workspace import materialize
 
@@ -27,6 +28,8 @@ CHUNK = 4096
 # Dimension numbering: hash buckets of about this many rows, at least MIN_BUCKETS.
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 64
+# So many trapezoids, some 200 bytes each, may be sent to every task; more are joined by key.
+SENT_SLOTS = 200_000
 # Draws for a point until it is strictly inside; one is enough but for rounding.
 DRAWS = 4
 
@@ -43,34 +46,22 @@ def expand_indexes(requests: DataFrame, count_col: str, index_col: str) -> DataF
     return spread.withColumn(index_col, F.explode(F.sequence(start, end))).drop("_chunk")
 
 
-def with_trapezoids(usable: DataFrame) -> DataFrame:
-    """Areas with their trapezoids and the running sums of their plane areas."""
-    cut = usable.withColumn("trapezoids", trapezoids_of(F.col("edges")))
-    sums = F.transform(
-        "trapezoids", lambda _, i: F.aggregate(F.slice("trapezoids", F.lit(1), i + 1), F.lit(0.0), lambda total, t: total + t["area"])
-    )
-    return materialize(cut.withColumn("sums", sums))
-
+def _trapezoid_table(usable: DataFrame) -> DataFrame:
+    """One row per area and slot: the slot's own trapezoid, its share, the other one and the area's number of slots."""
+    cut = usable.select("area_id", trapezoid_slots(F.col("edges")).alias("slots"))
+    own = materialize(cut.select("area_id", F.size("slots").alias("n_slots"), F.posexplode("slots").alias("slot", "own")))
+    others = own.select("area_id", F.col("slot").alias("number"), F.col("own").alias("other"))
+    return materialize(own.withColumn("number", F.col("own.other")).join(others, ["area_id", "number"]).drop("number"))
 
-def _point_in_area(seed: Column, index: Column) -> Column:
-    """The point (x, y) of row `index`: the first draw strictly inside, else the middle of a trapezoid."""
-    def chosen(j: int) -> Column:
-        at = uniform(seed, "trapezoid", index, j) * F.element_at("sums", -1)
-        return F.get("trapezoids", F.least(F.size(F.filter("sums", lambda total: total <= at)), F.size("sums") - 1))
 
+def _point(trapezoid: Column, seed: Column, index: Column) -> Column:
+    """The point (x, y) of row `index`: the first draw strictly inside the trapezoid, else its middle."""
     def draw(j: int) -> Column:
         # Lambda variables hold what is drawn, so that it is computed once.
-        up, along = uniform(seed, "point_y", index, j), uniform(seed, "point_x", index, j)
-        drawn = F.array(F.struct(chosen(j).alias("t"), up.alias("up"), along.alias("along")))
-        points = F.transform(drawn, lambda d: point_in_trapezoid(d["t"], d["up"], d["along"]))
-        return F.get(F.filter(points, lambda p: strictly_inside(F.col("edges"), p["x"], p["y"])), 0)
-
-    return F.coalesce(*(draw(j) for j in range(DRAWS)), point_in_trapezoid(chosen(0), F.lit(0.5), F.lit(0.5)))
+        point = point_in_trapezoid(trapezoid, uniform(seed, "point_y", index, j), uniform(seed, "point_x", index, j))
+        return F.get(F.filter(F.array(point), lambda p: between_sides(trapezoid, p["x"], p["y"])), 0)
 
-
-def usable_requests(requests: DataFrame, usable: DataFrame) -> DataFrame:
-    """Requests joined to their usable area; unusable ones drop out here."""
-    return requests.join(usable, "area_id")
+    return F.coalesce(*(draw(j) for j in range(DRAWS)), point_in_trapezoid(trapezoid, F.lit(0.5), F.lit(0.5)))
 
 
 def unusable_requests(requests: DataFrame, areas: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -85,11 +76,22 @@ def unusable_requests(requests: DataFrame, areas: DataFrame, reasons: DataFrame)
 
 
 def sample_area_points(requests: DataFrame, usable: DataFrame) -> DataFrame:
-    """Exactly n_orders points per usable request, uniform and strictly inside its area."""
-    work = usable_requests(requests, with_trapezoids(usable))
+    """Exactly n_orders points per usable request, uniform and strictly inside its area.
+
+    Points travel without shapes.  Each draws a slot of its area's alias table
+    and joins with it, so its cost doesn't depend on the number of vertices.
+    """
+    table = _trapezoid_table(usable)
+    slots = table.groupBy("area_id").agg(F.max("n_slots").alias("n_slots"))
+    work = requests.select("request_id", "area_id", "n_orders", "replay_key").join(slots, "area_id")
     rows = expand_indexes(work, "n_orders", "point_index")
-    point = _point_in_area(F.col("replay_key"), F.col("point_index"))
-    return rows.select("request_id", "point_index", point.alias("p")).select(
+    seed, index = F.col("replay_key"), F.col("point_index")
+    rows = rows.withColumn("slot", F.floor(uniform(seed, "slot", index) * F.col("n_slots")).cast("int")).drop("n_slots")
+    if table.count() <= SENT_SLOTS:
+        table = F.broadcast(table)
+    chosen = F.when(uniform(seed, "share", index) < F.col("own.share"), F.col("own")).otherwise(F.col("other"))
+    placed = rows.join(table, ["area_id", "slot"]).select("request_id", "replay_key", "point_index", chosen.alias("trapezoid"))
+    return placed.select("request_id", "point_index", _point(F.col("trapezoid"), seed, index).alias("p")).select(
         "request_id", "point_index", F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )
 

@@ -77,6 +77,22 @@ def test_slivers_are_no_harder_than_other_areas(spark):
     assert all(0 < p.x < 1 and p.x < p.y < p.x * 1.00001 for p in points)
 
 
+def test_areas_with_many_vertices(spark, monkeypatch):
+    # A disc with 10,000 vertices, every second one further out; all trapezoids are joined by key.
+    monkeypatch.setattr(sampling, "SENT_SLOTS", 0)
+    disc = [((1 + k % 2 / 100) * math.cos(k * math.pi / 5_000), (1 + k % 2 / 100) * math.sin(k * math.pi / 5_000)) for k in range(10_000)]
+    geometry = polygon_wkb([[*disc, disc[0]]]).hex()
+    area = spark.createDataFrame([(1, "1", "disc", datetime(2026, 1, 1), geometry)], "area_id long, postal_code string, area_name string, updated_at timestamp, geometry string")
+    request = spark.createDataFrame([(1, 1, 5_000, 3)], "request_id long, area_id long, n_orders long, replay_key long")
+    points = sampling.sample_area_points(request, zones.usable_areas(area)).collect()
+    assert len(points) == 5_000 and all(strictly_inside([[[*disc, disc[0]]]], p.x, p.y) for p in points[:50])
+    whole = 5_000 * 1.01 * math.sin(math.pi / 5_000)
+    for radius in (0.3, 0.7):
+        share = math.pi * radius**2 / whole
+        found = sum(math.hypot(p.x, p.y) < radius for p in points) / 5_000
+        assert abs(found - share) < 4 * math.sqrt(share * (1 - share) / 5_000)
+
+
 def test_dimension_draws_weigh_repeated_rows(spark):
     dim = spark.createDataFrame([(5,), (5,), (900,)], "customer_id long")
     draws = sampling.sample_dimension_keys(dim, n=30_000, seed=3).collect()
