@@ -54,14 +54,18 @@ def _trapezoid_table(usable: DataFrame) -> DataFrame:
     return materialize(own.withColumn("number", F.col("own.other")).join(others, ["area_id", "number"]).drop("number"))
 
 
-def _point(trapezoid: Column, seed: Column, index: Column) -> Column:
-    """The point (x, y) of row `index`: the first draw strictly inside the trapezoid, else its middle."""
-    def draw(j: int) -> Column:
-        # Lambda variables hold what is drawn, so that it is computed once.
-        point = point_in_trapezoid(trapezoid, uniform(seed, "point_y", index, j), uniform(seed, "point_x", index, j))
-        return F.get(F.filter(F.array(point), lambda p: between_sides(trapezoid, p["x"], p["y"])), 0)
+def _draw(seed: Column, index: Column, j: int) -> Column:
+    """Draw number j for a place in the trapezoid of row `index`."""
+    return point_in_trapezoid(F.col("trapezoid"), uniform(seed, "point_y", index, j), uniform(seed, "point_x", index, j))
 
-    return F.coalesce(*(draw(j) for j in range(DRAWS)), point_in_trapezoid(trapezoid, F.lit(0.5), F.lit(0.5)))
+
+def _inside_or_again(point: Column, seed: Column, index: Column) -> Column:
+    """The first draw, or a later one if that isn't strictly inside the trapezoid, else its middle."""
+    inside = lambda p: between_sides(F.col("trapezoid"), p["x"], p["y"])
+    # Lambda variables hold later draws, so that each is computed once; hardly any row needs them.
+    again = [F.get(F.filter(F.array(_draw(seed, index, j)), inside), 0) for j in range(1, DRAWS)]
+    middle = point_in_trapezoid(F.col("trapezoid"), F.lit(0.5), F.lit(0.5))
+    return F.when(inside(point), point).otherwise(F.coalesce(*again, middle))
 
 
 def unusable_requests(requests: DataFrame, areas: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -91,9 +95,8 @@ def sample_area_points(requests: DataFrame, usable: DataFrame) -> DataFrame:
         table = F.broadcast(table)
     chosen = F.when(uniform(seed, "share", index) < F.col("own.share"), F.col("own")).otherwise(F.col("other"))
     placed = rows.join(table, ["area_id", "slot"]).select("request_id", "replay_key", "point_index", chosen.alias("trapezoid"))
-    return placed.select("request_id", "point_index", _point(F.col("trapezoid"), seed, index).alias("p")).select(
-        "request_id", "point_index", F.col("p.x").alias("x"), F.col("p.y").alias("y")
-    )
+    drawn = placed.withColumn("p", _draw(seed, index, 0)).withColumn("p", _inside_or_again(F.col("p"), seed, index))
+    return drawn.select("request_id", "point_index", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
 
 
 def number_rows(dimension: DataFrame, order_cols: list[str],
