@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import dimensions, quality, silver as silver_ops, zones
+from orderlake.operators import dimensions, layout, quality, silver as silver_ops, zones
 from orderlake.schema import SILVER_COLUMNS
 from orderlake.sources import catalog, files, layers, messages, partitions, tables
 from orderlake.workspace import fresh_folder, materialize
@@ -88,6 +88,13 @@ def silver_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     return layers.scan_layer(spark, path).select(*SILVER_COLUMNS, "day")
 
 
+def silver_spatial_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver in files by place and time; returns each order with the file that has it."""
+    written = silver_orders(spark, folder)
+    path = layout.write_by_place_and_time(written, fresh_folder(spark, "silver_by_place"))
+    return spark.read.parquet(path).select(*SILVER_COLUMNS, F.col("_metadata.file_name").alias("data_file"))
+
+
 def customer_current(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.customer_current(tables.customers(spark, folder))
 
