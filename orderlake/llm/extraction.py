@@ -15,7 +15,9 @@ so that an article isn't taken for a notice because it was fetched many times.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -61,25 +63,38 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Nodes below this importance are cut, if so many pages of the host have them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.4, 10
 
+#: Characters from which an article in a container such as a sidebar is more than a teaser.
+TEASER = 200
+
 #: Share of the texts, against the layout, in a node's importance.
 TEXT_SHARE = 0.9
 
 
+@lru_cache(10_000)
+def _names(label: str, whole: bool) -> frozenset[str]:
+    """The parts of all class names and ids that tell what a container is; with `whole`, the names as they are."""
+    parts = [{name} if whole else set(re.split(r"[_-]+", name)) for name in label.split()]
+    return frozenset().union(*(p for p in parts if not p & DESCRIBING))
+
+
 class _Page(HTMLParser):
-    """Reads a page into blocks of text: their node, whether it is in the article and set aside, and the text.
+    """Reads a page into blocks of text, each with its node and the number of its article element, 0 outside.
 
-    A container may be set aside by its name alone though it wraps the whole
-    page, so an article element inside it counts again, as `WRAPPED`.
+    Elements set aside give no text, also those within a line.  A container may
+    be set aside by its name alone though it wraps the whole page, so article
+    elements inside it count again, as `wrapped`.
     """
 
-    ARTICLE, WRAPPED = 1, 2
     BY_NAME, SURELY = 1, 2
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, int, int, str]] = []
+        self.blocks: list[tuple[int, int, str]] = []
+        self.articles = 0
+        self.wrapped: set[int] = set()
         self.layout: dict[int, list[str]] = {}
         self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, node, in an article, aside
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where tags are in `open`
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -88,44 +103,52 @@ class _Page(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             # Text belongs to the container of its paragraph or heading.
-            _, node, article, aside = self.open[-1]
-            self.blocks.append((node, article, aside, text))
+            _, node, article, _ = self.open[-1]
+            self.blocks.append((node, article, text))
         self.text = []
 
     def leave(self, place: int) -> None:
         if any(tag in BLOCKS for tag, *_ in self.open[place:]):
             self.end_block()
+        for tag, *_ in self.open[place:]:
+            self.places[tag].pop()
         del self.open[place:]
 
-    def last(self, tags: set[str], within: set[str] = frozenset()) -> int:
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place][0] in tags:
-                return place
-            if self.open[place][0] in within:
-                break
-        return 0
+    def last(self, tags: Iterable[str], within: Iterable[str] = ()) -> int:
+        """The place of the innermost of these open elements, if none of `within` is further in; else 0."""
+        place, places = 0, self.places
+        for tag in tags:
+            if tag in places and (own := places[tag]) and own[-1] > place:
+                place = own[-1]
+        if place and any(tag in places and (own := places[tag]) and own[-1] > place for tag in within):
+            return 0
+        return place
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag not in IN_HEAD and tag != "head" and (place := self.last({"head"})):
+        if tag not in IN_HEAD and tag != "head" and (place := self.last(("head",))):
             self.leave(place)
         if tag in BLOCKS:
             self.end_block()
-            if place := self.last({"p"}, {"td", "th", "button", "object"}):
+            if place := self.last(("p",), ("td", "th", "button", "object")):
                 self.leave(place)
-        if place := self.last(ENDED_BY.get(tag, set()), {"ul", "ol", "dl", "table"}):
+        if tag in ENDED_BY and (place := self.last(ENDED_BY[tag], ("ul", "ol", "dl", "table"))):
             self.leave(place)
         if tag in VOID:
             self.text.append(" ")
             return
         named = dict(attributes)
-        label = f"{named.get('class') or ''} {named.get('id') or ''}".lower()
+        label = f"{named.get('class') or ''} {named.get('id') or ''}".lower() if attributes else ""
         _, node, article, aside = self.open[-1]
         main = tag in ("article", "main")
         whole = main or tag in ("html", "body")
-        parts = [{name} if whole else set(re.split(r"[_-]+", name)) for name in label.split()]
-        names = set().union(*(p for p in parts if not p & DESCRIBING))
+        names = _names(label, whole)
+        if main and not article:
+            self.articles += 1
+            article = self.articles
+            if aside == self.BY_NAME:
+                self.wrapped.add(article)
         if main and aside == self.BY_NAME:
-            article, aside = self.WRAPPED, 0
+            aside = 0
         if tag in ASIDE_TAGS or "hidden" in named or names & OTHER_ARTICLES or (not article and tag == "header"):
             aside = self.SURELY
         elif names & ASIDE_NAMES or (not article and "header" in names):
@@ -134,27 +157,36 @@ class _Page(HTMLParser):
             self.layout.setdefault(node, []).append(tag)
             if tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
                 node = xxhash.xxh64_intdigest(f"{node} {tag} {' '.join(sorted(label.split()))}") >> 1
-        self.open.append((tag, node, article or int(main), aside))
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, node, article, aside))
 
     def handle_endtag(self, tag: str) -> None:
-        if place := self.last({tag}):
+        if place := self.last((tag,)):
             self.leave(place)
         elif tag in BLOCKS:
             self.end_block()
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not self.open[-1][3]:
+            self.text.append(data)
 
 
 def main_text(html: str, cut: set[int] = frozenset()) -> str:
     """The page's blocks joined by line breaks, without branches set aside and the nodes in `cut` outside articles.
 
-    Of a page with an article element only what is inside counts.  Articles in
-    containers whose names set them aside count instead if they are longer.
+    Of a page with article elements only what is inside counts, unless more
+    text stands outside.  Beside other articles, a short one in a container
+    whose name sets it aside is a teaser and goes.
     """
-    found = [(article, text) for node, article, aside, text in _Page(html).blocks if not aside and (article or node not in cut)]
-    rest, articles, wrapped = ("\n".join(text for a, text in found if a == kind) for kind in (0, _Page.ARTICLE, _Page.WRAPPED))
-    return max(articles or rest, wrapped, key=len)
+    page = _Page(html)
+    found = [(article, text) for node, article, text in page.blocks if article or node not in cut]
+    size = Counter()
+    for article, text in found:
+        size[article] += len(text)
+    teasers = {a for a in page.wrapped if size[a] < TEASER} if size.keys() - page.wrapped - {0} else set()
+    own = sum(n for article, n in size.items() if article and article not in teasers)
+    left_out = teasers | ({0} if own >= size[0] else set())
+    return "\n".join(text for article, text in found if article not in left_out)
 
 
 def _site_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +195,7 @@ def _site_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found = set()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = _Page(html)
-            texts = [(node, text) for node, _, aside, text in page.blocks if not aside]
+            texts = [(node, text) for node, _, text in page.blocks]
             content = xxhash.xxh64_intdigest("\n".join(text for _, text in texts)) >> 1
             features = {(node, "text", xxhash.xxh64_intdigest(text) >> 1) for node, text in texts}
             nodes = {node for node, _ in texts}

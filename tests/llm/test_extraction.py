@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from orderlake.llm.extraction import extract_text, main_text
 
 
@@ -30,6 +32,27 @@ def test_wrappers_named_after_their_parts():
     assert main_text("<p>The story.</p><div class='related widget'><article>A teaser of another story.</article></div>") == "The story."
 
 
+def test_parts_within_a_line_go():
+    # Made-up parts of a paragraph that are no text of it.
+    for part in ("<script>var x=1;</script>", "<style>p{}</style>", "<svg><text>x</text></svg>", "<noscript>On!</noscript>", "<button>Buy</button>", "<span class='advert'>Buy</span>"):
+        assert main_text(f"<p>Hello {part}world</p>") == "Hello world"
+        assert main_text(f"<article><p>Hello {part}</article>") == "Hello"
+
+
+def test_all_articles_stay_in_page_order():
+    long = "A long story. " * 20
+    wrapped = f"<div class='sidebar-left'><article><p>{long}</article></div>"
+    assert main_text(f"<article><p>First.</article>{wrapped}<article>Last.</article>") == f"First.\n{long.strip()}\nLast."
+    assert main_text(f"<article>A teaser.</article><div><p>{long}<p>Its end.</div>") == f"A teaser.\n{long.strip()}\nIts end."
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.perf_counter()
+    assert main_text("<div>" * 100_000 + "Deep") == "Deep"
+    assert main_text("<p><b>x" * 50_000).count("x") == 50_000
+    assert time.perf_counter() - start < 20
+
+
 def test_site_wide_text_is_cut(spark):
     # Made-up pages whose unnamed box says the same everywhere.
     rows = [(k, f"http://a.net/{k}", f"<div><p>Page {k} tells story {k * k}.</div><div class=q7><p>Join us today!</div>") for k in range(30)]
