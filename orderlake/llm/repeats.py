@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import split_by_ids, stored
+from orderlake.llm.tables import split_by_ids, stored, word_array
 from orderlake.llm.words import Words, blocks, kept_texts, least_ahead, mix, runs, split_words
 
 WINDOW = 50
@@ -72,8 +73,12 @@ def _deep_nodes(length: int):
             row = np.searchsorted(words.first, first, "right") - 1
             edges = prefixes[first], prefixes[first + length - length // 2]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(e.view(np.int64)) for e in edges), batch["doc_id"].take(pa.array(row)), pa.array((first - words.first[row]).astype(np.int32))],
-                ["edge1", "edge2", "doc_id", "at"],
+                [
+                    *(pa.array(e.view(np.int64)) for e in edges),
+                    *(batch[c].take(pa.array(row)) for c in ("doc_id", "version")),
+                    pa.array((first - words.first[row]).astype(np.int32)),
+                ],
+                ["edge1", "edge2", "doc_id", "version", "at"],
             )
 
     return descend
@@ -88,7 +93,7 @@ def _without_passages(length: int):
             edges = np.zeros(len(words.start) + 1, np.int32)
             np.add.at(edges, first, 1)
             np.add.at(edges, first + length, -1)
-            kept = kept_texts(words, np.cumsum(edges[:-1]) == 0)
+            kept = pc.if_else(pc.is_valid(batch["text"]), kept_texts(words, np.cumsum(edges[:-1]) == 0), None)
             yield pa.RecordBatch.from_arrays([kept, batch["text"], batch["row"]], ["text", "old_text", "row"])
 
     return remove
@@ -102,7 +107,7 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     space behind it; all passages are judged on the texts as given.  Returns all
     rows and columns of `docs` with the remaining `text`, and `old_text`.  Null
     texts stay null.  Rows of the same `doc_id` don't remove each other's words;
-    their passages count as one document's, and those texts must be equal.
+    their passages count as one document's, also if the texts differ.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.drop("old_text")
@@ -120,18 +125,25 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     )
     # Only documents with a shared prefix are read on; the row keeps their other columns apart.
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
-    followed = stored(split_by_ids(rows, branches)[0].join(branches, "doc_id"), "repeats")
+    # Rows of one `doc_id` may have different texts, each with passages of its own.
+    followed = split_by_ids(rows, branches)[0].join(branches, "doc_id").withColumn("version", F.xxhash64("text"))
+    followed = stored(followed, "repeats")
 
-    passages = followed.select("doc_id", "text", "prefixes").mapInArrow(_deep_nodes(length), f"edge1 long, edge2 long, doc_id {key}, at int")
+    passages = followed.select("doc_id", "version", "text", "prefixes").mapInArrow(
+        _deep_nodes(length), f"edge1 long, edge2 long, doc_id {key}, version long, at int"
+    )
     nodes = passages.groupBy("edge1", "edge2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     # A table of its own lets Spark split the passages of a hot node among tasks.
     later = passages.join(stored(nodes, "repeats"), ["edge1", "edge2"]).where("doc_id > owner")
-    starts = stored(later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")), "repeats")
+    starts = stored(later.groupBy("doc_id").agg(F.collect_set(F.struct("version", "at")).alias("starts")), "repeats")
+    own = F.transform(F.filter("starts", lambda s: s["version"] == F.col("version")), lambda s: s["at"]).alias("starts")
 
     row_type = rows.schema["row"].dataType.simpleString()
-    cut = followed.join(starts, "doc_id").select("text", "starts", "row").mapInArrow(_without_passages(length), f"text string, old_text string, row {row_type}")
+    cut = followed.join(starts, "doc_id").select("text", own, "row").mapInArrow(_without_passages(length), f"text string, old_text string, row {row_type}")
     others = split_by_ids(rows, copies.unionByName(starts.select("doc_id")))[1]
-    emptied = split_by_ids(rows, copies)[0].select(F.lit("").alias("text"), F.col("text").alias("old_text"), "row")
+    # Other rows of such a `doc_id` are too short for a passage.
+    left = F.when(F.size(word_array(F.col("text"))) < length, F.col("text")).otherwise("")
+    emptied = split_by_ids(rows, copies)[0].select(left.alias("text"), F.col("text").alias("old_text"), "row")
     kept = others.select("text", F.col("text").alias("old_text"), "row").unionByName(emptied).unionByName(cut)
     columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     return kept.select(*columns, "old_text")

@@ -114,6 +114,17 @@ def test_repeats_equal_brute_force(docs, texts):
         assert gone or r.text == r.old_text
 
 
+def test_repeats_of_rows_with_one_id(spark, texts):
+    # Made-up rows: one id with a long, a short and another long text, which repeat an earlier document in different places.
+    words = texts[81].split()[1:2000]
+    say = lambda a, b: " ".join(words[a:b])
+    own = f"own start {say(500, 560)} own end"
+    rows = [(1, say(0, 300)), (2, f"{say(1000, 1400)} {say(100, 200)}"), (2, "short"), (2, f"{say(20, 80)} new"), (2, own), (3, own), (2, None), (3, "few"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, "-" if r.text is None else " ".join(r.text.split())) for r in remove_repeats(docs).collect())
+    assert found == sorted([(1, say(0, 300)), (2, say(1000, 1400)), (2, "short"), (2, "new"), (2, own), (3, ""), (2, "-"), (3, "few"), (3, "-")])
+
+
 def test_contamination_equals_brute_force(spark, docs, texts):
     items = [(1, " ".join(texts[15].split()[3:40])), (2, texts[60]), (2, "A, b; C"), (None, "one"), (4, None), (5, "..."), (6, "a b c")]
     tests = defaultdict(set)
