@@ -22,7 +22,7 @@ def _nearest(centres: list[tuple[float, float]]):
     for i, (cx, cy) in enumerate(centres):
         d = (x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))
         scored.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
-    return F.least(*scored)["i"]
+    return F.least(*scored)["i"] if len(scored) > 1 else F.lit(0)
 
 
 def kmeans(points: DataFrame, initial: list[tuple[float, float]], max_rounds: int = 100) -> DataFrame:

@@ -149,3 +149,9 @@ def test_sequences_do_not_depend_on_bucket_width(silver, unit):
     assert sorted(sequences.customer_order_gaps(silver, bucket_unit=unit).collect()) == gaps
     running = sorted(sequences.customer_running_quantity(silver).collect())
     assert sorted(sequences.customer_running_quantity(silver, bucket_unit=unit).collect()) == running
+
+
+def test_kmeans_of_few_points(spark):
+    one = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
+    assert [tuple(r)[:4] for r in kmeans(one, [(1.0, 2.0)]).collect()] == [(0, 1.0, 2.0, 1)]
+    assert kmeans(one.where("false"), []).collect() == []
