@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.dimensions import valid_at
+from orderlake.operators.as_of import valid_at
 
 
 def _quantity():
@@ -42,7 +42,7 @@ def order_facts(zoned: DataFrame, customer_history: DataFrame, employee_history:
     employee = {"role": "role", "home_area_id": "employee_home_area_id"}
     orders = zoned.select("order_key", "order_ts", "area_id", "customer_id", "employee_id", "quantity_products")
     with_customer = valid_at(orders, customer_history, "customer_id", "order_ts", customer)
-    return valid_at(with_customer, employee_history, "employee_id", "order_ts", employee).select(
+    return valid_at(with_customer, employee_history, "employee_id", "order_ts", employee, times=orders).select(
         "order_key", "order_ts", "area_id", "customer_id", *customer.values(), "employee_id", *employee.values(), "quantity_products"
     )
 

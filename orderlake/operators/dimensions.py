@@ -74,17 +74,6 @@ def employee_history(employees: DataFrame) -> DataFrame:
     )
 
 
-def valid_at(rows: DataFrame, history: DataFrame, key: str, time: str, values: dict[str, str]) -> DataFrame:
-    """`rows` plus columns of the version of `key` that was valid at `time`, null if none was.
-
-    `values` maps history columns to their new names.  An entity's intervals
-    don't overlap, so each row meets one version at most.
-    """
-    versions = history.select(F.col(key).alias("_key"), "valid_from", "valid_to", *[F.col(c).alias(n) for c, n in values.items()])
-    valid = (F.col("valid_from") <= F.col(time)) & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
-    return rows.join(versions, (F.col(key) == F.col("_key")) & valid, "left").drop("_key", "valid_from", "valid_to")
-
-
 def employee_current(employees: DataFrame) -> DataFrame:
     """One current row per employee_id: latest updated_at, then greatest home_area_id."""
     return _resolve_employee_versions(employees, ["employee_id"])

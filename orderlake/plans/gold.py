@@ -33,7 +33,9 @@ def order_facts_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Wide order table with the customer and employee data valid at order time, written to the gold layer."""
     customers = dimensions.customer_history(tables.customers(spark, folder))
     employees = dimensions.employee_history(tables.employees(spark, folder))
-    facts = analytics.order_facts(zoned_silver(spark, folder), customers, employees)
+    # Written first, as the merges read keys and times apart from whole rows.
+    located = layers.overwrite_layer(zoned_silver(spark, folder), fresh_folder(spark, "located-orders"))
+    facts = analytics.order_facts(layers.scan_layer(spark, located), customers, employees)
     return layers.scan_layer(spark, layers.overwrite_layer(facts, fresh_folder(spark, "gold")))
 
 
