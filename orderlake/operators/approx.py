@@ -2,13 +2,15 @@
 
 * distinct customers per day: HyperLogLog sketches (mergeable across days);
 * order-size quantiles per zone: Greenwald-Khanna style `percentile_approx`;
-* heavy-hitter customers: an exact aggregate with map-side combining, whose
-  per-task state is one counter per distinct key in that task;
+* heavy-hitter customers: mergeable frequent-items sketches with a fixed number
+  of counters;
 * stratified sample: an independent, seeded coin per order.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from orderlake.functions.random import uniform
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Error of a frequent-items sketch: at most 3.5 / counters of all rows.
+SKETCH_ERROR = 3.5
 
 
 def daily_customer_sketches(silver: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -49,17 +53,21 @@ def approx_zone_quantity_quantiles(zoned: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def heavy_hitter_customers(silver: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_hitter_customers(silver: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Customers holding at least `share` of the orders with a customer id.
 
-    Counting is a partial aggregate (one counter per key per task, merged
-    after the shuffle), so a customer with a third of all orders costs one
-    counter, not one task.  The total is a scalar subquery, not a join.
+    Each task keeps a frequent-items sketch, and these are merged, so memory
+    depends on `error` alone and no row is shuffled.  Estimates are never below
+    the true count and at most `error` of all orders above it: no customer with
+    the share is missed, and none with less than `share - error` is reported.
     """
-    rows = silver.where(F.col("customer_id").isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_est"))
-    return counts.where(F.col("orders_est") >= total * F.lit(share))
+    counters = 2 ** math.ceil(math.log2(SKETCH_ERROR / error))
+    # No more customers than this can reach the share by their estimates.
+    most = math.ceil(1 / (share - error))
+    # A sketch fills three quarters of its counters.
+    top = F.expr(f"approx_top_k(customer_id, {most}, {counters * 3 // 4})")
+    found = silver.where(F.col("customer_id").isNotNull()).agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return found.select("total", F.inline("top").alias("customer_id", "orders_est")).where(F.col("orders_est") >= F.col("total") * share).drop("total")
 
 
 def stratified_order_sample(zoned: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -155,3 +155,17 @@ def test_kmeans_of_few_points(spark):
     one = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
     assert [tuple(r)[:4] for r in kmeans(one, [(1.0, 2.0)]).collect()] == [(0, 1.0, 2.0, 1)]
     assert kmeans(one.where("false"), []).collect() == []
+
+
+def test_heavy_hitters_keep_their_bounds(spark):
+    """Three heavy customers among 200,000 with few orders each, and one just below the bound."""
+    # Made-up orders: 10%, 2%, 1% and 0.85% of 400,000 rows.
+    heavy = {1: 40_000, 2: 8_000, 3: 4_000, 4: 3_400}
+    rows = spark.range(400_000 - sum(heavy.values())).selectExpr("1000 + id % 200000 AS customer_id")
+    for customer, orders in heavy.items():
+        rows = rows.unionByName(spark.range(orders).selectExpr(f"{customer}L AS customer_id"))
+    silver = rows.unionByName(spark.range(5_000).selectExpr("CAST(null AS bigint) AS customer_id")).repartition(16)
+    found = {r.customer_id: r.orders_est for r in approx.heavy_hitter_customers(silver).collect()}
+    assert found.keys() == {1, 2, 3}
+    assert all(0 <= found[c] - heavy[c] <= 400 for c in found)
+    assert approx.heavy_hitter_customers(silver.limit(0)).isEmpty()
