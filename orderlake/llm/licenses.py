@@ -1,15 +1,17 @@
-"""Finds licence notices in texts, word by word and by conditional compression.
+"""Finds out which licences texts are under, by conditional compression.
 
-Sentences that speak of licences or rights are compared with known notices, also
-if they run over several lines or stand in a comment of source code.  A licence is
-named if the whole wording of one of its notices is there.  A sentence without any
-whole notice is compressed once alone and once with each notice as a raw zstandard
-dictionary; the notice that saves most bytes is the closest one.
+Parts of a text that speak of licences or rights are compressed with each licence's
+wording as a raw zstandard dictionary.  The more bytes a licence saves, the closer
+the part is to it.  The licences are then compared word by word, closest first: one
+is named if a telling passage of its text is there without a difference, or if the
+part states its name as the licence.  If none is, the closest one is given as similar.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,124 +21,159 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.licence_texts import LICENCES, Licence
 from orderlake.llm.words import blocks
 
-_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, {}"
-
-#: Notices by licence identifier: what works say of their licence, and how the licences' own texts begin.
-NOTICES = (
-    ("AGPL-3.0", _GNU.format("Affero General Public License", "either version 3 of the License")),
-    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-2.0", _GNU.format("General Public License", "either version 2 of the License")),
-    ("GPL-2.0", _GNU.format("General Public License", "version 2")),
-    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", _GNU.format("General Public License", "either version 3 of the License")),
-    ("GPL-3.0", _GNU.format("General Public License", "version 3")),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("LGPL-2.1", _GNU.format("Lesser General Public License", "either version 2.1 of the License")),
-    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
-    ("LGPL-3.0", _GNU.format("Lesser General Public License", "either version 3 of the License")),
-    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("MPL-2.0", "Mozilla Public License Version 2.0"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("all-rights-reserved", "All rights reserved."),
+#: What a part of a text must contain to be compared.
+SIGNS = (
+    r"(?i)licen[cs]|rights\s+reserved|redistribution|permission\s+(?:is|to)|written\s+permission|unencumbered|creative\s+commons"
+    r"|\b(?:[al]?gpl|mpl|cc0|cc.by)"
 )
 
-#: What a text and what a sentence must contain to be compared.
-TEXT_SIGNS = r"(?i)licen[cs]|reserved|redistribution|permission|unencumbered|creative"
-SIGNS = r"(?i)licen[cs]|rights\s+reserved|redistribution|permission\s+(is|to)|unencumbered|creative\s+commons"
+#: Least share that a similar licence saves of the bytes that the usual phrases leave of a part.
+LEAST_SAVED = 0.25
 
-#: Least share of its bytes that a close notice saves a sentence.
-LEAST_SAVED = 0.3
+#: Words kept on each side of a sign, more than any telling passage has.
+AROUND = 40
 
-#: Marks of comments and quotes before a line.
+#: What is looked at before a name, in characters, to see if it is stated or turned down.
+BEFORE = 300
+
+#: Phrases that state a licence, whichever it is.
+_PHRASES = ("This project is licensed under the terms of the {}.", "Released under the {}, version", "SPDX-License-Identifier: {}")
+
+# Marks of comments and quotes before a line.
 _MARKS = re.compile(r"(?://+|#+|/?\*+/?|--+>?|;+|%+|<!--+|>+|dnl\b|rem\b)[ \t]*", re.I)
 _SENTENCE_END = re.compile(r"\n\s*\n|(?<=[.!?])\s+(?=[A-Z])")
+_SIGN = re.compile(SIGNS)
 _WORD = re.compile(r"\w+")
+_TURNED_DOWN = re.compile(r"\b(?:not|never|no longer|isn t|aren t|wasn t|cannot|nor|instead of|rather than)(?! only\b)(?:(?! but\b) \w+){0,7} ?$")
+_STATED = re.compile(r"^(?:the |gnu )*$|\b(?:under|licen[cs]e[sd]?|identifier|terms of)\b")
+_IDENTIFIED = re.compile(r"\b(?:under|licen[cs]e[sd]?|identifier)(?: the)?(?: [^.]{1,60} (?:or|and))? $")
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+def _words(text: str) -> str:
+    return " ".join(_WORD.findall(text.lower()))
 
 
-_WHOLE = [(name, f" {' '.join(_words(text))} ") for name, text in NOTICES]
+_PASSAGES = [re.compile("|".join(rf"\b{_words(p)}\b" for p in licence.passages) or "(?!)") for licence in LICENCES]
+_NAMES = [re.compile(rf"\b(?:{'|'.join(licence.patterns) or '(?!)'})\b") for licence in LICENCES]
+_IDENTIFIERS = [re.compile(rf"\b{_words(licence.name)}\b") for licence in LICENCES]
 
 
-def _sentences(text: str) -> list[str]:
-    """The text without comment marks, cut at blank lines and the ends of sentences."""
-    lines = (line.strip() for line in text.split("\n"))
-    return _SENTENCE_END.split("\n".join(line[m.end() :] if (m := _MARKS.match(line)) else line for line in lines))
+@lru_cache(maxsize=1)
+def _compressors() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
+    """Compressors that know nothing, only the usual phrases, and the wording of each licence within them."""
+
+    def knowing(*texts: str) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(" ".join(texts).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=known)
+
+    def wording(licence: Licence) -> zstandard.ZstdCompressor:
+        named = (phrase.format(title) for phrase in _PHRASES for title in (*licence.titles, licence.name))
+        return knowing(*licence.passages, licence.rest, *named)
+
+    phrases = knowing(*(phrase.format("License") for phrase in _PHRASES))
+    return zstandard.ZstdCompressor(level=9, write_content_size=False), phrases, [wording(licence) for licence in LICENCES]
+
+
+def _parts(sentence: str) -> Iterator[str]:
+    """The words around the signs in a sentence; near ones in one part."""
+    starts = [word.start() for word in re.finditer(r"\S+", sentence)]
+    low = high = 0
+    for sign in _SIGN.finditer(sentence):
+        word = bisect_right(starts, sign.start())
+        if word - AROUND > high:
+            if high:
+                yield sentence[starts[low] : starts[high]]
+            low = word - AROUND
+        high = min(word + AROUND, len(starts) - 1)
+    yield sentence[starts[low] :] if high == len(starts) - 1 else sentence[starts[low] : starts[high]]
+
+
+def _stated(k: int, words: str) -> bool | None:
+    """Whether the words put a work under licence number k: None if they don't name it, False if they turn it down."""
+    if _PASSAGES[k].search(words):
+        return True
+    answer = None
+    for names, stated in ((_NAMES[k], _STATED), (_IDENTIFIERS[k], _IDENTIFIED)):
+        for name in names.finditer(words):
+            before = words[max(name.start() - BEFORE, 0) : name.start()]
+            if _TURNED_DOWN.search(before):
+                answer = False
+            elif stated.search(before):
+                return True
+    return answer
+
+
+def _compare(part: str) -> tuple[frozenset[str], frozenset[str]]:
+    alone, phrases, given = _compressors()
+    data = " ".join(part.split()).encode("utf-8", "replace")
+    size = len(alone.compress(data))
+    ranked = sorted((len(compressor.compress(data)), k) for k, compressor in enumerate(given))
+    words = _words(part)
+    answers = {k: _stated(k, words) for left, k in ranked if left < size}
+    named = frozenset(LICENCES[k].name for k, answer in answers.items() if answer)
+    least, closest = ranked[0]
+    usual = min(size, len(phrases.compress(data)))
+    if named or False in answers.values() or usual - least < LEAST_SAVED * usual:
+        return named, frozenset()
+    return named, frozenset([LICENCES[closest].name])
 
 
-@lru_cache(maxsize=1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
-    options = {"level": 9, "write_content_size": False}
-    raw = [zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, text in NOTICES]
-    return zstandard.ZstdCompressor(**options), [zstandard.ZstdCompressor(dict_data=d, **options) for d in raw]
+_compare_short = lru_cache(maxsize=10_000)(_compare)
 
 
-def _closest(sentence: str) -> str | None:
-    """The licence whose notice is close to the sentence."""
-    alone, given = _compressors()
-    data = sentence.encode("utf-8", "replace")
-    size = len(alone.compress(data))
-    least, closest = min((len(c.compress(data)), k) for k, c in enumerate(given))
-    return NOTICES[closest][0] if size - least >= LEAST_SAVED * size else None
+def _sentences(text: str) -> list[str]:
+    """The text without comment marks, cut at blank lines and the ends of sentences."""
+    lines = (line.strip() for line in text.split("\n"))
+    return _SENTENCE_END.split("\n".join(line[m.end() :] if (m := _MARKS.match(line)) else line for line in lines))
 
 
-@lru_cache(maxsize=10_000)
-def find_notices(sentence: str) -> tuple[frozenset[str], frozenset[str]]:
-    """The licences whose notices a sentence holds, and without any those whose notices are close to it.
+def find_licences(sentence: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The licences that a sentence states, and without any the one whose wording is close to it.
 
     Lines without a full stop, as in lists, may be sentences of their own, so
     they are also compared one by one.
     """
-    words = f" {' '.join(_words(sentence))} "
-    if named := frozenset(name for name, notice in _WHOLE if notice in words):
-        return named, frozenset()
-    parts = {" ".join(sentence.split()), *(line.strip() for line in sentence.split("\n") if re.search(SIGNS, line))}
-    return named, frozenset(filter(None, map(_closest, parts)))
+    lines = [line for line in sentence.split("\n") if _SIGN.search(line)] if "\n" in sentence else []
+    parts = {part for own in (sentence, *lines) if _SIGN.search(own) for part in _parts(own)}
+    found = [_compare_short(part) if len(part) < 2_000 else _compare(part) for part in parts]
+    named = frozenset().union(*(names for names, _ in found))
+    return named, frozenset() if named else frozenset().union(*(names for _, names in found))
+
+
+def scan_text(text: str) -> tuple[int, list[str], list[str]]:
+    """The number of sentences compared, the licences stated and those that are only similar."""
+    found = [find_licences(sentence) for sentence in _sentences(text) if _SIGN.search(sentence)]
+    stated = Counter(name for names, _ in found for name in names)
+    similar = {name for _, names in found for name in names} - stated.keys()
+    # The three-clause text is the two-clause text and one sentence more.
+    if stated["BSD-2-Clause"] <= stated["BSD-3-Clause"]:
+        del stated["BSD-2-Clause"]
+    return len(found), sorted(stated), sorted(similar)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licences named in each row's whole `text`.
+    """Licences stated in each row's whole `text`.
 
-    Returns `doc_id`, `n_notices` (sentences compared), `licenses` (those whose
-    notice is there in full) and `similar` (those that only resemble one), both
-    sorted and without repeats.  Null and empty texts name none; repeated rows
-    are scanned each for itself.
+    Returns `doc_id`, `n_notices` (sentences compared), `licenses` (those that the
+    text states) and `similar` (those whose wording is only close to a sentence),
+    both sorted and without repeats.  Licences that a text turns down ("not under
+    the ...") are in neither.  Null and empty texts state none; repeated rows are
+    scanned each for itself.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sign = re.compile(SIGNS)
         for batch in blocks(batches, "text"):
-            counts, named, similar = [0] * batch.num_rows, [[]] * batch.num_rows, [[]] * batch.num_rows
-            with_sign = pc.fill_null(pc.match_substring_regex(batch["text"], TEXT_SIGNS), False)
+            found = [(0, [], [])] * batch.num_rows
+            with_sign = pc.fill_null(pc.match_substring_regex(batch["text"], SIGNS), False)
             for row in pc.indices_nonzero(with_sign).to_pylist():
-                sentences = [s.strip() for s in _sentences(batch["text"][row].as_py()) if sign.search(s)]
-                found = [find_notices(s) for s in sentences]
-                counts[row] = len(found)
-                named[row] = sorted({name for names, _ in found for name in names})
-                similar[row] = sorted({name for _, names in found for name in names})
+                found[row] = scan_text(batch["text"][row].as_py())
+            counts, stated, similar = zip(*found) if found else ((), (), ())
             texts = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(named, texts), pa.array(similar, texts)],
+                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(stated, texts), pa.array(similar, texts)],
                 ["doc_id", "n_notices", "licenses", "similar"],
             )
 
