@@ -1,9 +1,9 @@
 """Service areas: decoding, bounds, usability, and locating points in areas.
 
-Locating points uses a grid-cell index.  Every usable area is listed under
-each grid cell its bounding box touches; a point looks up its own cell with an
-equi-join and tests strict containment only against the few areas listed
-there.  The index is broadcast only when its number of edges is under a
+Locating points uses a grid-cell index.  A cell lists the areas that cover it
+whole, which need no further test, and those with an edge through it, with the
+few edges that decide about points there; a point looks up its own cell with an
+equi-join.  The index is broadcast only when its number of edges is under a
 checked bound; beyond that the planner picks a shuffle join, and AQE splits cells
 that hold many points.  There is no cross join and no (point, area) pair
 explosion: each point meets one index row.
@@ -23,7 +23,8 @@ from orderlake.workspace import materialize
 CITY_AREA_ID = 0
 # Edges over all grid cells that the broadcast side of a join may have; 48 bytes each.
 MAX_BROADCAST_EDGES = 2_000_000
-CELLS_PER_SIDE = 16
+# Cells along the longest side of an area: at least so many, more for areas with many edges.
+CELLS_PER_SIDE, MOST_CELLS_PER_SIDE = 16, 256
 
 _AREA_COLUMNS = ["area_id", "postal_code", "area_name"]
 
@@ -100,27 +101,49 @@ def zones(areas: DataFrame) -> DataFrame:
     return usable_areas(areas).where(F.col("area_id") != CITY_AREA_ID)
 
 
+def _listed_in_cells(usable: DataFrame, cell: float) -> DataFrame:
+    """Each area `a` with each grid cell that it covers or has an edge through.
+
+    Containment follows a ray towards +x, so only edges at a cell's height and
+    not left of it count there.  Where no edge passes, the cell's centre decides
+    for the whole cell: `a.whole` is set and no edge is kept.
+    """
+    # A little wider than the cells, for rounding.
+    margin = cell * 1e-6
+    low = lambda column: F.col(column) * F.lit(cell) - margin
+    high = lambda column: (F.col(column) + 1) * F.lit(cell) + margin
+    across = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / cell), F.floor(F.col(high) / cell)))
+    level = lambda e: (F.greatest(e["y1"], e["y2"]) >= low("cell_y")) & (F.least(e["y1"], e["y2"]) <= high("cell_y"))
+    onward = lambda e: F.greatest(e["x1"], e["x2"]) >= low("cell_x")
+    # Unlike a plain column, an exploded one isn't computed again wherever it is used.
+    once = lambda column: F.explode(F.array(column))
+    rows = usable.withColumn("cell_y", across("min_y", "max_y")).withColumn("edges", once(F.filter("edges", level)))
+    cells = rows.withColumn("cell_x", across("min_x", "max_x")).withColumn("edges", once(F.filter("edges", onward)))
+    passed = F.exists("edges", lambda e: F.least(e["x1"], e["x2"]) <= high("cell_x"))
+    centre = ((F.col("cell_x") + 0.5) * cell, (F.col("cell_y") + 0.5) * cell)
+    covered = F.when(F.col("passed"), False).otherwise(strictly_inside(F.col("edges"), *centre))
+    marked = cells.withColumn("passed", once(passed)).withColumn("whole", once(covered)).where(F.col("passed") | F.col("whole"))
+    kept = F.when(F.col("whole"), F.slice("edges", 1, 0)).otherwise(F.col("edges")).alias("edges")
+    return marked.select("cell_x", "cell_y", F.struct("area_id", "whole", "min_x", "min_y", "max_x", "max_y", kept).alias("a"))
+
+
 class AreaIndex:
     """Grid-cell index over a set of usable areas."""
 
     def __init__(self, usable: DataFrame, cells_per_side: int = CELLS_PER_SIDE):
-        extent = usable.agg(
-            F.max(F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))).alias("e")
-        ).first()["e"]
-        self.cell = (extent / cells_per_side) if extent else 1.0
-        cell = F.lit(self.cell)
-        listed = usable.select(
-            F.explode(F.sequence(F.floor(F.col("min_x") / cell), F.floor(F.col("max_x") / cell))).alias("cell_x"),
-            F.sequence(F.floor(F.col("min_y") / cell), F.floor(F.col("max_y") / cell)).alias("ys"),
-            F.struct("area_id", "min_x", "min_y", "max_x", "max_y", "edges").alias("a"),
-        ).select("cell_x", F.explode("ys").alias("cell_y"), "a")
+        size = usable.agg(
+            F.max(F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))).alias("extent"), F.max(F.size("edges")).alias("edges")
+        ).first()
+        side = max(cells_per_side, min(math.isqrt(size["edges"] or 0), MOST_CELLS_PER_SIDE))
+        self.cell = (size["extent"] / side) if size["extent"] else 1.0
+        listed = _listed_in_cells(usable, self.cell)
         index = materialize(listed.groupBy("cell_x", "cell_y").agg(F.collect_list("a").alias("areas")))
         edges = F.aggregate("areas", F.lit(0), lambda n, a: n + F.size(a["edges"]))
         small = (index.agg(F.sum(edges)).first()[0] or 0) <= MAX_BROADCAST_EDGES
         self.table = F.broadcast(index) if small else index
 
     def with_areas(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        """`points` plus `areas`: those whose bounding box touches the point's grid cell."""
+        """`points` plus `areas`: those that cover the point's grid cell or have an edge through it."""
         cell = F.lit(self.cell)
         keyed = points.withColumn("_cx", F.floor(F.col(x) / cell)).withColumn("_cy", F.floor(F.col(y) / cell))
         table = self.table.withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy")
@@ -135,9 +158,7 @@ class AreaIndex:
         """The smallest area_id among `areas` that strictly contains the point."""
         hits = F.filter(
             F.col("areas"),
-            lambda a: px.between(a["min_x"], a["max_x"])
-            & py.between(a["min_y"], a["max_y"])
-            & strictly_inside(a["edges"], px, py),
+            lambda a: a["whole"] | (px.between(a["min_x"], a["max_x"]) & py.between(a["min_y"], a["max_y"]) & strictly_inside(a["edges"], px, py)),
         )
         return F.array_min(F.transform(hits, lambda a: a["area_id"]))
 
