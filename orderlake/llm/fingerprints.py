@@ -142,7 +142,8 @@ def _links_of_groups(fingerprints: DataFrame) -> DataFrame:
     crowded = stored(resting.groupBy("start", "met").count().where(F.col("count") > CROWD).select("start", "met"), "fingerprints")
     calm = resting.join(crowded, ["start", "met"], "left_anti").select("start", "met", F.col("bits").alias("other"), F.col("group").alias("b"))
     near = _all_chains_hold(F.col("bits").bitwiseXOR(F.col("other")), F.col("start"))
-    pairs = calm.join(seeking, ["start", "met"]).where((F.col("group") != F.col("b")) & near).select(F.col("group").alias("a"), "b")
+    # A fingerprint seeks dozens of places, so these rows outgrow the table that Spark judges them by: they must not be broadcast.
+    pairs = calm.hint("merge").join(seeking.hint("merge"), ["start", "met"]).where((F.col("group") != F.col("b")) & near).select(F.col("group").alias("a"), "b")
 
     in_crowd = stored(seeking.join(crowded, ["start", "met"], "left_semi").select("bits", "group").distinct(), "fingerprints")
     # Bit 64 stands for turning none.

@@ -10,6 +10,7 @@ import xxhash
 
 from orderlake.llm import fingerprints
 from orderlake.llm.components import components
+from orderlake.llm.tables import stored
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -75,3 +76,9 @@ def test_long_texts_count_every_run(spark):
     text = "one two three four " * 40_000
     (row,) = fingerprints.link_near_fingerprints(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert row.fingerprint == f"{_plain_fingerprint(text):016x}"
+
+
+def test_places_sought_by_each_fingerprint_are_not_broadcast(spark):
+    few = stored(spark.createDataFrame([(1, 1), (2, 2)], "bits long, group long"), "fingerprints")
+    plan = fingerprints._links_of_groups(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [start" in plan
