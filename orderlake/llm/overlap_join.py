@@ -36,6 +36,9 @@ PERCENT = 80
 #: this many times the mean set size of such shingles, so they can be sent to all tasks.
 FREQUENT = 1000
 
+#: 64-bit words in the bitmap of a set.
+BITMAP = 32
+
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and hashes of the distinct shingles of each text, in this order."""
@@ -107,6 +110,24 @@ def _first_shingles(width: int, frequent: Broadcast):
     return choose
 
 
+def _bitmaps(width: int):
+    """Size of each text's set and a bitmap in which each of its shingles sets one bit."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            rows, found = _shingles(batch["text"], width)
+            at = np.unique(rows * (64 * BITMAP) + (mix(found) % np.uint64(64 * BITMAP)).astype(np.int64))
+            word, first = np.unique(at // 64, return_index=True)
+            bits = np.zeros(batch.num_rows * BITMAP, np.uint64)
+            if len(at):
+                bits[word] = np.bitwise_or.reduceat(np.uint64(1) << (at % 64).astype(np.uint64), first)
+            offsets = np.arange(batch.num_rows + 1) * BITMAP
+            bitmaps = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bits.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.bincount(rows, minlength=batch.num_rows)), bitmaps], ["doc_id", "size", "bits"])
+
+    return draw
+
+
 def _whole_sets(width: int):
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -128,10 +149,32 @@ def _may_be_similar(shared: Column, a: Column, b: Column) -> Column:
     return (100 + PERCENT) * most >= PERCENT * (a + b)
 
 
+def _of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of all documents in some pairs."""
+    return split_by_ids(texts, stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "overlap"))[0]
+
+
+def _not_ruled_out(pairs: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """The pairs `a`, `b` that may be similar by their bitmaps.
+
+    Each bit that only one of two sets has stands for a shingle, at least, that the other lacks.
+    """
+    bitmaps = stored(_of_pairs(pairs, texts).mapInArrow(_bitmaps(WIDTH), f"doc_id {key}, size long, bits array<long>"), "overlap")
+    of = lambda name: bitmaps.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
+    word = lambda name, k: F.get(f"bits_{name}", F.lit(k))
+    lacking = lambda one, other: sum(F.bit_count(word(one, k).bitwiseAND(F.bitwise_not(word(other, k)))) for k in range(BITMAP))
+    most = F.least(F.col("size_a") - lacking("a", "b"), F.col("size_b") - lacking("b", "a"))
+    may_be = (100 + PERCENT) * most >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(may_be).select("a", "b").distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, key: str) -> DataFrame:
-    """The pairs `a`, `b` whose whole sets are similar."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "overlap")
-    sets = stored(split_by_ids(texts, ids)[0].mapInArrow(_whole_sets(WIDTH), f"doc_id {key}, shingles array<long>"), "overlap")
+    """The pairs `a`, `b` whose whole sets are similar.
+
+    Most pairs are not, and go by their bitmaps, so few whole sets are moved.
+    """
+    pairs = stored(_not_ruled_out(pairs, texts, key), "overlap")
+    sets = stored(_of_pairs(pairs, texts).mapInArrow(_whole_sets(WIDTH), f"doc_id {key}, shingles array<long>"), "overlap")
     of = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     whole = F.size("of_a") + F.size("of_b") - both
@@ -167,7 +210,8 @@ def link_overlapping(docs: DataFrame) -> DataFrame:
     frequent = context.broadcast((known[order], often["n"].to_numpy(np.int64)[order]))
 
     # The matrix without columns of a single document.
-    cells = different.mapInArrow(_first_shingles(WIDTH, frequent), f"shingle long, doc_id {key}, size long")
+    # Dealt out once by column, the cells serve both the count and the join.
+    cells = different.mapInArrow(_first_shingles(WIDTH, frequent), f"shingle long, doc_id {key}, size long").repartition("shingle")
     columns = cells.groupBy("shingle").agg(F.min(F.struct("doc_id", "size")).alias("first"), F.max("doc_id").alias("last"))
     cells = stored(cells.join(columns.where("first.doc_id < last").select("shingle", "first"), "shingle"), "overlap")
 
