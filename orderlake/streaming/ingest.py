@@ -112,15 +112,18 @@ def read_quarantine_rate(spark: SparkSession, rate_root: str) -> DataFrame:
     )
 
 
-def export_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def export_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
     """Lines of export files dropped under `landing`, each with its place and the `file_name` relative to `landing`.
 
     Lines end with LF only, so a CR ending a line stays part of its text.  Large
-    files are read by many tasks.
+    files are read by many tasks.  A micro-batch takes up to `files_per_batch`
+    files, or files of about `bytes_per_batch` in all; give one of them.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     root = landing.split(":", 1)[-1] if "://" not in landing else landing.split("://", 1)[-1]
     root = root.rstrip("/") + "/"
     relative = F.split(F.col("_metadata.file_path"), re.escape(root), 2).getItem(1)

@@ -137,3 +137,12 @@ def test_sliding_volume_equals_batch(spark, run, batch_silver):
         F.count_distinct("customer_id").alias("customers"),
     ).select(F.col("w.start").cast("timestamp_ntz"), F.col("w.end").cast("timestamp_ntz"), "orders", "quantity", "customers")
     assert rows_of(orders.read_sliding_volume(spark, run["sliding"])) == rows_of(batch)
+
+
+def test_many_small_export_files_need_one_batch(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for i in range(12):
+        (tmp_path / "landing" / f"{i}.json").write_text("[]\n")
+    stream = ingest.export_file_stream(spark, str(tmp_path / "landing"), bytes_per_batch=1 << 20)
+    ingest.start_file_drop_ingest(stream, *(str(tmp_path / name) for name in ("bronze", "quarantine", "ck"))).awaitTermination()
+    assert [p.name for p in (tmp_path / "bronze").glob("batch=*")] == ["batch=000000000000"]
