@@ -32,9 +32,9 @@ WIDTH = 5
 #: Two sets are similar if their intersection is at least this many percent of their union.
 PERCENT = 80
 
-#: A shingle in one of so many documents counts as frequent.  There are at most
-#: this many times the mean set size of such shingles, so they can be sent to all tasks.
-FREQUENT = 1000
+#: Shingles are counted by so many remainders of their hashes, whatever the number of documents,
+#: and the counters are added up in parts of so many.
+COUNTERS, PART = 1 << 20, 1 << 12
 
 #: 64-bit words in the bitmap of a set.
 BITMAP = 32
@@ -75,27 +75,42 @@ def _set_marks(width: int):
     return mark
 
 
-def _frequent_here(width: int):
-    """Shingles that several texts of a part have, with their number."""
+def _counters(width: int):
+    """How many shingles of some texts fall on each counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
         for batch in blocks(batches, "text"):
-            found, n = np.unique(_shingles(batch["text"], width)[1], return_counts=True)
-            often = n >= max(3, batch.num_rows // FREQUENT)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+            total += np.bincount((_shingles(batch["text"], width)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        parts = pa.ListArray.from_arrays(pa.array(np.arange(0, COUNTERS + 1, PART), pa.int32()), pa.array(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS // PART)), parts], ["part", "counts"])
 
     return count
 
 
-def _first_shingles(width: int, frequent: Broadcast):
+def _added_up(counters: pa.Table) -> pa.Table:
+    """One part of the counters of all texts."""
+    total = sum(counts.values.to_numpy() for counts in counters["counts"])
+    return pa.table({"part": counters["part"][:1], "counts": pa.array([total], pa.list_(pa.int64()))})
+
+
+def shingle_counts(texts: DataFrame, width: int = WIDTH) -> np.ndarray:
+    """About how often the shingles of each remainder occur, by which rare ones are told from frequent ones.
+
+    Shingles share counters, so a count is too high by about as much for all of them.
+    """
+    schema = "part long, counts array<long>"
+    parts = texts.mapInArrow(_counters(width), schema).groupBy("part").applyInArrow(_added_up, schema).toArrow().sort_by("part")
+    return np.concatenate([np.zeros(0, np.int64), *(counts.values.to_numpy() for counts in parts["counts"])])
+
+
+def _first_shingles(width: int, counts: Broadcast):
     """Of each set the shingles that a similar set must share one of, rare ones first."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent.value
         for batch in blocks(batches, "text"):
             rows, found = _shingles(batch["text"], width)
-            at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            often = np.where(known[at] == found, counts[at], 0) if len(known) else np.zeros(len(found), np.int64)
+            often = counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)]
             order = np.lexsort((found, often, rows))
             rows, found = rows[order], found[order]
             sizes = np.bincount(rows, minlength=batch.num_rows)
@@ -202,16 +217,11 @@ def link_overlapping(docs: DataFrame) -> DataFrame:
     members = stored(marks.join(stored(classes, "overlap"), ["sum1", "sum2", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")), "overlap")
     different = split_by_ids(texts.where("doc_id IS NOT NULL"), members.where("doc_id != class").distinct())[1]
 
-    total = members.count()
-    often = texts.mapInArrow(_frequent_here(WIDTH), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = often.where(F.col("n") * FREQUENT >= total).toPandas()
-    known = often["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    frequent = context.broadcast((known[order], often["n"].to_numpy(np.int64)[order]))
+    counts = context.broadcast(shingle_counts(different))
 
     # The matrix without columns of a single document.
     # Dealt out once by column, the cells serve both the count and the join.
-    cells = different.mapInArrow(_first_shingles(WIDTH, frequent), f"shingle long, doc_id {key}, size long").repartition("shingle")
+    cells = different.mapInArrow(_first_shingles(WIDTH, counts), f"shingle long, doc_id {key}, size long").repartition("shingle")
     columns = cells.groupBy("shingle").agg(F.min(F.struct("doc_id", "size")).alias("first"), F.max("doc_id").alias("last"))
     cells = stored(cells.join(columns.where("first.doc_id < last").select("shingle", "first"), "shingle"), "overlap")
 
