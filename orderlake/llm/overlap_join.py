@@ -1,16 +1,17 @@
 """Links documents whose word shingles overlap, by a sparse matrix product.
 
 Documents and shingles form a sparse matrix of zeros and ones, and the product
-with its transpose counts the shingles that two documents share.  Only part of
-it is needed.  With the shingles of all documents in one order, rare ones
-first, two documents that are similar enough share a certain part of their
-first fifth.  So the matrix keeps these first shingles only, is multiplied
-column by column, and pairs whose count is below the bound that follows from
-their sizes are dropped; the others are counted in full.
+with its transpose tells which documents share shingles.  Only part of it is
+needed.  With the shingles of all documents in one order, rare ones first, two
+documents that are similar enough share one of their first fifth.  So the
+matrix keeps these first shingles only and is multiplied column by column.  The
+later the first shared shingle comes in a document, the fewer can follow, so
+each cell also has the largest size that a similar document can have there.
 
 Large groups of near copies would fill the product with pairs.  Therefore each
-document is first paired with the smallest document of its columns alone, and
-the full product leaves out pairs that these links connect already.
+document is first paired with one document of each of its columns alone, the one
+with the fewest rare shingles, which most copies are near to.  The full product
+leaves out pairs that these links connect already, and cells that fit no other.
 """
 
 from __future__ import annotations
@@ -105,7 +106,10 @@ def shingle_counts(texts: DataFrame, width: int = WIDTH) -> np.ndarray:
 
 
 def _first_shingles(width: int, counts: Broadcast):
-    """Of each set the shingles that a similar set must share one of, rare ones first."""
+    """Of each set the shingles that a similar set must share one of, rare ones first.
+
+    `most` is the largest size of a similar set if this is the first shingle that both have.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -117,9 +121,11 @@ def _first_shingles(width: int, counts: Broadcast):
             place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
             # A similar set has at least PERCENT of this one's shingles.
             first = place <= sizes[rows] - -(-sizes[rows] * PERCENT // 100)
-            rows = rows[first]
+            rows, place = rows[first], place[first]
+            most = (100 + PERCENT) * (sizes[rows] - place) // PERCENT - sizes[rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[first].view(np.int64)), batch["doc_id"].take(pa.array(rows)), pa.array(sizes[rows])], ["shingle", "doc_id", "size"]
+                [pa.array(found[first].view(np.int64)), batch["doc_id"].take(pa.array(rows)), pa.array(sizes[rows]), pa.array(most)],
+                ["shingle", "doc_id", "size", "most"],
             )
 
     return choose
@@ -154,14 +160,21 @@ def _whole_sets(width: int):
     return collect
 
 
-def _may_be_similar(shared: Column, a: Column, b: Column) -> Column:
-    """Whether sets of these sizes can be similar if their first shingles share so many.
+def _fit(a: str, b: str) -> Column:
+    """Whether two cells of a column can hold the first shingle that similar sets share."""
+    return (F.col(f"{a}.size") <= F.col(f"{b}.most")) & (F.col(f"{b}.size") <= F.col(f"{a}.most"))
 
-    What lies behind the first shingles of one of them may be shared as a whole.
-    """
-    behind = lambda size: F.ceil(size * PERCENT / 100) - 1
-    most = F.least(shared + F.greatest(behind(a), behind(b)), a, b)
-    return (100 + PERCENT) * most >= PERCENT * (a + b)
+
+def _open_cells(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """The cells that may fit one of another group in their column, with their `group`."""
+    grouped = cells.join(groups, cells["doc_id"] == groups["node"], "left").select(
+        "shingle", "doc_id", "size", "most", F.coalesce("component", "doc_id").alias("group")
+    )
+    # Of two cells that fit, that of the smaller set fits its own size as well.
+    smallest = grouped.where("size <= most").groupBy("shingle").agg(F.min("size").alias("smallest"))
+    fitting = stored(grouped.join(smallest, "shingle").where("smallest <= most").drop("smallest"), "overlap")
+    mixed = fitting.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return stored(fitting.join(mixed.select("shingle"), "shingle"), "overlap")
 
 
 def _of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -221,28 +234,21 @@ def link_overlapping(docs: DataFrame) -> DataFrame:
 
     # The matrix without columns of a single document.
     # Dealt out once by column, the cells serve both the count and the join.
-    cells = different.mapInArrow(_first_shingles(WIDTH, counts), f"shingle long, doc_id {key}, size long").repartition("shingle")
-    columns = cells.groupBy("shingle").agg(F.min(F.struct("doc_id", "size")).alias("first"), F.max("doc_id").alias("last"))
-    cells = stored(cells.join(columns.where("first.doc_id < last").select("shingle", "first"), "shingle"), "overlap")
-
-    near = _may_be_similar(F.col("shared"), F.col("size_a"), F.col("size_b"))
-    counted = lambda pairs: pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared")).where(near).select("a", "b")
-    to_first = cells.where("first.doc_id < doc_id").select(
-        F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("first.size").alias("size_a"), F.col("size").alias("size_b")
-    )
-    links = stored(_similar(stored(counted(to_first), "overlap"), different, key), "overlap")
-    groups = components(links)
+    schema = f"shingle long, doc_id {key}, size long, most long"
+    cells = different.mapInArrow(_first_shingles(WIDTH, counts), schema).repartition("shingle")
+    central = F.min(F.struct(F.col("size") / F.col("most"), "doc_id", "size", "most")).alias("central")
+    columns = cells.groupBy("shingle").agg(central, F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    cells = stored(cells.join(columns.where("first < last").select("shingle", "central"), "shingle"), "overlap")
 
-    grouped = cells.join(groups, cells["doc_id"] == groups["node"], "left").select(
-        "shingle", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
-    )
-    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_cells = stored(grouped.join(mixed.select("shingle"), "shingle"), "overlap")
+    to_central = cells.alias("cell").where((F.col("central.doc_id") != F.col("cell.doc_id")) & _fit("central", "cell"))
+    pairs = to_central.select(F.col("central.doc_id").alias("a"), F.col("cell.doc_id").alias("b")).distinct()
+    links = stored(_similar(stored(pairs, "overlap"), different, key), "overlap")
+
+    open_cells = _open_cells(cells, components(links))
     left, right = open_cells.alias("l"), open_cells.alias("r")
-    apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.group") != F.col("r.group"))).where(
-        (100 * F.least("l.size", "r.size") >= PERCENT * F.greatest("l.size", "r.size"))
-    ).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.size").alias("size_a"), F.col("r.size").alias("size_b"))
-    links = links.unionByName(_similar(stored(counted(apart), "overlap"), different, key))
+    apart = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.group") != F.col("r.group")) & _fit("l", "r"))
+    pairs = apart.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+    links = links.unionByName(_similar(stored(pairs, "overlap"), different, key))
 
     found = components(links)
     return members.join(found, members["class"] == found["node"], "left").select(
