@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,13 @@ def migrate_layer(spark: SparkSession, path: str, new_path: str, quarantine_path
     The old layer stays as it is.
     """
     judged = judge_order_text(legacy_records(spark, path).withColumnRenamed("element", "place"), "record")
-    orders = explode_orders(judged, ["message_id", "place"]).drop("element").withColumnRenamed("place", "element")
-    orders.select(*MESSAGE_BRONZE_COLUMNS).write.parquet(new_path)
-    rejected = rejected_reason(judged, ["file", "message_id", "place", "record"]).withColumnRenamed("place", "element")
-    rejected.write.parquet(quarantine_path)
+    # Both writes use the judged rows, which take long to read from files of many schemas.
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        orders = explode_orders(judged, ["message_id", "place"]).drop("element").withColumnRenamed("place", "element")
+        orders.select(*MESSAGE_BRONZE_COLUMNS).write.parquet(new_path)
+        rejected = rejected_reason(judged, ["file", "message_id", "place", "record"]).withColumnRenamed("place", "element")
+        rejected.write.parquet(quarantine_path)
+    finally:
+        judged.unpersist()
     return spark.read.parquet(new_path)
