@@ -1,31 +1,49 @@
 """K-means hub placement over order locations (Lloyd iterations).
 
-Each round is one distributed pass: points are assigned to the nearest of k
-centres (a k-way expression over literal centres), and per-cluster sums are
-aggregated map-side.  Only k centres and k sums ever reach the driver.  Sums
-are taken as DECIMAL(38, 18), so the centres do not depend on how rows are
-partitioned or in what order they are added.
+The first round adds up the points of every centre.  Each later round is one
+distributed pass that finds the points whose nearest centre has changed, and
+only these are taken from one centre's sums and added to another's.  Centres and
+the sums that move between them are all that reaches the driver.  Sums are exact
+(DECIMAL(38, 18)), so the centres do not depend on how rows are partitioned or
+in what order they are added.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _nearest(centres: list[tuple[float, float]]):
-    """Index of the nearest centre; the least (squared distance, index)
-    struct wins, so ties go to the lower index."""
-    x, y = F.col("x"), F.col("y")
-    scored = []
-    for i, (cx, cy) in enumerate(centres):
-        d = (x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))
-        scored.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
-    return F.least(*scored)["i"] if len(scored) > 1 else F.lit(0)
+Centre = tuple[float, float]
+
+
+def _with_nearest(points: DataFrame, centres: list[Centre], name: str) -> DataFrame:
+    """Add the index of the nearest centre; ties go to the lower index.
+
+    Distances and the least of them are columns first, so each is computed once.
+    """
+    squared = lambda column, at: (F.col(column) - F.lit(at)) * (F.col(column) - F.lit(at))
+    distances = [f"_d{i}" for i in range(len(centres))]
+    measured = points.select("*", *[(squared("x", x) + squared("y", y)).alias(d) for d, (x, y) in zip(distances, centres)])
+    found = measured.select("*", (F.least(*distances) if len(distances) > 1 else F.col(distances[0])).alias("_least"))
+    nearest = [F.when(F.col(d) == F.col("_least"), i) for i, d in enumerate(distances)]
+    return found.select(*points.columns, F.coalesce(*nearest, F.lit(0)).alias(name))
+
+
+def _moves(points: DataFrame, before: list[Centre] | None, now: list[Centre]) -> DataFrame:
+    """Number and sums of the points that go from centre `old` to centre `new`; at first all come from none."""
+    placed = _with_nearest(points, now, "new")
+    placed = _with_nearest(placed, before, "old") if before else placed.withColumn("old", F.lit(None).cast("int"))
+    # A generator, as a filter would be moved below the distances and compute them again.
+    move = F.when(~F.col("old").eqNullSafe(F.col("new")), F.array(F.struct("old", "new", "x", "y")))
+    total = lambda column: F.sum(F.col(column).cast("decimal(38,18)")).alias(column)
+    return placed.select(F.inline(move)).groupBy("old", "new").agg(F.count(F.lit(1)).alias("n"), total("x"), total("y"))
 
 
-def kmeans(points: DataFrame, initial: list[tuple[float, float]], max_rounds: int = 100) -> DataFrame:
+def kmeans(points: DataFrame, initial: list[Centre], max_rounds: int = 100) -> DataFrame:
     """Cluster (x, y) points from the given initial centres.
 
     A round assigns every point, then moves each centre to the mean of its
@@ -34,35 +52,23 @@ def kmeans(points: DataFrame, initial: list[tuple[float, float]], max_rounds: in
     assignment passes run.
     """
     spark: SparkSession = points.sparkSession
-    k = len(initial)
     pts = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
-    dec = "decimal(38,18)"
     try:
-        centres = list(initial)
-        previous: list[tuple[float, float]] | None = None
-        rounds, counts = 0, [0] * k
-        while rounds < max_rounds:
+        centres, previous, rounds = list(initial), None, 0
+        totals = [(0, Fraction(0), Fraction(0))] * len(centres)
+        while centres and rounds < max_rounds:
             rounds += 1
-            now = _nearest(centres)
-            changed = F.lit(0) if previous is None else (now != _nearest(previous)).cast("int")
-            stats = (
-                pts.select(now.alias("c"), F.col("x").cast(dec).alias("x"), F.col("y").cast(dec).alias("y"),
-                           changed.alias("changed"))
-                .groupBy("c")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum("changed").alias("ch"))
-                .collect()
-            )
-            if previous is not None and sum(r["ch"] for r in stats) == 0:
+            moves = _moves(pts, previous, centres).collect()
+            if not moves:
                 break
+            for move in moves:
+                values = (move["n"], Fraction(move["x"]), Fraction(move["y"]))
+                totals[move["new"]] = tuple(t + v for t, v in zip(totals[move["new"]], values))
+                if move["old"] is not None:
+                    totals[move["old"]] = tuple(t - v for t, v in zip(totals[move["old"]], values))
             previous = centres
-            by_cluster = {r["c"]: r for r in stats}
-            centres = [
-                (float(by_cluster[i]["sx"] / by_cluster[i]["n"]), float(by_cluster[i]["sy"] / by_cluster[i]["n"]))
-                if i in by_cluster else centres[i]
-                for i in range(k)
-            ]
-            counts = [by_cluster[i]["n"] if i in by_cluster else 0 for i in range(k)]
-        rows = [(i, cx, cy, int(counts[i]), rounds) for i, (cx, cy) in enumerate(centres)]
+            centres = [(float(x / n), float(y / n)) if n else centre for (n, x, y), centre in zip(totals, centres)]
+        rows = [(i, x, y, totals[i][0], rounds) for i, (x, y) in enumerate(centres)]
     finally:
         pts.unpersist()
     return spark.createDataFrame(rows, "cluster int, center_x double, center_y double, orders bigint, rounds int")

@@ -147,6 +147,8 @@ def kmeans_order_hotspots(spark: SparkSession, folder: str, k: int = HUBS) -> Da
     silver = silver_from_folder(spark, folder)
     in_city = zones.orders_within_area(silver, tables.areas(spark, folder), zones.CITY_AREA_ID)
     points = in_city.select("order_key", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    # Written, as both the seeds and the clusters are taken from them.
+    points = layers.scan_layer(spark, layers.overwrite_layer(points, fresh_folder(spark, "order-places")))
     seeds = points.orderBy("order_key").limit(k).collect()
     initial = [(r["x"], r["y"]) for r in seeds]
     return kmeans(points, initial)

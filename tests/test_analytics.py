@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import analytics, approx, dimensions, zones
 from orderlake.operators import silver as silver_ops
-from orderlake.operators.kmeans import kmeans
+from orderlake.operators.kmeans import _moves, kmeans
 from orderlake.sources import messages, tables
 
 
@@ -151,6 +151,14 @@ def test_sequences_do_not_depend_on_bucket_width(silver, unit):
     assert sorted(sequences.customer_running_quantity(silver, bucket_unit=unit).collect()) == running
 
 
+def test_a_kmeans_round_adds_up_only_points_that_move(spark):
+    points = spark.createDataFrame([(0.0, 0.0), (4.0, 0.0), (6.0, 0.0), (9.0, 0.0)], "x double, y double")
+    first, second = [(0.0, 0.0), (9.0, 0.0)], [(0.0, 0.0), (6.0, 0.0)]
+    assert sorted(tuple(map(float, r[1:])) for r in _moves(points, None, first).collect()) == [(0, 2, 4, 0), (1, 2, 15, 0)]
+    assert [tuple(map(float, r)) for r in _moves(points, first, second).collect()] == [(0, 1, 1, 4, 0)]
+    assert _moves(points, second, second).collect() == []
+
+
 def test_kmeans_of_few_points(spark):
     one = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
     assert [tuple(r)[:4] for r in kmeans(one, [(1.0, 2.0)]).collect()] == [(0, 1.0, 2.0, 1)]
