@@ -7,7 +7,10 @@ aggregation runs before the shuffle, and no sort or window is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import order_key, order_ts
@@ -95,25 +98,6 @@ def mergeable_silver(silver: DataFrame) -> DataFrame:
     )
 
 
-def upsert_messages(silver: DataFrame, new_silver: DataFrame) -> DataFrame:
-    """Merge silver orders of further messages into mergeable silver by order_key.
-
-    The earliest message counts, whatever the order of the merges; values from
-    a file stay.
-    """
-    new = new_silver.select("order_key", F.struct("first_message_id", *_VALUES).alias("new"))
-    old = silver.select("order_key", F.struct(*silver.columns[1:]).alias("old"))
-    earlier = F.col("old.first_message_id").isNull() | (F.col("new.first_message_id") < F.col("old.first_message_id"))
-    replaced = F.col("new").isNotNull() & earlier & F.col("old.file_version").isNull()
-    return old.join(new, "order_key", "full_outer").select(
-        "order_key",
-        *[F.when(replaced, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in _VALUES],
-        F.least("old.first_message_id", "new.first_message_id").alias("first_message_id"),
-        F.coalesce("old.source", F.lit("message")).alias("source"),
-        "old.file_version",
-    )
-
-
 def upsert_file_versions(silver: DataFrame, file_bronze: DataFrame) -> DataFrame:
     """Merge bulk file orders into mergeable silver by order_key.
 
@@ -134,6 +118,41 @@ def upsert_file_versions(silver: DataFrame, file_bronze: DataFrame) -> DataFrame
     )
 
 
+def merge_versions(silver: DataFrame, new_silver: DataFrame, file_bronze: DataFrame, bucket: Column, buckets: int) -> DataFrame:
+    """Merge orders of further messages and files into mergeable silver by order_key.
+
+    The earliest message counts and any file version beats it, the latest of
+    them first, so merges can come in any order and repeatedly.  All versions of
+    an order meet in its bucket, a number below `buckets`: rows move once and
+    can be written by `bucket` as they are.  `is_new` marks orders that took
+    new values, and `was` has the old row of those that had one.
+    """
+    sides = {
+        "old": silver.select("order_key", F.struct(*silver.columns[1:]).alias("old")),
+        "sent": new_silver.select("order_key", F.struct("first_message_id", *_VALUES).alias("sent")),
+        "filed": file_order_versions(file_bronze).select("order_key", F.struct("file_version", *_VALUES).alias("filed")),
+    }
+    versions = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides.values())
+    dealt = versions.withColumn("bucket", bucket).repartitionById(buckets, F.col("bucket"))
+    met = dealt.groupBy("bucket", "order_key").agg(*[F.first(side, ignorenulls=True).alias(side) for side in sides])
+
+    old_file = F.col("old.file_version")
+    by_file = F.col("filed").isNotNull() & (old_file.isNull() | (F.col("filed.file_version") > old_file))
+    earlier = F.col("old.first_message_id").isNull() | (F.col("sent.first_message_id") < F.col("old.first_message_id"))
+    by_message = F.col("sent").isNotNull() & earlier & old_file.isNull()
+    value = lambda c: F.when(by_file, F.col(f"filed.{c}")).when(by_message, F.col(f"sent.{c}")).otherwise(F.col(f"old.{c}"))
+    return met.select(
+        "order_key",
+        *[value(c).alias(c) for c in _VALUES],
+        F.least("old.first_message_id", "sent.first_message_id").alias("first_message_id"),
+        F.when(by_file, F.lit("file")).otherwise(F.coalesce("old.source", F.lit("message"))).alias("source"),
+        F.when(by_file, F.col("filed.file_version")).otherwise(old_file).alias("file_version"),
+        F.when(by_file | by_message, F.col("old")).alias("was"),
+        (by_file | by_message).alias("is_new"),
+        "bucket",
+    )
+
+
 def with_day(silver: DataFrame) -> DataFrame:
     """Silver orders plus `day`, the calendar date of order_ts (null if none)."""
     return silver.select(*SILVER_COLUMNS, F.to_date("order_ts").alias("day"))

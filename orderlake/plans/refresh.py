@@ -24,13 +24,14 @@ from orderlake.sources import catalog, files, messages, tables
 from orderlake.sources.partitions import (
     BUCKET,
     BUCKET_ROWS,
+    bucket_count,
+    bucket_of,
     create_bucketed,
     create_partitioned,
     distinct_values,
     read_partitions,
     switch_partitions,
     touched_buckets,
-    write_buckets,
     write_partitions,
 )
 from orderlake.streaming.logs import BATCH_COLUMN, read_log, write_batch
@@ -73,10 +74,10 @@ def _land(judged: DataFrame, keys: list[str], rejected: DataFrame, folder: str,
     return read_log(judged.sparkSession, f"{folder}/bronze/{source}").where(F.col(BATCH_COLUMN) == run)
 
 
-def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
-    """`order_key` with the `old` and `new` values of all orders that differ in what gold counts."""
-    values = lambda silver, name: silver.select("order_key", F.struct(*_COUNTED).alias(name))
-    both = values(before, "old").join(values(after, "new"), "order_key", "full_outer")
+def changed_orders(merged: DataFrame) -> DataFrame:
+    """`order_key` with the `old` and `new` values of all merged orders that differ in what gold counts."""
+    old = F.when(F.col("was").isNotNull(), F.struct(*[F.col(f"was.{c}").alias(c) for c in _COUNTED]))
+    both = merged.where("is_new").select("order_key", old.alias("old"), F.struct(*_COUNTED).alias("new"))
     return both.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
@@ -114,10 +115,11 @@ def refresh_layers(lake: OrderLake, received: DataFrame, lines: DataFrame, areas
     keys = [silver_ops.keyed_orders(rows).select("order_key") for rows in (sent, filed)]
     buckets = touched_buckets(lake.silver, keys[0].unionByName(keys[1]))
     before = read_partitions(spark, lake.silver, BUCKET, buckets).drop(BUCKET)
-    merged = silver_ops.upsert_file_versions(silver_ops.upsert_messages(before, silver_ops.silver_orders(sent)), filed)
-    silver_at, changes_at = fresh_folder(spark, "silver"), fresh_folder(spark, "changed-orders")
-    changed_orders(before, write_buckets(merged, lake.silver, silver_at)).write.parquet(changes_at)
-    _recount_days(lake, spark.read.parquet(changes_at), areas)
+    count, silver_at = bucket_count(spark, lake.silver), fresh_folder(spark, "silver")
+    merged = silver_ops.merge_versions(before, silver_ops.silver_orders(sent), filed, bucket_of(F.col("order_key"), count), count)
+    # The files also say what changed; the table doesn't have these columns.
+    merged.write.partitionBy(BUCKET).parquet(silver_at)
+    _recount_days(lake, changed_orders(spark.read.schema(merged.schema).parquet(silver_at)), areas)
     switch_partitions(spark, lake.silver, BUCKET, buckets, silver_at)
 
 

@@ -43,9 +43,17 @@ def create_bucketed(spark: SparkSession, table: str, columns: str, location: str
     return create_partitioned(spark, table, columns, f"{BUCKET} int", location, max(1, -(-rows // BUCKET_ROWS)))
 
 
+def bucket_count(spark: SparkSession, table: str) -> int:
+    return int(spark.sql(f"SHOW TBLPROPERTIES {quote(table)} ('buckets')").first()["value"])
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The bucket of a key in a table that has so many."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def _bucket(spark: SparkSession, table: str, key: Column) -> Column:
-    count = spark.sql(f"SHOW TBLPROPERTIES {quote(table)} ('buckets')").first()["value"]
-    return F.pmod(F.xxhash64(key), F.lit(int(count))).cast("int")
+    return bucket_of(key, bucket_count(spark, table))
 
 
 def touched_buckets(table: str, keys: DataFrame) -> list[int]:

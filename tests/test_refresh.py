@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, zones
+from orderlake.operators import analytics, silver as silver_ops, zones
 from orderlake.plans import refresh, silver
 from orderlake.sources import partitions, tables
 from orderlake.sources.messages import bronze_orders
@@ -63,3 +64,24 @@ def test_a_small_run_rewrites_little(spark, odd_dir, monkeypatch):
     refresh.refresh_layers(lake, late, lines.where("false"), areas, 1)
     for table, old in before.items():
         assert len(old) > 30 and 0 < len(old - files(table)) <= 6, table
+
+
+def test_a_merge_moves_orders_once_and_tells_what_changed(spark):
+    value = lambda column: F.lit(None).cast(column)
+    silver = spark.createDataFrame([("a", 5, 1, None), ("b", None, 2, 7), ("c", 6, 3, None), ("d", 1, 4, None)], "order_key string, first_message_id bigint, n bigint, line bigint")
+    version = F.when(F.col("line").isNotNull(), F.struct(F.lit("2026-01-01").cast("timestamp_ntz").alias("file_modified_at"), F.lit("f").alias("file_name"), F.col("line").alias("line_no"), F.lit(0).alias("element")))
+    old = silver.select("order_key", value("timestamp_ntz").alias("order_ts"), F.col("n").alias("customer_id"), value("bigint").alias("employee_id"),
+                        value("double").alias("latitude"), value("double").alias("longitude"), value("bigint").alias("quantity_products"),
+                        "first_message_id", F.when(F.col("line").isNull(), "message").otherwise("file").alias("source"), version.alias("file_version"))
+    sent = old.withColumn("customer_id", F.col("customer_id") + 10).withColumn("first_message_id", F.lit(3).cast("bigint")).where("order_key <> 'c'")
+    filed = spark.createDataFrame([("c", 33), ("e", 55)], "order_id string, customer_id bigint").selectExpr(
+        "order_id", "customer_id", "'f' file_name", "1L line_no", "timestamp_ntz'2026-01-02' file_modified_at", "0 element", "string(null) Date",
+        "bigint(null) employee_id", "double(null) latitude", "double(null) longitude", "bigint(null) quantity_products")
+    merged = silver_ops.merge_versions(old, sent.drop("source", "file_version"), filed, partitions.bucket_of(F.col("order_key"), 3), 3)
+    found = merged.select("order_key", "customer_id", "first_message_id", "source", "is_new", "was.customer_id")
+    assert rows_of(found) == [
+        ("a", 11, 3, "message", True, 1), ("b", 2, 3, "file", False, None), ("c", 33, 6, "file", True, 3),
+        ("d", 4, 1, "message", False, None), ("e", 55, None, "file", True, None),
+    ]
+    tasks = merged.select("bucket", F.spark_partition_id().alias("task")).distinct().collect()
+    assert all(row.bucket == row.task for row in tasks)
